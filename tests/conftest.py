@@ -68,6 +68,16 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(v):
+    from pyspark.sql import Row
+
+    if isinstance(v, Row):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
