@@ -1,13 +1,16 @@
 """Exact row positions without sending every row to one task.
 
-A global ``row_number()`` window runs in a single task. Instead rows are range-partitioned on
-the sort key with a fixed partition count (so adaptive execution cannot re-cut the ranges),
-sorted inside each partition, and numbered locally with ``monotonically_increasing_id``.
-A table of per-partition counts -- at most one row per partition -- is prefix-summed and
-broadcast back, giving every row its global 0-based position.
-
-Order columns should identify a row; rows that tie on them get adjacent positions in an
-arbitrary order among themselves.
+A global ``row_number()`` window runs in a single task. Instead the sort key is cut into
+ranges: a bounded sample of keys (at most a few dozen per range) is sorted and its
+quantiles become literal boundaries in the plan, so a row's range is a pure function of its
+key -- every pass over the data, and every recomputation after a lost executor, puts a row
+in the same range. Rows are numbered inside their range with a window partitioned by the
+range, a table of per-range counts (one row per range) is prefix-summed and broadcast
+back, and ``offset + local number`` is the global 0-based position.
+
+Order columns should identify a row, and must not be null; rows that tie get adjacent
+positions in an arbitrary order among themselves, and a value shared by a large share of
+rows stays in one range.
 """
 
 from __future__ import annotations
@@ -22,59 +25,103 @@ from infereval.session import shuffle_partitions
 #: Largest n for which a "first n" selection uses a single top-n task instead of a full sort.
 TOP_N_SINGLE_TASK_LIMIT = 100_000
 
-_LOCAL_BITS = 33
+#: Sampled keys per range when choosing range boundaries.
+SAMPLES_PER_RANGE = 40
 
 
 def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _range_expr(key: Column, bounds: list[Column]) -> Column:
+    """Number of boundaries <= key, as a balanced tree of comparisons (log depth)."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < bounds[mid], build(lo, mid)).otherwise(build(mid + 1, hi))
+
+    return build(0, len(bounds))
+
+
+def key_ranges(df: DataFrame, keys: list[Column], parts: int) -> Column:
+    """A column giving each row's range number, from boundaries chosen on a bounded sample.
+
+    Runs two small jobs now (a count and a sample of at most ``SAMPLES_PER_RANGE * parts``
+    keys, collected to the driver); the returned expression holds the boundaries as literals.
+    """
+    probe = df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    total = probe.count()
+    if total == 0 or parts <= 1:
+        return F.lit(0)
+    fraction = min(1.0, SAMPLES_PER_RANGE * parts / total)
+    names = [f"_k{i}" for i in range(len(keys))]
+    sample = probe.sample(False, fraction, seed=17) if fraction < 1.0 else probe
+    rows = sample.orderBy(*names).collect()
+    if not rows:
+        return F.lit(0)
+    types = [f.dataType for f in probe.schema.fields]
+    step = len(rows) / parts
+    picked, last = [], None
+    for i in range(1, parts):
+        row = tuple(rows[min(len(rows) - 1, int(i * step))])
+        if row != last:
+            picked.append(row)
+            last = row
+    if len(keys) == 1:
+        key = keys[0]
+        bounds = [F.lit(r[0]).cast(types[0]) for r in picked]
+    else:
+        key = F.struct(*[k.alias(n) for k, n in zip(keys, names)])
+        bounds = [
+            F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(r, types, names)]) for r in picked
+        ]
+    return _range_expr(key, bounds)
+
+
 def with_ordinal(
     df: DataFrame,
     order_by: Sequence[str | Column],
     *,
     within: Sequence[str] = (),
     ord_col: str = "ord",
+    total_col: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``ord_col``: the 0-based position of each row in ascending ``order_by``.
 
     With ``within``, positions restart at 0 for every distinct value of those columns.
-    The work is one range shuffle of ``df`` plus a tiny aggregate; no step holds more than
-    one range partition of rows.
+    With ``total_col``, the number of rows (per ``within`` group) is added as well; it comes
+    from the same small table of range counts, so it costs no extra pass.
     """
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     group_cols = list(within)
-    keys = _as_columns(group_cols) + _as_columns(order_by)
-    local_mask = (1 << _LOCAL_BITS) - 1
-
-    ranged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-        .withColumn("_loc", F.col("_mid").bitwiseAND(F.lit(local_mask)))
-    )
-    counts = ranged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_loc").alias("_first")
-    )
-    running = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
+    order_cols = _as_columns(order_by)
+    keys = _as_columns(group_cols) + order_cols
+    bucketed = df.withColumn("_rng", key_ranges(df, keys, parts))
+    local = Window.partitionBy("_rng", *group_cols).orderBy(*order_cols)
+    numbered = bucketed.withColumn("_loc", F.row_number().over(local) - 1)
+    counts = bucketed.groupBy("_rng", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    running = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*group_cols)
     offsets = counts.select(
-        "_pid",
+        "_rng",
         *group_cols,
-        "_first",
         F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"),
+        F.sum("_cnt").over(whole).alias("_total"),
     )
     if not group_cols:
-        # At most one row per range partition: a size bound known before running.
+        # At most one row per range: a size bound known before running.
         offsets = F.broadcast(offsets)
-    joined = ranged.join(offsets, on=["_pid", *group_cols], how="inner")
-    return joined.withColumn(
-        ord_col, (F.col("_off") + F.col("_loc") - F.col("_first")).cast("bigint")
-    ).drop("_mid", "_pid", "_loc", "_first", "_off")
+    joined = numbered.join(offsets, on=["_rng", *group_cols], how="inner")
+    out = joined.withColumn(ord_col, (F.col("_off") + F.col("_loc")).cast("bigint"))
+    if total_col:
+        out = out.withColumn(total_col, F.col("_total").cast("bigint"))
+    return out.drop("_rng", "_loc", "_off", "_total")
 
 
 def first_n(
