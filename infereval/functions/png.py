@@ -1,0 +1,136 @@
+"""Decoding PNG bytes into an RGB raster with NumPy (8- and 16-bit, all colour types).
+
+Follows the PNG specification (ISO/IEC 15948): chunks, zlib-compressed scanlines, the five
+row filters and Adam7 interlacing. Grey is copied into three channels and alpha is dropped,
+not blended. Other formats are read with Spark's ``image`` source instead.
+"""
+
+from __future__ import annotations
+
+import struct
+import zlib
+
+import numpy as np
+
+_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+# Adam7 passes as (x start, y start, x step, y step).
+_ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+class PngError(ValueError):
+    pass
+
+
+def _paeth(a: int, b: int, c: int) -> int:
+    p = a + b - c
+    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+    if pa <= pb and pa <= pc:
+        return a
+    return b if pb <= pc else c
+
+
+def _unfilter(raw: memoryview, width: int, height: int, bpp: int, bits_per_px: int) -> np.ndarray:
+    stride = (width * bits_per_px + 7) // 8
+    out = np.zeros((height, stride), dtype=np.uint8)
+    prev = np.zeros(stride, dtype=np.uint8)
+    pos = 0
+    for y in range(height):
+        if pos + 1 + stride > len(raw):
+            raise PngError("image data is truncated")
+        ftype = raw[pos]
+        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=pos + 1)
+        pos += 1 + stride
+        if ftype == 0:
+            cur = line.copy()
+        elif ftype == 1:
+            cur = line.copy()
+            pad = (-stride) % bpp
+            view = np.concatenate([cur, np.zeros(pad, np.uint8)]).reshape(-1, bpp)
+            cur = np.cumsum(view, axis=0, dtype=np.uint8).reshape(-1)[:stride]
+        elif ftype == 2:
+            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
+        elif ftype in (3, 4):
+            cur = bytearray(line.tobytes())
+            up = prev.tobytes()
+            for i in range(stride):
+                a = cur[i - bpp] if i >= bpp else 0
+                b = up[i]
+                if ftype == 3:
+                    cur[i] = (cur[i] + ((a + b) >> 1)) & 0xFF
+                else:
+                    c = up[i - bpp] if i >= bpp else 0
+                    cur[i] = (cur[i] + _paeth(a, b, c)) & 0xFF
+            cur = np.frombuffer(bytes(cur), dtype=np.uint8)
+        else:
+            raise PngError(f"unknown row filter {ftype}")
+        out[y] = cur
+        prev = out[y]
+    return out
+
+
+def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
+    """Scanline bytes -> (height, width, channels) samples scaled to 8 bits."""
+    h = rows.shape[0]
+    if depth == 8:
+        return rows[:, : width * channels].reshape(h, width, channels)
+    if depth == 16:
+        return rows[:, : width * channels * 2].reshape(h, width, channels, 2)[..., 0]
+    bits = np.unpackbits(rows, axis=1)
+    vals = bits[:, : width * channels * depth].reshape(h, width * channels, depth)
+    weights = (1 << np.arange(depth - 1, -1, -1)).astype(np.uint16)
+    return (vals.astype(np.uint16) @ weights).reshape(h, width, channels).astype(np.uint16)
+
+
+def decode_png(data: bytes) -> np.ndarray:
+    """PNG bytes -> (height, width, 3) uint8 RGB array. Raises :class:`PngError`."""
+    if data is None or len(data) < 8 or bytes(data[:8]) != _SIGNATURE:
+        raise PngError("not a PNG file")
+    pos, ihdr, palette, idat = 8, None, None, []
+    while pos + 8 <= len(data):
+        length, ctype = struct.unpack(">I4s", data[pos : pos + 8])
+        body = data[pos + 8 : pos + 8 + length]
+        pos += 12 + length
+        if ctype == b"IHDR":
+            ihdr = struct.unpack(">IIBBBBB", body)
+        elif ctype == b"PLTE":
+            palette = np.frombuffer(bytes(body), dtype=np.uint8).reshape(-1, 3)
+        elif ctype == b"IDAT":
+            idat.append(bytes(body))
+        elif ctype == b"IEND":
+            break
+    if ihdr is None or not idat:
+        raise PngError("missing IHDR or IDAT chunk")
+    width, height, depth, ctype, _, _, interlace = ihdr
+    if ctype not in _CHANNELS or width == 0 or height == 0:
+        raise PngError(f"unsupported colour type {ctype} or empty image")
+    channels = _CHANNELS[ctype]
+    try:
+        raw = memoryview(zlib.decompress(b"".join(idat)))
+    except zlib.error as exc:
+        raise PngError(f"corrupt image data: {exc}") from exc
+    bits_per_px = depth * channels
+    bpp = max(1, bits_per_px // 8)
+    if interlace == 0:
+        samples = _samples(_unfilter(raw, width, height, bpp, bits_per_px), width, channels, depth)
+    else:
+        samples = np.zeros((height, width, channels), dtype=np.uint16 if depth < 8 else np.uint8)
+        offset = 0
+        for x0, y0, dx, dy in _ADAM7:
+            pw, ph = (width - x0 + dx - 1) // dx, (height - y0 + dy - 1) // dy
+            if pw <= 0 or ph <= 0:
+                continue
+            stride = (pw * bits_per_px + 7) // 8
+            part = _unfilter(raw[offset:], pw, ph, bpp, bits_per_px)
+            offset += ph * (stride + 1)
+            samples[y0::dy, x0::dx] = _samples(part, pw, channels, depth)
+    if ctype == 3:
+        if palette is None:
+            raise PngError("palette image without a palette")
+        return palette[np.clip(samples[..., 0].astype(np.int64), 0, len(palette) - 1)]
+    if depth < 8:
+        samples = (samples.astype(np.uint32) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+    samples = samples.astype(np.uint8)
+    if channels in (1, 2):
+        return np.repeat(samples[..., :1], 3, axis=2)
+    return np.ascontiguousarray(samples[..., :3])
