@@ -97,9 +97,8 @@ class SubwordCounter:
                 else:
                     ids = tok.encode(present)
                     lens = [len(x) + (2 if add_ else 0) for x in ids]
-                out = pd.Series([None] * len(texts), index=texts.index, dtype="Int32")
-                out[mask] = lens
-                yield out
+                it = iter(lens)
+                yield pd.Series([next(it) if m else None for m in mask.tolist()], dtype="Int32")
 
         self._udf = F.pandas_udf(counts, "int").asNondeterministic()
 
