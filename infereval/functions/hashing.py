@@ -23,3 +23,14 @@ def seeded_hash(seed: int, *keys: str | Column) -> Column:
 def seeded_unit(seed: int, *keys: str | Column) -> Column:
     """A uniform number in [0, 1) derived from :func:`seeded_hash`."""
     return seeded_hash(seed, *keys) / F.lit(float(1 << 60))
+
+
+def fast_unit(seed: int, *keys: str | Column) -> Column:
+    """A uniform number in [0, 1) from Spark's 64-bit xxHash of (seed, keys).
+
+    Cheaper than :func:`seeded_unit` for the millions of draws of a bootstrap; it is
+    reproducible in Spark but not meant to be recomputed in other engines.
+    """
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    bits = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))

@@ -45,19 +45,23 @@ def split_lines(text: str | Column) -> Column:
     return F.coalesce(F.filter(lines, lambda s: F.length(s) > 0), F.array().cast("array<string>"))
 
 
-def ngrams(tokens: str | Column, n: int) -> Column:
+def ngrams(tokens: str | Column, n: int, joiner: str | None = None) -> Column:
     """The list of n-grams of a token list, in order; empty when there are fewer than n.
 
-    A 1-gram is the token itself; longer grams are token arrays.
+    A 1-gram is the token itself. Longer grams are token arrays, or strings joined with
+    ``joiner`` when the tokens can never contain it (then grams compare faster).
     """
     toks = _col(tokens)
     if n == 1:
         return toks
+
+    def gram(i):
+        part = F.slice(toks, i, n)
+        return F.array_join(part, joiner) if joiner is not None else part
+
+    empty = "array<string>" if joiner is not None else "array<array<string>>"
     count = F.size(toks) - F.lit(n - 1)
     return F.when(
         count > 0,
-        F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-            lambda i: F.slice(toks, i, n),
-        ),
-    ).otherwise(F.array().cast("array<array<string>>"))
+        F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), gram),
+    ).otherwise(F.array().cast(empty))

@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from infereval.functions.hashing import seeded_hash, seeded_unit
+from infereval.functions.hashing import fast_unit
 from infereval.functions.lcs import lcs_length, summary_lcs_hits
 from infereval.functions.text import ngrams, rouge_tokens, split_lines
 from infereval.operators.ordering import with_ordinal
+from infereval.session import cut_lineage, shuffle_partitions
 
 ROUGE_TYPES = ("rouge1", "rouge2", "rougeL", "rougeLsum")
 
@@ -30,6 +31,9 @@ ROUGE_TYPES = ("rouge1", "rouge2", "rougeL", "rougeLsum")
 class RougeTokenizer:
     """The default ROUGE tokens, optionally Porter-stemmed (tokens longer than three letters)."""
 
+    #: Its tokens are runs of ``[a-z0-9]``, so a space can join them into n-gram strings.
+    gram_joiner = " "
+
     def __init__(self, stem: bool = False):
         self.stem = stem
 
@@ -110,7 +114,7 @@ def _stem_lines_udf():
 
 def clipped_overlap(a: Column, b: Column, elem_type: str) -> Column:
     """Sum over distinct elements of min(count in a, count in b), in one sorted pass."""
-    tagged = F.array_sort(
+    tagged = F.sort_array(
         F.concat(
             F.transform(a, lambda x: F.struct(x.alias("g"), F.lit(0).alias("t"))),
             F.transform(b, lambda x: F.struct(x.alias("g"), F.lit(1).alias("t"))),
@@ -169,15 +173,14 @@ def _lcs_udf(with_l: bool, with_lsum: bool):
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give a Python-heavy stage at least one partition per core.
+    """Hash-partition rows for a Python-heavy stage over a fixed number of partitions.
 
-    Inputs stored as a few large files arrive in few partitions; this repartitions only
-    then, so large inputs keep their scan partitioning and pay no extra shuffle.
+    The count is explicit (at least one partition per core and ``spark.sql.shuffle.partitions``),
+    so adaptive execution cannot merge partitions that are small in bytes but costly to score.
+    A later group or de-duplication on ``key`` reuses this partitioning without another shuffle.
     """
     spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
+    want = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return df.repartition(want, key) if key else df.repartition(want)
 
 
@@ -221,9 +224,14 @@ def rouge_scores(
             n = int(t[5:])
             if n < 1:
                 raise ValueError(f"ROUGE-N needs n >= 1, got {t}")
-            gp, gr = ngrams(F.col("_pt"), n), ngrams(F.col("_rt"), n)
-            elem = "string" if n == 1 else "array<string>"
-            df = df.withColumn(t, f1(clipped_overlap(gp, gr, elem), F.size(gp), F.size(gr)))
+            joiner = getattr(tok, "gram_joiner", None)
+            gp, gr = ngrams(F.col("_pt"), n, joiner), ngrams(F.col("_rt"), n, joiner)
+            elem = "string" if n == 1 or joiner is not None else "array<string>"
+            # Hits and sizes get their own columns so each is computed once per row.
+            df = df.withColumn(f"_h{t}", F.struct(
+                clipped_overlap(gp, gr, elem).alias("h"), F.size(gp).alias("p"), F.size(gr).alias("r")
+            ))
+            df = df.withColumn(t, f1(F.col(f"_h{t}.h"), F.col(f"_h{t}.p"), F.col(f"_h{t}.r"))).drop(f"_h{t}")
         else:
             raise ValueError(f"unknown ROUGE type {t!r}")
     return df.drop("_pt", "_rt", "_pl", "_rl", "_lcs")
@@ -266,29 +274,32 @@ def bootstrap_median(
 ) -> DataFrame:
     """Median over ``resamples`` bootstrap means per group: the default corpus score.
 
-    Each resample draws n row positions with replacement, from a hash of
-    ``(seed, group, resample, draw)``, so the result is the same on every run. Draws are
-    counted per (group, resample, position) before they are joined to the scores, and the
-    join and sums are ordinary shuffles: no group is ever gathered into one task. The cost
-    grows with n * resamples rows; :func:`poisson_bootstrap_median` avoids the draws.
+    Each resample draws n row positions with replacement from a hash of
+    ``(seed, group, resample, draw)``, so the result is the same on every run. The
+    (group, resample) pairs are spread over all tasks before their draws are generated, so
+    a large group is never drawn by one task; draws are joined to the scores by position
+    (a broadcast when the score table is small) and summed per resample, map-side first.
+    The work grows with n * resamples; :func:`poisson_bootstrap_median` is the cheaper
+    approximation.
     """
-    numbered = with_ordinal(scores.select(by, key, *types), [key], within=[by]).drop(key)
-    sizes = numbered.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
+    spark = scores.sparkSession
+    # The scores are read several times below (sizes, positions, the join): store them once.
+    stored = cut_lineage(scores.select(by, key, *types))
+    numbered = with_ordinal(stored, [key], within=[by], total_col="_n").drop(key)
+    sizes = numbered.groupBy(by).agg(F.max("_n").alias("_n"))
+    parts = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    pairs = sizes.select(by, "_n", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b"))
     draws = (
-        sizes.select(by, "_n", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b"))
+        pairs.repartition(parts, by, "_b")
         .select(by, "_n", "_b", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j"))
         .select(
             by,
             "_b",
-            F.pmod(seeded_hash(seed, F.col(by), F.col("_b"), F.col("_j")), F.col("_n")).alias("ord"),
+            F.floor(fast_unit(seed, F.col(by), F.col("_b"), F.col("_j")) * F.col("_n")).cast("bigint").alias("ord"),
         )
-        .groupBy(by, "_b", "ord")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    joined = draws.join(numbered, [by, "ord"])
-    means = joined.groupBy(by, "_b").agg(
-        *[(F.sum(F.col(t) * F.col("_c")) / F.sum("_c")).alias(t) for t in types]
     )
+    joined = draws.join(numbered.drop("_n"), [by, "ord"])
+    means = joined.groupBy(by, "_b").agg(*[F.avg(t).alias(t) for t in types])
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])
 
 
@@ -327,7 +338,7 @@ def poisson_bootstrap_median(
     """
     weighted = scores.select(
         by, key, *types, F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b")
-    ).withColumn("_w", poisson_weight(seeded_unit(seed, F.col(key), F.col("_b"))))
+    ).withColumn("_w", poisson_weight(fast_unit(seed, F.col(key), F.col("_b"))))
     sums = weighted.groupBy(by, "_b").agg(
         F.sum("_w").alias("_wt"), *[F.sum(F.col(t) * F.col("_w")).alias(t) for t in types]
     )

@@ -17,9 +17,9 @@ TYPES = list(rg.ROUGE_TYPES)
 
 def pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct generations as ``(gen_id, run_id, prediction, reference)``, spread over cores."""
-    gens = cand.distinct_generations(read_table(spark, tables_dir, "generations"))
-    paired = gens.select("gen_id", "run_id", cand.merged_text().alias("prediction"), "reference")
-    return rg.spread(paired, "gen_id")
+    gens = rg.spread(read_table(spark, tables_dir, "generations"), "gen_id")
+    paired = cand.distinct_generations(gens)
+    return paired.select("gen_id", "run_id", cand.merged_text().alias("prediction"), "reference")
 
 
 def scored(spark: SparkSession, tables_dir: str, types=TYPES, tokenizer=None) -> DataFrame:
