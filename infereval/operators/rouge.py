@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from infereval.functions.hashing import fast_unit
 from infereval.functions.lcs import lcs_length, summary_lcs_hits
 from infereval.functions.text import ngrams, rouge_tokens, split_lines
-from infereval.operators.ordering import with_ordinal
 from infereval.session import cut_lineage, shuffle_partitions
 
 ROUGE_TYPES = ("rouge1", "rouge2", "rougeL", "rougeLsum")
@@ -264,6 +263,152 @@ def corpus_mean(scores: DataFrame, by: str = "run_id", types: Sequence[str] = RO
     )
 
 
+#: Rows a bootstrap bucket aims to hold; a group's rows are hashed into enough buckets.
+BOOTSTRAP_BUCKET_ROWS = 200_000
+
+#: Most buckets one group is cut into, which bounds the per-group table of draw counts.
+BOOTSTRAP_MAX_BUCKETS = 4096
+
+#: Groups up to this many are joined to their rows by broadcast; more use a shuffle join.
+BOOTSTRAP_BROADCAST_GROUPS = 200_000
+
+#: Index draws generated at once inside one bucket.
+_DRAWS_PER_CHUNK = 4_000_000
+
+_SEED_MASK = (1 << 64) - 1
+
+
+def _split_draws(resamples: int, by: str, by_type: str):
+    """Per group: how many of each resample's n draws land in each bucket (multinomial).
+
+    Bucket sizes are split by successive binomials, so every resample's counts add up to
+    exactly n and each draw falls in a bucket with probability (bucket size) / n.
+    """
+    import numpy as np
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_bk", kind="stable")
+        sizes = pdf["_c"].to_numpy(dtype=np.int64)
+        rng = np.random.default_rng([int(pdf["_seed"].iloc[0]) & _SEED_MASK, 1])
+        left = np.full(resamples, sizes.sum(), dtype=np.int64)
+        rest = int(sizes.sum())
+        counts = []
+        for size in sizes:
+            k = left if rest == size else rng.binomial(left, size / rest)
+            counts.append(k.astype(np.int32))
+            left = left - k
+            rest -= int(size)
+        return pd.DataFrame({
+            by: pdf[by].to_numpy(), "_bk": pdf["_bk"].to_numpy(), "_seed": pdf["_seed"].to_numpy(),
+            "_k": counts,
+        })
+
+    return run, f"{by} {by_type}, _bk int, _seed bigint, _k array<int>"
+
+
+def _bucket_sums(resamples: int, by: str, by_type: str, key: str, types: Sequence[str]):
+    """Per bucket: for every resample, draw its count of rows uniformly with replacement from
+    the bucket and sum each type over the drawn rows (nulls are skipped and not counted)."""
+    import numpy as np
+
+    def run(rows: pd.DataFrame, split: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or split.empty:
+            return pd.DataFrame({by: [], "_b": [], **{f"_s{t}": [] for t in types}, **{f"_c{t}": [] for t in types}})
+        # Row order from the shuffle is arbitrary: sort so the draws pick the same rows every run.
+        rows = rows.sort_values([key, *types], kind="stable", na_position="first")
+        values = rows[list(types)].to_numpy(dtype=np.float64, na_value=np.nan)
+        present = ~np.isnan(values)
+        values = np.where(present, values, 0.0)
+        counts = np.asarray(split["_k"].iloc[0], dtype=np.int64)
+        bucket = int(split["_bk"].iloc[0])
+        rng = np.random.default_rng([int(split["_seed"].iloc[0]) & _SEED_MASK, 2, bucket])
+        sums = np.zeros((resamples, len(types)))
+        seen = np.zeros((resamples, len(types)), dtype=np.int64)
+        m = len(rows)
+        b0 = 0
+        while b0 < resamples:
+            # A run of resamples whose draws fit in one chunk (at least one resample).
+            total, b1 = 0, b0
+            while b1 < resamples and (b1 == b0 or total + counts[b1] <= _DRAWS_PER_CHUNK):
+                total += counts[b1]
+                b1 += 1
+            idx = rng.integers(0, m, size=total)
+            owner = np.repeat(np.arange(b1 - b0), counts[b0:b1])
+            for i in range(len(types)):
+                sums[b0:b1, i] = np.bincount(owner, weights=values[idx, i], minlength=b1 - b0)
+                seen[b0:b1, i] = np.bincount(owner, weights=present[idx, i], minlength=b1 - b0)
+            b0 = b1
+        out = {by: np.repeat(rows[by].iloc[0], resamples), "_b": np.arange(resamples, dtype=np.int32)}
+        for i, t in enumerate(types):
+            out[f"_s{t}"] = sums[:, i]
+            out[f"_c{t}"] = seen[:, i]
+        return pd.DataFrame(out)
+
+    schema = ", ".join(
+        [f"{by} {by_type}", "_b int"] + [f"_s{t} double" for t in types] + [f"_c{t} bigint" for t in types]
+    )
+    return run, schema
+
+
+def bootstrap_means(
+    scores: DataFrame,
+    key: str,
+    by: str = "run_id",
+    types: Sequence[str] = ROUGE_TYPES,
+    resamples: int = 1000,
+    seed: int = 0,
+    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
+) -> DataFrame:
+    """``(by, _b, <type>..., _draws)``: the mean of each type in each of ``resamples`` bootstrap
+    resamples per group, and the number of rows drawn (always the group's row count n).
+
+    Each resample draws n rows uniformly with replacement, in two exact steps: a group's rows
+    are hashed on ``key`` into buckets of about ``bucket_rows`` rows; a small per-group job
+    splits each resample's n draws over the buckets (multinomial on bucket sizes); then each
+    bucket draws its share uniformly from its own rows, next to the data, and only B partial
+    sums per bucket are shuffled. Nothing is sent to one task but a bounded bucket, and no
+    per-draw row is ever shuffled or joined. Draws come from generators seeded by
+    ``(seed, group, bucket)``, so the result does not depend on partitioning.
+    """
+    if resamples < 1:
+        raise ValueError(f"resamples must be positive, got {resamples}")
+    types = list(types)
+    if not types:
+        raise ValueError("at least one score column is needed")
+    # The scores are read several times below (sizes, buckets): store them once.
+    stored = cut_lineage(scores.select(by, key, *types))
+    by_type = stored.schema[by].dataType.simpleString()
+    sizes = stored.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).select(
+        by,
+        F.least(
+            F.lit(BOOTSTRAP_MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)))
+        ).cast("int").alias("_nb"),
+        F.xxhash64(F.lit(seed), F.col(by)).alias("_seed"),
+    )
+    # One row per group: broadcast only when the number of groups is known to be small.
+    side = F.broadcast(sizes) if sizes.count() <= BOOTSTRAP_BROADCAST_GROUPS else sizes
+    rows = stored.join(side, by).withColumn("_bk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")).cast("int"))
+    counts = rows.groupBy(by, "_bk", "_seed").agg(F.count(F.lit(1)).alias("_c"))
+    split_fn, split_schema = _split_draws(resamples, by, by_type)
+    splits = counts.groupBy(by).applyInPandas(split_fn, split_schema)
+    sums_fn, sums_schema = _bucket_sums(resamples, by, by_type, key, types)
+    partial = (
+        rows.select(by, "_bk", key, *types)
+        .groupBy(by, "_bk")
+        .cogroup(splits.groupBy(by, "_bk"))
+        .applyInPandas(sums_fn, sums_schema)
+    )
+    totals = partial.groupBy(by, "_b").agg(
+        *[F.sum(f"_s{t}").alias(f"_s{t}") for t in types], *[F.sum(f"_c{t}").alias(f"_c{t}") for t in types]
+    )
+    return totals.select(
+        by,
+        "_b",
+        *[F.try_divide(F.col(f"_s{t}"), F.col(f"_c{t}")).alias(t) for t in types],
+        (F.greatest(*[F.col(f"_c{t}") for t in types]) if len(types) > 1 else F.col(f"_c{types[0]}")).alias("_draws"),
+    )
+
+
 def bootstrap_median(
     scores: DataFrame,
     key: str,
@@ -271,35 +416,15 @@ def bootstrap_median(
     types: Sequence[str] = ROUGE_TYPES,
     resamples: int = 1000,
     seed: int = 0,
+    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
 ) -> DataFrame:
     """Median over ``resamples`` bootstrap means per group: the default corpus score.
 
-    Each resample draws n row positions with replacement from a hash of
-    ``(seed, group, resample, draw)``, so the result is the same on every run. The
-    (group, resample) pairs are spread over all tasks before their draws are generated, so
-    a large group is never drawn by one task; draws are joined to the scores by position
-    (a broadcast when the score table is small) and summed per resample, map-side first.
-    The work grows with n * resamples; :func:`poisson_bootstrap_median` is the cheaper
-    approximation.
+    Resampling is exact (n draws with replacement per resample, see :func:`bootstrap_means`);
+    its cost grows with n * resamples random draws but only with buckets * resamples shuffled
+    rows. :func:`poisson_bootstrap_median` is a cheaper approximation.
     """
-    spark = scores.sparkSession
-    # The scores are read several times below (sizes, positions, the join): store them once.
-    stored = cut_lineage(scores.select(by, key, *types))
-    numbered = with_ordinal(stored, [key], within=[by], total_col="_n").drop(key)
-    sizes = numbered.groupBy(by).agg(F.max("_n").alias("_n"))
-    parts = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    pairs = sizes.select(by, "_n", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b"))
-    draws = (
-        pairs.repartition(parts, by, "_b")
-        .select(by, "_n", "_b", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j"))
-        .select(
-            by,
-            "_b",
-            F.floor(fast_unit(seed, F.col(by), F.col("_b"), F.col("_j")) * F.col("_n")).cast("bigint").alias("ord"),
-        )
-    )
-    joined = draws.join(numbered.drop("_n"), [by, "ord"])
-    means = joined.groupBy(by, "_b").agg(*[F.avg(t).alias(t) for t in types])
+    means = bootstrap_means(scores, key, by, types, resamples, seed, bucket_rows)
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])
 
 

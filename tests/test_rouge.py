@@ -211,3 +211,43 @@ def test_corpus_mean(spark, sf_small):
         assert got[run].pairs == len(rows)
         for t in rg.ROUGE_TYPES:
             assert getattr(got[run], t) == pytest.approx(statistics.fmean(getattr(r, t) for r in rows))
+
+
+def _toy_scores(spark, sizes):
+    """Groups of the given sizes with scores spread over [0, 1], one null per group of 5 or more."""
+    rows = []
+    for g, n in enumerate(sizes):
+        for i in range(n):
+            v = None if (n >= 5 and i == 3) else ((i * 37 + g * 11) % 101) / 100.0
+            rows.append((g, g * 100_000 + i, v, 1.0 - (v or 0.0)))
+    return spark.createDataFrame(rows, "grp long, key long, a double, b double")
+
+
+def test_every_resample_draws_n_rows(spark):
+    sizes = [1, 2, 7, 300]
+    scores = _toy_scores(spark, sizes)
+    means = rg.bootstrap_means(scores, "key", by="grp", types=["a", "b"], resamples=40, bucket_rows=16)
+    by = {}
+    for r in means.collect():
+        by.setdefault(r.grp, []).append(r)
+    assert sorted(by) == [0, 1, 2, 3]
+    for g, n in enumerate(sizes):
+        assert sorted(r._b for r in by[g]) == list(range(40))
+        # b never holds a null, so every draw is counted for it.
+        assert all(r._draws == n for r in by[g])
+        assert all(0.0 <= r.a <= 1.0 and 0.0 <= r.b <= 1.0 for r in by[g])
+    # A single row is drawn n times in every resample: its mean is its own value.
+    assert {r.a for r in by[0]} == {0.0}
+
+
+def test_bootstrap_same_under_any_partitioning_and_bucketing_is_close(spark):
+    scores = _toy_scores(spark, [300, 40])
+    a = rg.bootstrap_median(scores.repartition(1), "key", by="grp", types=["a", "b"], resamples=200, bucket_rows=32)
+    b = rg.bootstrap_median(scores.repartition(7, "key"), "key", by="grp", types=["a", "b"], resamples=200, bucket_rows=32)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+    # Cut into many buckets or kept whole, the median stays near the plain mean.
+    for rows in (a.collect(), rg.bootstrap_median(scores, "key", by="grp", types=["a"], resamples=200).collect()):
+        for r in rows:
+            vals = [x.a for x in scores.where(scores.grp == r.grp).collect() if x.a is not None]
+            s = statistics.stdev(vals)
+            assert abs(r.a - statistics.fmean(vals)) <= 0.25 * s / math.sqrt(len(vals))
