@@ -93,3 +93,17 @@ def summary_lcs_hits(ref_lines: Sequence[Sequence[str]], cand_lines: Sequence[Se
                 ref_counts[tok] -= 1
                 cand_counts[tok] -= 1
     return hits
+
+
+def ngram_hits(a: Sequence[str], b: Sequence[str], n: int) -> int:
+    """Clipped n-gram overlap: sum over distinct n-grams of min(count in a, count in b)."""
+    if len(a) < n or len(b) < n:
+        return 0
+    if n == 1:
+        ca, cb = Counter(a), Counter(b)
+    else:
+        ca = Counter(zip(*(a[i:] for i in range(n))))
+        cb = Counter(zip(*(b[i:] for i in range(n))))
+    if len(ca) > len(cb):
+        ca, cb = cb, ca
+    return sum(min(c, cb[g]) for g, c in ca.items() if g in cb)

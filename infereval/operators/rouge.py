@@ -33,6 +33,10 @@ class RougeTokenizer:
     #: Its tokens are runs of ``[a-z0-9]``, so a space can join them into n-gram strings.
     gram_joiner = " "
 
+    #: Line breaks always separate tokens, so the whole text's tokens are its lines' tokens
+    #: in order, and one list of line tokens serves ROUGE-N, ROUGE-L and ROUGE-Lsum.
+    lines_give_tokens = True
+
     def __init__(self, stem: bool = False):
         self.stem = stem
 
@@ -49,11 +53,14 @@ class ColumnTokenizer:
     """A caller-supplied tokenizer written as a ``Column -> array<string>`` expression.
 
     It replaces lower-casing, tokenizing and stemming entirely; for ROUGE-Lsum it is applied
-    to each line.
+    to each line. Pass ``lines_give_tokens=True`` when a line break always separates tokens
+    (as for white-space splitting): the whole text's tokens are then the lines' tokens in
+    order, and each text is tokenized once instead of twice.
     """
 
-    def __init__(self, fn: Callable[[Column], Column]):
+    def __init__(self, fn: Callable[[Column], Column], lines_give_tokens: bool = False):
         self.fn = fn
+        self.lines_give_tokens = lines_give_tokens
 
     def tokens(self, text: Column) -> Column:
         return F.coalesce(self.fn(F.coalesce(text, F.lit(""))), F.array().cast("array<string>"))
@@ -153,22 +160,36 @@ def f1(hits: Column, p: Column, r: Column) -> Column:
     return F.when(hits > 0, (2.0 * hits) / (p + r)).otherwise(F.lit(0.0)).cast("double")
 
 
-def _lcs_udf(with_l: bool, with_lsum: bool):
+def _python_scores_udf(ns: Sequence[int], with_l: bool, with_lsum: bool, from_lines: bool):
+    """One Arrow-batched pass giving, per row, the token counts, the LCS hits of ROUGE-L and
+    ROUGE-Lsum, and the clipped n-gram hits for every ``n`` in ``ns``."""
+    from infereval.functions.lcs import ngram_hits
+
+    fields = ["tp int", "tr int", "sp int", "sr int", "l int", "s int"] + [f"h{n} int" for n in ns]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            n = len(b)
-            out = {}
-            if with_l:
-                out["l"] = [lcs_length(p, r) for p, r in zip(b["pt"], b["rt"])]
+            out = {k.split()[0]: [] for k in fields}
+            if from_lines:
+                pls, rls = b["pl"], b["rl"]
+                pts = [[t for line in x for t in line] for x in pls]
+                rts = [[t for line in x for t in line] for x in rls]
             else:
-                out["l"] = [0] * n
-            if with_lsum:
-                out["s"] = [summary_lcs_hits(r, p) for p, r in zip(b["pl"], b["rl"])]
-            else:
-                out["s"] = [0] * n
+                pts, rts = b["pt"], b["rt"]
+                pls, rls = (b["pl"], b["rl"]) if with_lsum else ([None] * len(b), [None] * len(b))
+            for pt, rt, pl, rl in zip(pts, rts, pls, rls):
+                pt, rt = list(pt), list(rt)
+                out["tp"].append(len(pt))
+                out["tr"].append(len(rt))
+                out["l"].append(lcs_length(pt, rt) if with_l else 0)
+                out["s"].append(summary_lcs_hits(rl, pl) if with_lsum else 0)
+                out["sp"].append(sum(len(x) for x in pl) if with_lsum else 0)
+                out["sr"].append(sum(len(x) for x in rl) if with_lsum else 0)
+                for n in ns:
+                    out[f"h{n}"].append(ngram_hits(pt, rt, n))
             yield pd.DataFrame(out)
 
-    return F.pandas_udf(run, "l int, s int").asNondeterministic()
+    return F.pandas_udf(run, ", ".join(fields)).asNondeterministic()
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -183,6 +204,15 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.repartition(want, key) if key else df.repartition(want)
 
 
+def _ngram_order(t: str) -> int | None:
+    if t.startswith("rouge") and t[5:].isdigit():
+        n = int(t[5:])
+        if n < 1:
+            raise ValueError(f"ROUGE-N needs n >= 1, got {t}")
+        return n
+    return None
+
+
 def rouge_scores(
     pairs: DataFrame,
     types: Sequence[str] = ROUGE_TYPES,
@@ -190,50 +220,60 @@ def rouge_scores(
     prediction: str = "prediction",
     reference: str = "reference",
 ) -> DataFrame:
-    """Add one F1 column per requested type (``rouge<N>``, ``rougeL``, ``rougeLsum``)."""
+    """Add one F1 column per requested type (``rouge<N>``, ``rougeL``, ``rougeLsum``).
+
+    Tokens are always built as column expressions. When only ROUGE-N is asked for, the
+    clipped overlap is computed in the JVM too. ROUGE-L and ROUGE-Lsum need one Python pass
+    for the LCS; when it runs, the n-gram overlaps are counted in that same pass, so each
+    row crosses to Python once.
+    """
     tok = tokenizer or RougeTokenizer()
     types = list(types)
+    for t in types:
+        if t not in ("rougeL", "rougeLsum") and _ngram_order(t) is None:
+            raise ValueError(f"unknown ROUGE type {t!r}")
+    need_l, need_s = "rougeL" in types, "rougeLsum" in types
+    if need_l or need_s:
+        return _scores_in_python(pairs, types, tok, prediction, reference, need_l, need_s)
     df = pairs.withColumn("_pt", tok.tokens(F.col(prediction))).withColumn(
         "_rt", tok.tokens(F.col(reference))
     )
-    need_l, need_s = "rougeL" in types, "rougeLsum" in types
-    if need_s:
-        df = df.withColumn("_pl", tok.line_tokens(F.col(prediction))).withColumn(
-            "_rl", tok.line_tokens(F.col(reference))
-        )
-    if need_l or need_s:
-        args = [
-            F.col("_pt") if need_l else F.array().cast("array<string>"),
-            F.col("_rt") if need_l else F.array().cast("array<string>"),
-            F.col("_pl") if need_s else F.array().cast("array<array<string>>"),
-            F.col("_rl") if need_s else F.array().cast("array<array<string>>"),
-        ]
-        udf = _lcs_udf(need_l, need_s)
-        df = df.withColumn(
-            "_lcs", udf(F.struct(args[0].alias("pt"), args[1].alias("rt"), args[2].alias("pl"), args[3].alias("rl")))
-        )
+    for t in types:
+        n = _ngram_order(t)
+        joiner = getattr(tok, "gram_joiner", None)
+        gp, gr = ngrams(F.col("_pt"), n, joiner), ngrams(F.col("_rt"), n, joiner)
+        elem = "string" if n == 1 or joiner is not None else "array<string>"
+        # Hits and sizes get their own columns so each is computed once per row.
+        df = df.withColumn(f"_h{t}", F.struct(
+            clipped_overlap(gp, gr, elem).alias("h"), F.size(gp).alias("p"), F.size(gr).alias("r")
+        ))
+        df = df.withColumn(t, f1(F.col(f"_h{t}.h"), F.col(f"_h{t}.p"), F.col(f"_h{t}.r"))).drop(f"_h{t}")
+    return df.drop("_pt", "_rt")
+
+
+def _scores_in_python(pairs, types, tok, prediction, reference, need_l, need_s) -> DataFrame:
+    ns = sorted({n for n in map(_ngram_order, types) if n is not None})
+    from_lines = getattr(tok, "lines_give_tokens", False)
+    if from_lines:
+        args = [tok.line_tokens(F.col(prediction)).alias("pl"), tok.line_tokens(F.col(reference)).alias("rl")]
+    else:
+        args = [tok.tokens(F.col(prediction)).alias("pt"), tok.tokens(F.col(reference)).alias("rt")]
+        if need_s:
+            args += [tok.line_tokens(F.col(prediction)).alias("pl"), tok.line_tokens(F.col(reference)).alias("rl")]
+    udf = _python_scores_udf(ns, need_l, need_s, from_lines)
+    df = pairs.withColumn("_py", udf(F.struct(*args)))
     for t in types:
         if t == "rougeL":
-            df = df.withColumn(t, f1(F.col("_lcs.l"), F.size("_pt"), F.size("_rt")))
+            score = f1(F.col("_py.l"), F.col("_py.tp"), F.col("_py.tr"))
         elif t == "rougeLsum":
-            p = F.size(F.flatten("_pl"))
-            r = F.size(F.flatten("_rl"))
-            df = df.withColumn(t, f1(F.col("_lcs.s"), p, r))
-        elif t.startswith("rouge") and t[5:].isdigit():
-            n = int(t[5:])
-            if n < 1:
-                raise ValueError(f"ROUGE-N needs n >= 1, got {t}")
-            joiner = getattr(tok, "gram_joiner", None)
-            gp, gr = ngrams(F.col("_pt"), n, joiner), ngrams(F.col("_rt"), n, joiner)
-            elem = "string" if n == 1 or joiner is not None else "array<string>"
-            # Hits and sizes get their own columns so each is computed once per row.
-            df = df.withColumn(f"_h{t}", F.struct(
-                clipped_overlap(gp, gr, elem).alias("h"), F.size(gp).alias("p"), F.size(gr).alias("r")
-            ))
-            df = df.withColumn(t, f1(F.col(f"_h{t}.h"), F.col(f"_h{t}.p"), F.col(f"_h{t}.r"))).drop(f"_h{t}")
+            score = f1(F.col("_py.s"), F.col("_py.sp"), F.col("_py.sr"))
         else:
-            raise ValueError(f"unknown ROUGE type {t!r}")
-    return df.drop("_pt", "_rt", "_pl", "_rl", "_lcs")
+            n = _ngram_order(t)
+            p = F.greatest(F.col("_py.tp") - (n - 1), F.lit(0))
+            r = F.greatest(F.col("_py.tr") - (n - 1), F.lit(0))
+            score = f1(F.col(f"_py.h{n}"), p, r)
+        df = df.withColumn(t, score)
+    return df.drop("_py")
 
 
 def rouge_multi_ref(

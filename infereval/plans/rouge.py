@@ -73,7 +73,8 @@ def rouge_custom_tokenizer(spark: SparkSession, tables_dir: str, tokenizer=None)
 
     The default here splits on Unicode white space and keeps case and punctuation.
     """
-    tok = tokenizer or rg.ColumnTokenizer(whitespace_tokens)
+    # White space includes the line break, so line tokens joined in order are the text's tokens.
+    tok = tokenizer or rg.ColumnTokenizer(whitespace_tokens, lines_give_tokens=True)
     return scored(spark, tables_dir, tokenizer=tok).select("gen_id", *TYPES)
 
 
