@@ -50,8 +50,43 @@ def _raster_row(name: str, img: np.ndarray) -> dict:
     return {"name": name, "height": int(img.shape[0]), "width": int(img.shape[1]), "data": img.tobytes()}
 
 
-def _tensor_row(name: str, t: np.ndarray) -> dict:
-    return {"name": name, "shape": [int(x) for x in t.shape], "tensor": t.reshape(-1).astype(np.float32)}
+def tensor_batch(names: list[str], tensors: list[np.ndarray]):
+    """An Arrow batch ``name, shape, tensor`` whose tensor column is built from one flat
+    float32 buffer and offsets, with no per-element conversion."""
+    import pyarrow as pa
+
+    sizes = np.fromiter((t.size for t in tensors), dtype=np.int64, count=len(tensors))
+    offsets = np.zeros(len(tensors) + 1, dtype=np.int32)
+    np.cumsum(sizes, out=offsets[1:])
+    flat = (
+        np.concatenate([t.reshape(-1) for t in tensors]).astype(np.float32, copy=False)
+        if tensors else np.zeros(0, dtype=np.float32)
+    )
+    shapes = pa.array([[int(x) for x in t.shape] for t in tensors], type=pa.list_(pa.int32()))
+    tensor = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, type=pa.string()), shapes, tensor], names=["name", "shape", "tensor"]
+    )
+
+
+def _map_to_tensors(src: DataFrame, fn) -> DataFrame:
+    """``mapInArrow`` over ``src`` where ``fn(row)`` gives ``(name, tensor)``; batches of
+    ``OUTPUT_ROWS`` tensors are emitted as Arrow batches."""
+
+    def run(batches):
+        for b in batches:
+            names, tensors = [], []
+            for row in b.to_pylist():
+                n, t = fn(row)
+                names.append(n)
+                tensors.append(t)
+                if len(names) == OUTPUT_ROWS:
+                    yield tensor_batch(names, tensors)
+                    names, tensors = [], []
+            if names:
+                yield tensor_batch(names, tensors)
+
+    return src.mapInArrow(run, TENSOR_SCHEMA)
 
 
 def decode_images(files: DataFrame, name: str = "name", content: str = "content") -> DataFrame:
@@ -97,8 +132,12 @@ def center_crop_images(rasters: DataFrame, size: int = 224) -> DataFrame:
 def images_to_tensors(rasters: DataFrame) -> DataFrame:
     """Channel-first float tensors scaled to [0, 1]: ``name, shape, tensor``."""
     step = ToTensor()
-    return _map_rasters(rasters, lambda n, img: _tensor_row(n, step(img)), TENSOR_SCHEMA,
-                        ["name", "shape", "tensor"])
+
+    def one(row):
+        img = np.frombuffer(row["data"], dtype=np.uint8).reshape(int(row["height"]), int(row["width"]), 3)
+        return row["name"], step(img)
+
+    return _map_to_tensors(rasters.select("name", "height", "width", "data"), one)
 
 
 def normalize_tensors(
@@ -108,16 +147,21 @@ def normalize_tensors(
 ) -> DataFrame:
     """(x - mean[c]) / std[c] per channel, computed in the JVM with no Python hop.
 
-    The channel of element i is i div (height * width), read from ``shape``.
+    Channel c is the slice of ``height * width`` values starting at c * height * width (from
+    ``shape``); each slice is scaled with its own constants and the slices are concatenated.
     """
-    means = F.array(*[F.lit(float(m)) for m in mean])
-    stds = F.array(*[F.lit(float(s)) for s in std])
+    if len(mean) != len(std):
+        raise ValueError("mean and std need one value per channel")
     plane = F.col("shape")[1] * F.col("shape")[2]
-    scaled = F.transform(
-        "tensor",
-        lambda x, i: ((x - F.get(means, (i / plane).cast("int"))) / F.get(stds, (i / plane).cast("int"))).cast("float"),
-    )
-    return tensors.select("name", "shape", scaled.alias("tensor"))
+
+    def scale(m: float, sd: float):
+        return lambda x: ((x - F.lit(m)) / F.lit(sd)).cast("float")
+
+    parts = [
+        F.transform(F.slice("tensor", F.lit(1) + F.lit(c) * plane, plane), scale(float(m), float(sd)))
+        for c, (m, sd) in enumerate(zip(mean, std))
+    ]
+    return tensors.select("name", "shape", F.concat(*parts).alias("tensor"))
 
 
 def preprocess_images(files: DataFrame, steps=DEFAULT_STEPS, name: str = "name", content: str = "content") -> DataFrame:
@@ -125,17 +169,8 @@ def preprocess_images(files: DataFrame, steps=DEFAULT_STEPS, name: str = "name",
     in one pass; the result does not depend on partitioning or batching."""
     chain = tuple(steps)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for n, c in zip(b["name"], b["content"]):
-                t = apply_steps(decode_or_fail(n, c), chain)
-                rows.append(_tensor_row(n, t))
-                if len(rows) == OUTPUT_ROWS:
-                    yield pd.DataFrame(rows, columns=["name", "shape", "tensor"])
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["name", "shape", "tensor"])
+    def one(row):
+        return row["name"], apply_steps(decode_or_fail(row["name"], row["content"]), chain)
 
     src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    return src.mapInPandas(run, TENSOR_SCHEMA)
+    return _map_to_tensors(src, one)
