@@ -88,22 +88,36 @@ def with_ordinal(
     ord_col: str = "ord",
     total_col: str | None = None,
     num_partitions: int | None = None,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``ord_col``: the 0-based position of each row in ascending ``order_by``.
 
     With ``within``, positions restart at 0 for every distinct value of those columns.
     With ``total_col``, the number of rows (per ``within`` group) is added as well; it comes
     from the same small table of range counts, so it costs no extra pass.
+
+    Range boundaries only balance the work; any sample of keys gives exact positions. When
+    ``df`` is costly to compute (a filter over tokenized text, say), ``sample_from`` -- a
+    cheap DataFrame holding the same key columns, such as the unfiltered scan -- supplies
+    the sample instead, so ``df`` itself is computed once.
     """
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     group_cols = list(within)
     order_cols = _as_columns(order_by)
     keys = _as_columns(group_cols) + order_cols
-    bucketed = df.withColumn("_rng", key_ranges(df, keys, parts))
+    if sample_from is not None:
+        if not all(isinstance(c, str) for c in [*group_cols, *order_by]):
+            raise ValueError("sample_from needs order and group columns given by name")
+        ranges = key_ranges(sample_from, _as_columns(group_cols) + _as_columns(order_by), parts)
+    else:
+        ranges = key_ranges(df, keys, parts)
+    bucketed = df.withColumn("_rng", ranges)
     local = Window.partitionBy("_rng", *group_cols).orderBy(*order_cols)
     numbered = bucketed.withColumn("_loc", F.row_number().over(local) - 1)
-    counts = bucketed.groupBy("_rng", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    # Counted from the numbered rows (largest local number + 1), so both branches keep the
+    # same window input and share one shuffle of ``df``: ``df`` is computed once.
+    counts = numbered.groupBy("_rng", *group_cols).agg((F.max("_loc") + 1).cast("bigint").alias("_cnt"))
     running = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -130,6 +144,7 @@ def first_n(
     n: int | None,
     *,
     ord_col: str = "ord",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``n`` rows in ascending ``order_by`` (all rows if ``n`` is None), with ``ord``.
 
@@ -139,12 +154,12 @@ def first_n(
     if n is not None and n < 0:
         raise ValueError(f"n must be non-negative, got {n}")
     if n == 0:
-        return with_ordinal(df, order_by, ord_col=ord_col).limit(0)
+        return with_ordinal(df, order_by, ord_col=ord_col, sample_from=sample_from).limit(0)
     cols = _as_columns(order_by)
     if n is not None and n <= TOP_N_SINGLE_TASK_LIMIT:
         top = df.orderBy(*cols).limit(n)
         return top.withColumn(
             ord_col, (F.row_number().over(Window.orderBy(*cols)) - 1).cast("bigint")
         )
-    ranked = with_ordinal(df, order_by, ord_col=ord_col)
+    ranked = with_ordinal(df, order_by, ord_col=ord_col, sample_from=sample_from)
     return ranked if n is None else ranked.where(F.col(ord_col) < n)

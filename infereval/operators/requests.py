@@ -79,7 +79,8 @@ def first_n_valid(
     check_n(n)
     budget = output_budget(qa, fixed=fixed, counter=counter)
     survivors = filter_min_length(budget, minimum)
-    return first_n(survivors, ["row_id"], n, ord_col=ord_col)
+    # Range boundaries come from the raw row ids, so texts are tokenized only once.
+    return first_n(survivors, ["row_id"], n, ord_col=ord_col, sample_from=qa.select("row_id"))
 
 
 def sample_text_requests(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from infereval.functions.tokenizers import SubwordCounter, TokenCounter
 from infereval.operators import chats as ch
 from infereval.operators import requests as rq
-from infereval.session import new_output_dir
+from infereval.session import new_output_dir, spread_if_narrow
 from infereval.sources import corpus
 from infereval.sources.tables import read_table
 
@@ -27,7 +27,8 @@ LENGTHS_CTE = f"""
 
 
 def qa_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "qa_corpus")
+    """The corpus, spread over the cores when the file arrives in too few partitions."""
+    return spread_if_narrow(read_table(spark, tables_dir, "qa_corpus"))
 
 
 def read_qa_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
