@@ -174,3 +174,96 @@ def preprocess_images(files: DataFrame, steps=DEFAULT_STEPS, name: str = "name",
 
     src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
     return _map_to_tensors(src, one)
+
+
+# ---------------------------------------------------------------- any format, via Spark's image source
+
+#: Hex digits per folder level of a staged file's path (file names stay well under 255 bytes).
+_HEX_PER_LEVEL = 200
+
+
+def _rgb_bytes(channels: pd.Series, data: pd.Series) -> pd.Series:
+    """Reorder the image source's pixels -- BGR, BGRA or one grey channel -- into RGB bytes."""
+    out = []
+    for n, raw in zip(channels, data):
+        px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, int(n))
+        rgb = np.repeat(px, 3, axis=1) if n == 1 else px[:, 2::-1]
+        out.append(np.ascontiguousarray(rgb).tobytes())
+    return pd.Series(out)
+
+
+def decode_image_folder(spark, path: str, recursive: bool = False) -> DataFrame:
+    """Decode every image file below ``path`` with Spark's ``image`` source (JPEG, PNG, GIF,
+    BMP and the other formats the JVM reads) into ``origin, height, width, data`` RGB rows.
+
+    A file the source cannot decode fails the job with its path in the message. Files whose
+    names start with ``_`` or ``.`` are hidden to Spark's file sources and are not read.
+    """
+    imgs = (
+        spark.read.format("image")
+        .option("dropInvalid", "false")
+        .option("recursiveFileLookup", "true" if recursive else "false")
+        .load(path)
+    )
+    img = F.col("image")
+    to_rgb = F.pandas_udf(_rgb_bytes, "binary")
+    checked = imgs.select(
+        img.origin.alias("origin"),
+        F.when(img.width < 0, F.raise_error(F.concat(F.lit("cannot decode image "), img.origin)))
+        .otherwise(img.height).cast("int").alias("height"),
+        img.width.cast("int").alias("width"),
+        img.nChannels.alias("n"),
+        img.data.alias("data"),
+    )
+    return checked.select("origin", "height", "width", to_rgb("n", "data").alias("data"))
+
+
+def stage_files(files: DataFrame, target: str, name: str = "name", content: str = "content") -> int:
+    """Write each row's bytes as one file below ``target``; returns the number written.
+
+    A file's path is the hex form of its name, cut into folder levels, so any name -- also
+    one starting with ``_`` or ``.``, which file sources hide -- is stored and read back
+    exactly. Each task writes its own rows through Arrow's file systems (local, HDFS, S3),
+    and writing a row again gives the same file, so retried tasks are harmless.
+    """
+    import pyarrow as pa
+
+    def run(batches):
+        import pyarrow.fs as pafs
+
+        fs, root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target.removeprefix("file:"))
+        written = 0
+        for b in batches:
+            for n, c in zip(b.column("name").to_pylist(), b.column("content").to_pylist()):
+                h = n.encode("utf-8").hex()
+                parts = [h[i : i + _HEX_PER_LEVEL] for i in range(0, len(h), _HEX_PER_LEVEL)] or ["00"]
+                folder = "/".join([root, *parts[:-1]])
+                fs.create_dir(folder, recursive=True)
+                with fs.open_output_stream(f"{folder}/{parts[-1]}") as out:
+                    out.write(c)
+                written += 1
+        yield pa.RecordBatch.from_pydict({"written": [written]})
+
+    staged = files.select(F.col(name).alias("name"), F.col(content).alias("content")).mapInArrow(run, "written long")
+    return int(staged.agg(F.sum("written")).collect()[0][0] or 0)
+
+
+def decode_any_format(files: DataFrame, name: str = "name", content: str = "content", target: str | None = None) -> DataFrame:
+    """One row per file: ``name, height, width, data`` RGB bytes, for images of any format
+    the JVM decodes, lossy ones included.
+
+    The bytes are staged as files in the shared folder (``target``, by default a new folder
+    under ``spark.checkpoint.dir``) and read with Spark's ``image`` source; names are
+    recovered from the staged paths, so decoded rasters are never joined or shuffled.
+    """
+    from infereval.session import new_output_dir
+
+    spark = files.sparkSession
+    folder = (target or new_output_dir(spark, "staged-images")).rstrip("/")
+    stage_files(files, folder, name, content)
+    marker = folder.rsplit("/", 1)[-1]
+    rasters = decode_image_folder(spark, folder, recursive=True)
+    rel = F.regexp_extract("origin", f"/{marker}/(.*)$", 1)
+    return rasters.select(
+        F.decode(F.unhex(F.regexp_replace(rel, "/", "")), "UTF-8").alias("name"), "height", "width", "data"
+    )

@@ -154,3 +154,48 @@ def test_preprocess_equals_stepwise_jobs_and_ignores_partitioning(spark, files):
     for name, _, raster in _cases():
         want = apply_steps(raster, chain).reshape(-1)
         assert np.allclose(np.asarray(fused[name].tensor), want, atol=1e-6), name
+
+
+def _jvm_image_bytes(spark, fmt: str, raster: np.ndarray) -> bytes:
+    """Encode a made-up RGB raster with the JVM's own ImageIO writers (JPEG, GIF, BMP)."""
+    jvm = spark.sparkContext._jvm
+    h, w = raster.shape[:2]
+    img = jvm.java.awt.image.BufferedImage(w, h, jvm.java.awt.image.BufferedImage.TYPE_INT_RGB)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in raster[y, x])
+            img.setRGB(x, y, (r << 16) | (g << 8) | b)
+    buf = jvm.java.io.ByteArrayOutputStream()
+    assert jvm.javax.imageio.ImageIO.write(img, fmt, buf)
+    return bytes(buf.toByteArray())
+
+
+def test_any_format_decodes_lossy_and_palette_files(spark):
+    rng = np.random.default_rng(3)
+    # Smooth made-up picture, so the lossy codec stays close to it.
+    yy, xx = np.mgrid[0:16, 0:24]
+    smooth = np.dstack([xx * 10, yy * 15, 255 - xx * 10]).astype(np.uint8)
+    flat = np.zeros((5, 7, 3), dtype=np.uint8)
+    flat[:, :, 0] = 200
+    flat[2:, :, 2] = 90
+    rows = [
+        ("photo.jpg", _jvm_image_bytes(spark, "jpeg", smooth)),
+        ("flat.gif", _jvm_image_bytes(spark, "gif", flat)),
+        ("noise.bmp", _jvm_image_bytes(spark, "bmp", rng.integers(0, 256, (6, 9, 3), dtype=np.uint8))),
+        ("_hidden name.png", _cases()[0][1]),
+    ]
+    files = spark.createDataFrame(rows, "name string, content binary")
+    got = {r.name: r for r in im.decode_any_format(files).collect()}
+    assert set(got) == {n for n, _ in rows}
+    jpg = np.frombuffer(got["photo.jpg"].data, dtype=np.uint8).reshape(16, 24, 3)
+    assert np.abs(jpg.astype(int) - smooth.astype(int)).mean() < 6
+    assert bytes(got["flat.gif"].data) == flat.tobytes()
+    bmp = got["noise.bmp"]
+    assert (bmp.height, bmp.width) == (6, 9)
+    assert bytes(got["_hidden name.png"].data) == _cases()[0][2].tobytes()
+
+
+def test_any_format_matches_png_decoder(spark, files):
+    png = {r.name: bytes(r.data) for r in im.decode_images(files).collect()}
+    anyf = {r.name: bytes(r.data) for r in im.decode_any_format(files).collect()}
+    assert png == anyf
