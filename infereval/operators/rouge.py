@@ -468,6 +468,38 @@ def bootstrap_median(
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])
 
 
+def bootstrap_interval(
+    scores: DataFrame,
+    key: str,
+    by: str = "run_id",
+    types: Sequence[str] = ROUGE_TYPES,
+    resamples: int = 1000,
+    seed: int = 0,
+    confidence: float = 0.95,
+    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
+) -> DataFrame:
+    """``(by, rouge_type, low, mid, high)``: percentiles of the bootstrap means of each type.
+
+    ``low`` and ``high`` are the (1 - confidence) / 2 and (1 + confidence) / 2 percentiles,
+    ``mid`` the median (the value :func:`bootstrap_median` reports), all with linear
+    interpolation between resample means. The same seed gives the same resamples as
+    :func:`bootstrap_median`.
+    """
+    if not 0.0 < confidence < 1.0:
+        raise ValueError(f"confidence must lie in (0, 1), got {confidence}")
+    types = list(types)
+    means = bootstrap_means(scores, key, by, types, resamples, seed, bucket_rows)
+    tail = (1.0 - confidence) / 2.0
+    long = means.select(
+        by,
+        F.explode(F.array(*[F.struct(F.lit(t).alias("rouge_type"), F.col(t).alias("_m")) for t in types])).alias("_t"),
+    ).select(by, "_t.rouge_type", "_t._m")
+    q = long.groupBy(by, "rouge_type").agg(F.percentile("_m", [tail, 0.5, 1.0 - tail]).alias("_q"))
+    return q.select(
+        by, "rouge_type", F.col("_q")[0].alias("low"), F.col("_q")[1].alias("mid"), F.col("_q")[2].alias("high")
+    )
+
+
 def _poisson_one_cdf(limit: int = 16) -> list[float]:
     """Cumulative probabilities of a Poisson(1) count: P(K <= k) for k = 0 .. limit."""
     out, term, total = [], math.exp(-1.0), 0.0

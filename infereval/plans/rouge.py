@@ -106,6 +106,18 @@ def rouge_bootstrap(spark: SparkSession, tables_dir: str, resamples: int = 1000,
     return rg.bootstrap_median(per_row, "gen_id", resamples=resamples, seed=seed).select("run_id", *TYPES)
 
 
+def rouge_bootstrap_interval(
+    spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 0, confidence: float = 0.95
+) -> DataFrame:
+    """Low, mid and high bootstrap ROUGE F1 of each run and type (a 95% interval by default).
+
+    ``mid`` is the score :func:`rouge_bootstrap` reports; the interval tells how much it
+    would move on another draw of requests of the same size.
+    """
+    per_row = scored(spark, tables_dir).select("gen_id", "run_id", *TYPES)
+    return rg.bootstrap_interval(per_row, "gen_id", resamples=resamples, seed=seed, confidence=confidence)
+
+
 def rouge_poisson_bootstrap(
     spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:

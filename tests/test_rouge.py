@@ -251,3 +251,19 @@ def test_bootstrap_same_under_any_partitioning_and_bucketing_is_close(spark):
             vals = [x.a for x in scores.where(scores.grp == r.grp).collect() if x.a is not None]
             s = statistics.stdev(vals)
             assert abs(r.a - statistics.fmean(vals)) <= 0.25 * s / math.sqrt(len(vals))
+
+
+def test_interval_brackets_the_median_and_matches_numpy(spark):
+    import numpy as np
+
+    scores = _toy_scores(spark, [300, 40])
+    kw = dict(by="grp", types=["a", "b"], resamples=200, bucket_rows=64)
+    means = rg.bootstrap_means(scores, "key", **kw).collect()
+    interval = {(r.grp, r.rouge_type): r for r in rg.bootstrap_interval(scores, "key", **kw).collect()}
+    median = {r.grp: r for r in rg.bootstrap_median(scores, "key", **kw).collect()}
+    assert len(interval) == 4
+    for (g, t), r in interval.items():
+        xs = np.array([getattr(m, t) for m in means if m.grp == g])
+        assert [r.low, r.mid, r.high] == pytest.approx(list(np.percentile(xs, [2.5, 50, 97.5])))
+        assert r.low <= r.mid <= r.high
+        assert r.mid == pytest.approx(getattr(median[g], t))
