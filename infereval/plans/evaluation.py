@@ -201,7 +201,12 @@ def generation_latency_run(
 ) -> DataFrame:
     """Seconds per request when the first floor(num_prompts / 2) requests run one at a time."""
     reqs = _requests(spark, tables_dir, num_prompts // 2, counter, fixed)
-    gens = _timed_generations(reqs, generator or CyclingGenerator(), 1, 1, 1, n, beam)
+    return _latency(reqs, generator or CyclingGenerator(), n, beam)
+
+
+def _latency(requests: DataFrame, generator, n: int, beam: bool) -> DataFrame:
+    """One request per batch after one untimed request: seconds per request actually run."""
+    gens = _timed_generations(requests, generator, 1, 1, 1, n, beam)
     agg = gens.agg(F.count(F.lit(1)).alias("requests"), F.sum("elapsed_time").alias("seconds"))
     return agg.select("requests", "seconds", F.try_divide(F.col("seconds"), F.col("requests")).alias("seconds_per_request"))
 
@@ -235,7 +240,9 @@ def evaluate_generator(
     report = m.run_report(gens)
     write_run_report(report, report_path or new_output_dir(spark, "run_report"))
 
-    latency = generation_latency_run(spark, tables_dir, model, num_prompts, n, beam, counter, fixed)
+    # The latency pass runs the first floor(num_prompts / 2) requests: the stored requests
+    # are numbered in corpus order, so they are the leading ones of this sample.
+    latency = _latency(reqs.where(F.col("request_id") < num_prompts // 2), model, n, beam)
     pairs = cand.pair_predictions(gens).join(gens.select("gen_id", "run_id"), "gen_id")
     types = ["rouge1", "rouge2", "rougeL"]
     scored = rg.rouge_scores(rg.spread(pairs, "gen_id"), types)
