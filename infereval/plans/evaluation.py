@@ -20,7 +20,7 @@ from infereval.operators import labels as lb
 from infereval.operators import metrics as m
 from infereval.operators import rouge as rg
 from infereval.operators import splits as sp
-from infereval.operators.ordering import first_n, with_ordinal
+from infereval.operators.ordering import first_n
 from infereval.operators.requests import generation_params
 from infereval.plans.requests import sample_text_requests
 from infereval.session import new_output_dir
@@ -38,14 +38,19 @@ def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "val_images").select(F.col("file_name").alias("name"), "content")
 
 
-def labelled_images(spark: SparkSession, tables_dir: str, limit: int | None = IMAGE_LIMIT) -> DataFrame:
+def labelled_images(
+    spark: SparkSession, tables_dir: str, limit: int | None = IMAGE_LIMIT, numbered: bool = True
+) -> DataFrame:
     """The first ``limit`` images by name with ``ord``, bytes and label; a missing label fails.
 
     Names are chosen first and the bytes joined afterwards, so unchosen files are never moved.
+    With ``numbered=False`` and no limit, every image is taken and no position is computed.
     """
     listing = _listing(spark, tables_dir)
-    chosen = first_n(listing.select("name"), ["name"], limit)
     truth = fl.read_ground_truth(read_table(spark, tables_dir, "label_lines"))
+    if limit is None and not numbered:
+        return lb.attach_labels(listing, truth, on_missing="error")
+    chosen = first_n(listing.select("name"), ["name"], limit)
     with_bytes = chosen.join(listing, "name")
     return lb.attach_labels(with_bytes, truth, on_missing="error")
 
@@ -125,9 +130,20 @@ def evaluate_classifier_split(
     batch_size: int = 32, scope: str = "loop",
 ) -> DataFrame:
     """The whole folder split into two random halves scored apart; mean accuracy, summed speed."""
-    imgs = labelled_images(spark, tables_dir, None).drop("ord")
-    halves = sp.split_by_ratio(imgs, "name", ratio, seed).withColumnRenamed("part", "shard_id")
-    numbered = with_ordinal(halves, ["name"], within=["shard_id"])
+    if not 0.0 <= ratio <= 1.0:
+        raise ValueError(f"ratio must lie in [0, 1], got {ratio}")
+    imgs = labelled_images(spark, tables_dir, None, numbered=False)
+    # The halves of split_by_ratio: the first floor(n * ratio) shuffled positions, then the
+    # rest. Each half is scored in its shuffled order, so a row's place inside its half is
+    # its position minus the half's start -- no second ordering pass.
+    pos = sp.shuffled_positions(imgs, "name", seed)
+    cut = F.floor(F.col("_n") * F.lit(float(ratio)))
+    first = F.col("pos") < cut
+    numbered = pos.select(
+        "*",
+        F.when(first, 0).otherwise(1).cast("int").alias("shard_id"),
+        F.when(first, F.col("pos")).otherwise(F.col("pos") - cut).cast("bigint").alias("ord"),
+    ).drop("pos", "_n")
     batched = sp.assign_batches(numbered, batch_size)
     log = _score(batched, model or ChannelMeanClassifier(), 0, scope)
     per_half = _shard_totals(log).select(
