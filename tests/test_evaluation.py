@@ -72,3 +72,38 @@ def test_missing_label_fails_naming_the_image(spark):
     with pytest.raises(Exception, match="b.png"):
         lb.attach_labels(items, truth, on_missing="error").collect()
     assert lb.attach_labels(items, truth, on_missing="drop").count() == 1
+
+
+def test_predict_logits_equals_scoring_each_image_alone(spark, sf_tiny):
+    from infereval.operators import inference as inf
+
+    images = pq.read_table(os.path.join(sf_tiny, "val_images.parquet"), columns=["file_name", "content"]).to_pylist()
+    model = ChannelMeanClassifier()()
+    want = {
+        r["file_name"]: model(apply_steps(decode_png(r["content"]), DEFAULT_STEPS)[None])[0] for r in images
+    }
+    files = spark.createDataFrame([(r["file_name"], r["content"]) for r in images], "name string, content binary")
+    for batch_size, parts in ((1, 3), (7, 1), (256, 5)):
+        got = inf.predict_logits(files.repartition(parts), ChannelMeanClassifier(), batch_size).collect()
+        assert {r.name for r in got} == set(want)
+        for r in got:
+            assert np.allclose(np.asarray(r.logits), want[r.name], atol=1e-6), (batch_size, r.name)
+
+
+def test_generate_text_ignores_batching_and_honours_lengths(spark, sf_tiny):
+    from infereval.models import CyclingGenerator
+    from infereval.operators import inference as inf
+    from infereval.operators.requests import generation_params
+    from infereval.plans.requests import sample_text_requests
+
+    reqs = generation_params(sample_text_requests(spark, sf_tiny), n=2)
+    settings = {r.request_id: r for r in reqs.collect()}
+    a = {r.request_id: r.candidates for r in inf.generate_text(reqs.repartition(1), CyclingGenerator(), 1).collect()}
+    b = {r.request_id: r.candidates for r in inf.generate_text(reqs.repartition(4), CyclingGenerator(), 16).collect()}
+    assert a == b and set(a) == set(settings)
+    for rid, cands in a.items():
+        s = settings[rid]
+        assert len(cands) == 2
+        for c in cands:
+            assert s.min_tokens <= c.n_tokens <= s.max_tokens
+            assert c.n_tokens == len(c.text.split())
