@@ -24,6 +24,31 @@ class EpochTable:
         fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def read_epoch(self, epoch_id: int, schema: str) -> DataFrame | None:
+        """The rows written by one epoch, or None if it wrote none."""
+        path = f"{self.path}/epoch={int(epoch_id)}"
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return None
+        return self.spark.read.schema(schema).parquet(path)
+
+    def last_before(self, epoch_id: int) -> int | None:
+        """The highest epoch below ``epoch_id`` that completed its write."""
+        if not self.exists():
+            return None
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        best = None
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith("epoch=") and int(name.split("=", 1)[1]) < epoch_id:
+                done = self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    k = int(name.split("=", 1)[1])
+                    best = k if best is None else max(best, k)
+        return best
+
     def read_all(self, schema: str) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], schema + ", epoch bigint")

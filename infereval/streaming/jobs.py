@@ -26,15 +26,19 @@ LATENESS = "4 days"
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Files of one table in a folder of tables, read as a stream (new files are picked up)."""
+    """One table of a folder of tables, read as a stream, one file per micro-batch.
+
+    ``<table>.parquet`` is either a folder that files are added to (each new file is picked
+    up) or a single file.
+    """
     name = f"{table}.parquet"
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", name).parquet(tables_dir)
 
 
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -71,11 +75,14 @@ def stream_batch_log_metrics(
 ) -> DataFrame:
     """Pooled classifier metrics per run, kept current as batch records stream in.
 
-    Per-shard sums of each micro-batch go to an additive epoch table; after each batch the
-    pooled rows of the runs it touched are upserted (by run) into the results table.
+    Each micro-batch writes the running per-shard totals -- the previous micro-batch's totals
+    plus its own sums -- so it reads one table the size of the run-and-shard keys, never the
+    stream's history. The pooled rows of the runs it touched are then upserted (by run) into
+    the results table. A replayed micro-batch recomputes from the same earlier totals and
+    overwrites its own output.
     """
     base, ckpt = _dirs(spark, "batch_log_metrics", output_dir, checkpoint_dir)
-    partials = EpochTable(spark, f"{base}/shard_sums")
+    totals = EpochTable(spark, f"{base}/shard_totals")
     results = EpochTable(spark, f"{base}/results")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -85,14 +92,17 @@ def stream_batch_log_metrics(
             F.sum("batch_rows").cast("bigint").alias("total"),
             F.sum("seconds").alias("seconds"),
         )
-        partials.write(sums, epoch_id)
-        touched = sums.select("run_id").distinct()
-        shards = (
-            partials.read_all(SHARD_SUMS)
-            .join(touched, "run_id", "left_semi")
-            .groupBy("run_id", "shard_id")
-            .agg(F.sum("correct").alias("correct"), F.sum("total").alias("total"), F.sum("seconds").alias("seconds"))
+        before = totals.last_before(epoch_id)
+        previous = None if before is None else totals.read_epoch(before, SHARD_SUMS)
+        combined = sums if previous is None else previous.unionByName(sums)
+        running = combined.groupBy("run_id", "shard_id").agg(
+            F.sum("correct").cast("bigint").alias("correct"),
+            F.sum("total").cast("bigint").alias("total"),
+            F.sum("seconds").alias("seconds"),
         )
+        totals.write(running, epoch_id)
+        touched = sums.select("run_id").distinct()
+        shards = totals.read_epoch(epoch_id, SHARD_SUMS).join(touched, "run_id", "left_semi")
         results.write(_pooled(shards), epoch_id)
 
     _run(_unique_log(spark, tables_dir), handle, ckpt)

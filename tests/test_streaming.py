@@ -54,3 +54,31 @@ def test_generation_scores_equal_per_row(spark, odd_dir):
     per_row = rj.rouge_per_row(spark, odd_dir).join(rj.pairs(spark, odd_dir).select("gen_id", "run_id"), "gen_id")
     want = per_row.select("gen_id", "run_id", "rouge1", "rouge2", "rougeL", "rougeLsum")
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_batch_log_metrics_over_many_chunks_and_a_restart(spark, odd_dir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Records arrive in logged_at order, five chunks; the last rows of each chunk are sent
+    # again at the start of the next, so copies of a record arrive in different micro-batches.
+    rows = pq.read_table(os.path.join(odd_dir, "batch_log.parquet")).sort_by("logged_at")
+    tables = _fresh()
+    folder = os.path.join(tables, "batch_log.parquet")
+    os.makedirs(folder)
+    size = -(-rows.num_rows // 5)
+    chunks = []
+    for i in range(5):
+        part = rows.slice(i * size, size)
+        if i:
+            part = pa.concat_tables([rows.slice(i * size - 3, 3), part])
+        chunks.append(part)
+    for i in range(4):
+        pq.write_table(chunks[i], os.path.join(folder, f"chunk-{i}.parquet"))
+    out = _fresh()
+    assert st.stream_batch_log_metrics(spark, tables, output_dir=out).collect()
+    pq.write_table(chunks[4], os.path.join(folder, "chunk-4.parquet"))
+    full = st.stream_batch_log_metrics(spark, tables, output_dir=out)
+    assert_same_rows(full, [tuple(r) for r in logs.pooled_metrics(spark, odd_dir).collect()])
