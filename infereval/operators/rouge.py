@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from infereval.functions.hashing import fast_unit
 from infereval.functions.lcs import lcs_length, summary_lcs_hits
-from infereval.functions.text import ngrams, rouge_tokens, split_lines
+from infereval.functions.text import ROUGE_TOKEN_PATTERN, ngrams, rouge_tokens, split_lines
 from infereval.session import cut_lineage, shuffle_partitions
 
 ROUGE_TYPES = ("rouge1", "rouge2", "rougeL", "rougeLsum")
@@ -40,6 +40,21 @@ class RougeTokenizer:
     def __init__(self, stem: bool = False):
         self.stem = stem
 
+    def python_lines(self, text: str | None) -> list[list[str]]:
+        """The same line tokens in plain Python, for passes that already run in Python:
+        lower-case, split on ``\n``, take ``[a-z0-9]`` runs; lines without tokens are kept
+        empty, which changes no count."""
+        import re
+
+        if text is None:
+            return []
+        lines = [re.findall(ROUGE_TOKEN_PATTERN, line) for line in text.lower().split("\n") if line]
+        if self.stem:
+            from infereval.functions.porter import stem_tokens
+
+            lines = [stem_tokens(x) for x in lines]
+        return lines
+
     def tokens(self, text: Column) -> Column:
         toks = rouge_tokens(text)
         return _stem_tokens_udf()(toks) if self.stem else toks
@@ -160,9 +175,10 @@ def f1(hits: Column, p: Column, r: Column) -> Column:
     return F.when(hits > 0, (2.0 * hits) / (p + r)).otherwise(F.lit(0.0)).cast("double")
 
 
-def _python_scores_udf(ns: Sequence[int], with_l: bool, with_lsum: bool, from_lines: bool):
+def _python_scores_udf(ns: Sequence[int], with_l: bool, with_lsum: bool, from_lines: bool, lines_of=None):
     """One Arrow-batched pass giving, per row, the token counts, the LCS hits of ROUGE-L and
-    ROUGE-Lsum, and the clipped n-gram hits for every ``n`` in ``ns``."""
+    ROUGE-Lsum, and the clipped n-gram hits for every ``n`` in ``ns``. With ``lines_of`` the
+    pass receives the raw texts and tokenizes them itself."""
     from infereval.functions.lcs import ngram_hits
 
     fields = ["tp int", "tr int", "sp int", "sr int", "l int", "s int"] + [f"h{n} int" for n in ns]
@@ -170,7 +186,12 @@ def _python_scores_udf(ns: Sequence[int], with_l: bool, with_lsum: bool, from_li
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = {k.split()[0]: [] for k in fields}
-            if from_lines:
+            if lines_of is not None:
+                pls = [lines_of(t) for t in b["p"]]
+                rls = [lines_of(t) for t in b["r"]]
+                pts = [[t for line in x for t in line] for x in pls]
+                rts = [[t for line in x for t in line] for x in rls]
+            elif from_lines:
                 pls, rls = b["pl"], b["rl"]
                 pts = [[t for line in x for t in line] for x in pls]
                 rts = [[t for line in x for t in line] for x in rls]
@@ -254,13 +275,16 @@ def rouge_scores(
 def _scores_in_python(pairs, types, tok, prediction, reference, need_l, need_s) -> DataFrame:
     ns = sorted({n for n in map(_ngram_order, types) if n is not None})
     from_lines = getattr(tok, "lines_give_tokens", False)
-    if from_lines:
+    lines_of = getattr(tok, "python_lines", None) if from_lines else None
+    if lines_of is not None:
+        args = [F.col(prediction).alias("p"), F.col(reference).alias("r")]
+    elif from_lines:
         args = [tok.line_tokens(F.col(prediction)).alias("pl"), tok.line_tokens(F.col(reference)).alias("rl")]
     else:
         args = [tok.tokens(F.col(prediction)).alias("pt"), tok.tokens(F.col(reference)).alias("rt")]
         if need_s:
             args += [tok.line_tokens(F.col(prediction)).alias("pl"), tok.line_tokens(F.col(reference)).alias("rl")]
-    udf = _python_scores_udf(ns, need_l, need_s, from_lines)
+    udf = _python_scores_udf(ns, need_l, need_s, from_lines, lines_of)
     df = pairs.withColumn("_py", udf(F.struct(*args)))
     for t in types:
         if t == "rougeL":

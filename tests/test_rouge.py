@@ -267,3 +267,21 @@ def test_interval_brackets_the_median_and_matches_numpy(spark):
         assert [r.low, r.mid, r.high] == pytest.approx(list(np.percentile(xs, [2.5, 50, 97.5])))
         assert r.low <= r.mid <= r.high
         assert r.mid == pytest.approx(getattr(median[g], t))
+
+
+def test_python_tokens_equal_jvm_tokens(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from infereval.functions.text import rouge_tokens, split_lines
+
+    gens = spark.read.parquet(f"{odd_dir}/generations.parquet").select("prompt", "reference")
+    tok = rg.RougeTokenizer()
+    rows = gens.select(
+        "reference",
+        rouge_tokens(F.col("reference")).alias("flat"),
+        F.transform(split_lines(F.col("reference")), lambda s: rouge_tokens(s)).alias("lines"),
+    ).collect()
+    for r in rows:
+        lines = tok.python_lines(r.reference)
+        assert [t for line in lines for t in line] == list(r.flat)
+        assert lines == [list(x) for x in r.lines]
