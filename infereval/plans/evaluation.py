@@ -28,7 +28,7 @@ from infereval.sources import files as fl
 from infereval.sources.reports import write_run_report
 from infereval.sources.tables import read_table
 
-#: Defaults of the reference evaluation: images scored, batch size, warm-up rows.
+#: Default evaluation settings: images scored, batch size, warm-up rows.
 IMAGE_LIMIT = 10_240
 BATCH_SIZE = 256
 WARMUP_ROWS = 128

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from infereval.operators import splits as sp
 from infereval.sources.tables import read_table
 
-#: Batch size, warm-up rows and worker count of the reference evaluation setup.
+#: Default batch size, warm-up rows and worker count of an evaluation.
 DEFAULT_BATCH_SIZE = 256
 DEFAULT_WARMUP_ROWS = 128
 DEFAULT_WORKERS = 2
