@@ -120,3 +120,25 @@ def generation_params(df: DataFrame, n: int = 1, beam: bool = False) -> DataFram
         F.expr("cast(output_len as bigint) * 9 div 10").cast("int").alias("min_tokens"),
         F.col("output_len").cast("int").alias("max_tokens"),
     )
+
+
+def synthetic_requests(spark, n: int, input_len: int = 10, output_len: int = 10, num_partitions: int | None = None) -> DataFrame:
+    """``n`` identical benchmark requests for runs without a corpus.
+
+    The prompt is ``hi`` written ``input_len - 1`` times and the reference ``hello`` written
+    ``output_len`` times, both without separators; ``prompt_len`` and ``output_len`` are the
+    declared lengths, not measured ones. Columns match :func:`sample_text_requests`.
+    """
+    if n is None or n < 0:
+        raise ValueError(f"number of requests must be a non-negative integer, got {n}")
+    if input_len < 1 or output_len < 1:
+        raise ValueError("input_len and output_len must be at least 1")
+    rows = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
+    return rows.select(
+        F.col("id").alias("request_id"),
+        F.col("id").alias("row_id"),
+        F.repeat(F.lit("hi"), input_len - 1).alias("prompt"),
+        F.lit(input_len).cast("int").alias("prompt_len"),
+        F.lit(output_len).cast("int").alias("output_len"),
+        F.repeat(F.lit("hello"), output_len).alias("reference"),
+    )

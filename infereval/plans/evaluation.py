@@ -231,16 +231,17 @@ def evaluate_generator(
     spark: SparkSession, tables_dir: str, generator=None, num_prompts: int = 128, replicas: int = 1,
     warmup: int = 10, n: int = 1, beam: bool = False, counter: TokenCounter | None = None,
     fixed: int | None = None, batch_size: int = 16, report_path: str | None = None,
-    resamples: int = 1000, seed: int = 0,
+    resamples: int = 1000, seed: int = 0, requests: DataFrame | None = None,
 ) -> DataFrame:
     """Benchmark a generator: throughput, token totals, single-request latency and ROUGE.
 
-    Generations are produced once and stored as a table; every figure is computed from the
-    stored rows. The five report numbers are also written as a JSON report at
-    ``report_path`` (replacing an earlier one).
+    Requests are sampled from the corpus unless prepared ``requests`` are given (for example
+    :func:`infereval.operators.requests.synthetic_requests`). Generations are produced once
+    and stored as a table; every figure is computed from the stored rows. The five report
+    numbers are also written as a JSON report at ``report_path`` (replacing an earlier one).
     """
     model = generator or CyclingGenerator()
-    reqs = _requests(spark, tables_dir, num_prompts, counter, fixed)
+    reqs = requests if requests is not None else _requests(spark, tables_dir, num_prompts, counter, fixed)
     timed = _timed_generations(reqs, model, replicas, batch_size, warmup, n, beam)
     store = new_output_dir(spark, "generations")
     (

@@ -107,3 +107,19 @@ def test_generate_text_ignores_batching_and_honours_lengths(spark, sf_tiny):
         for c in cands:
             assert s.min_tokens <= c.n_tokens <= s.max_tokens
             assert c.n_tokens == len(c.text.split())
+
+
+def test_synthetic_requests_and_a_generator_run_over_them(spark, sf_tiny):
+    from infereval.operators.requests import synthetic_requests
+
+    reqs = synthetic_requests(spark, 6, input_len=4, output_len=5)
+    rows = reqs.collect()
+    assert [r.request_id for r in sorted(rows)] == list(range(6))
+    assert {(r.prompt, r.prompt_len, r.output_len, r.reference) for r in rows} == {
+        ("hihihi", 4, 5, "hellohellohellohellohello")
+    }
+    out = ev.evaluate_generator(spark, sf_tiny, num_prompts=6, replicas=2, requests=reqs, resamples=20).collect()[0]
+    # The stand-in generator repeats the one prompt token up to max_tokens = 5 times.
+    assert out.num_requests == 12
+    assert out.total_num_tokens == 12 * (4 + 5)
+    assert out.rouge1 == 0.0 and out.seconds_per_request >= 0
