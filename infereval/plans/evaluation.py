@@ -171,6 +171,25 @@ def evaluate_classifier_replicated(
     return _pooled(_shard_totals(log), "workers")
 
 
+def evaluate_classifier(spark: SparkSession, tables_dir: str, mode: str = "single", model=None, **options) -> DataFrame:
+    """Evaluate a classifier over the image folder in one of four ways.
+
+    ``single``: one worker over the first images by name; ``sharded``: images dealt
+    round-robin to k shards, counts pooled over the slowest shard's time; ``split``: two
+    random halves, mean accuracy and summed speed; ``replicated``: k workers each score the
+    whole selection. ``options`` go to the chosen job (limit, k, seed, batch_size, ...).
+    """
+    jobs = {
+        "single": evaluate_classifier_single,
+        "sharded": evaluate_classifier_sharded,
+        "split": evaluate_classifier_split,
+        "replicated": evaluate_classifier_replicated,
+    }
+    if mode not in jobs:
+        raise ValueError(f"mode must be one of {sorted(jobs)}, got {mode!r}")
+    return jobs[mode](spark, tables_dir, model=model, **options)
+
+
 def classifier_latency_run(
     spark: SparkSession, tables_dir: str, model=None, divisor: int = 16, limit: int = IMAGE_LIMIT,
 ) -> DataFrame:

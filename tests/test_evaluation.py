@@ -123,3 +123,10 @@ def test_synthetic_requests_and_a_generator_run_over_them(spark, sf_tiny):
     assert out.num_requests == 12
     assert out.total_num_tokens == 12 * (4 + 5)
     assert out.rouge1 == 0.0 and out.seconds_per_request >= 0
+
+
+def test_evaluate_classifier_dispatches_by_mode(spark, sf_tiny, expected):
+    r = ev.evaluate_classifier(spark, sf_tiny, "sharded", k=2, limit=25, batch_size=8, warmup_rows=4).collect()[0]
+    assert (r.shards, r.correct, r.total) == (2, *expected["first25"])
+    with pytest.raises(ValueError, match="mode"):
+        ev.evaluate_classifier(spark, sf_tiny, "everywhere")
