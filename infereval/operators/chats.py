@@ -86,7 +86,8 @@ def sample_multimodal_requests(
     skipped = missing_images(pairs, images).select("record_no", "image")
     budget = output_budget(present, fixed=fixed, counter=counter, prompt="prompt", completion="reference")
     fit = filter_context_budget(filter_min_length(budget), max_prompt, max_total)
-    chosen = first_n(fit, ["record_no"], n, ord_col="request_id")
+    # Range boundaries come from the raw record numbers, so texts are tokenized only once.
+    chosen = first_n(fit, ["record_no"], n, ord_col="request_id", sample_from=chats.select("record_no"))
     with_bytes = attach_images(chosen, images)
     requests = with_bytes.select(
         "request_id", "record_no", "prompt", "prompt_len", "output_len", "reference",
