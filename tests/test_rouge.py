@@ -285,3 +285,23 @@ def test_python_tokens_equal_jvm_tokens(spark, odd_dir):
         lines = tok.python_lines(r.reference)
         assert [t for line in lines for t in line] == list(r.flat)
         assert lines == [list(x) for x in r.lines]
+
+
+def test_run_summary_writes_one_report_per_run(spark, sf_small, tmp_path):
+    import glob
+    import json
+    import os
+
+    target = str(tmp_path / "reports")
+    summary = {r.run_id: r for r in jobs.generation_run_summary(spark, sf_small, report_dir=target, resamples=50).collect()}
+    folders = sorted(glob.glob(os.path.join(target, "run_id=*")))
+    assert sorted(int(f.rsplit("=", 1)[1]) for f in folders) == sorted(summary)
+    for folder in folders:
+        run = int(folder.rsplit("=", 1)[1])
+        lines = [line for p in glob.glob(os.path.join(folder, "*.json")) for line in open(p) if line.strip()]
+        assert len(lines) == 1
+        report = json.loads(lines[0])
+        assert set(report) == {"elapsed_time", "num_requests", "total_num_tokens", "requests_per_second", "tokens_per_second"}
+        assert report["num_requests"] == summary[run].num_requests
+        assert report["total_num_tokens"] == summary[run].total_num_tokens
+        assert report["elapsed_time"] == pytest.approx(summary[run].elapsed_time)
