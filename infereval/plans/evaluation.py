@@ -270,7 +270,7 @@ def evaluate_generator(
             "replica_id",
             F.col("request_id").alias("request_no"),
             "batch_id", "prompt", "reference", "prompt_len", "output_len", "candidates", "elapsed_time",
-        ).write.mode("overwrite").parquet(store)
+        ).write.mode("errorifexists").parquet(store)
     )
     gens = spark.read.parquet(store)
     report = m.run_report(gens)

@@ -149,8 +149,9 @@ def sample_text_requests(
     """
     qa = qa_corpus(spark, tables_dir).select("row_id", "question", "response")
     requests = rq.sample_text_requests(qa, n, counter=counter, fixed=fixed)
+    # A caller's folder is never replaced: writing fails if it already exists.
     target = output_dir or new_output_dir(spark, "text_requests")
-    requests.write.mode("overwrite").parquet(target)
+    requests.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -244,7 +245,7 @@ def sample_multimodal_requests(
     sample = ch.sample_multimodal_requests(
         chat_records(spark, tables_dir), chat_images(spark, tables_dir), n, counter=counter, fixed=fixed
     )
-    sample.skipped.write.mode("overwrite").parquet(skipped_dir or new_output_dir(spark, "skipped_chats"))
+    sample.skipped.write.mode("errorifexists").parquet(skipped_dir or new_output_dir(spark, "skipped_chats"))
     return sample.requests
 
 

@@ -157,7 +157,8 @@ def generation_run_summary(
             "tokens_per_second",
         )
         .repartition("run_id")
-        .write.mode("overwrite")
+        # A caller's folder is never replaced: writing fails if it already exists.
+        .write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .partitionBy("run_id")
         .json(target)
