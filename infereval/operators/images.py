@@ -178,6 +178,9 @@ def preprocess_images(files: DataFrame, steps=DEFAULT_STEPS, name: str = "name",
 
 # ---------------------------------------------------------------- any format, via Spark's image source
 
+#: The first eight bytes of every PNG file.
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
 #: Hex digits per folder level of a staged file's path (file names stay well under 255 bytes).
 _HEX_PER_LEVEL = 200
 
@@ -252,18 +255,26 @@ def decode_any_format(files: DataFrame, name: str = "name", content: str = "cont
     """One row per file: ``name, height, width, data`` RGB bytes, for images of any format
     the JVM decodes, lossy ones included.
 
-    The bytes are staged as files in the shared folder (``target``, by default a new folder
-    under ``spark.checkpoint.dir``) and read with Spark's ``image`` source; names are
-    recovered from the staged paths, so decoded rasters are never joined or shuffled.
+    PNG files are decoded in an Arrow pass. The other files are staged in the shared folder
+    (``target``, by default a new folder under ``spark.checkpoint.dir``) and read with
+    Spark's ``image`` source; names are recovered from the staged paths, so decoded rasters
+    are never joined or shuffled. Both paths give the same rasters for a PNG file.
     """
     from infereval.session import new_output_dir
 
     spark = files.sparkSession
+    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
+    # PNG files (known by their 8-byte signature) decode in the Python pass directly; only
+    # the other formats are staged for the image source.
+    is_png = F.coalesce(F.substring("content", 1, 8) == F.lit(PNG_SIGNATURE), F.lit(False))
+    png = decode_images(src.where(is_png))
     folder = (target or new_output_dir(spark, "staged-images")).rstrip("/")
-    stage_files(files, folder, name, content)
+    if stage_files(src.where(~is_png), folder) == 0:
+        return png
     marker = folder.rsplit("/", 1)[-1]
     rasters = decode_image_folder(spark, folder, recursive=True)
     rel = F.regexp_extract("origin", f"/{marker}/(.*)$", 1)
-    return rasters.select(
+    other = rasters.select(
         F.decode(F.unhex(F.regexp_replace(rel, "/", "")), "UTF-8").alias("name"), "height", "width", "data"
     )
+    return png.unionByName(other)

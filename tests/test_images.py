@@ -181,8 +181,8 @@ def test_any_format_decodes_lossy_and_palette_files(spark):
     rows = [
         ("photo.jpg", _jvm_image_bytes(spark, "jpeg", smooth)),
         ("flat.gif", _jvm_image_bytes(spark, "gif", flat)),
-        ("noise.bmp", _jvm_image_bytes(spark, "bmp", rng.integers(0, 256, (6, 9, 3), dtype=np.uint8))),
-        ("_hidden name.png", _cases()[0][1]),
+        ("_hidden noise.bmp", _jvm_image_bytes(spark, "bmp", rng.integers(0, 256, (6, 9, 3), dtype=np.uint8))),
+        ("plain.png", _cases()[0][1]),
     ]
     files = spark.createDataFrame(rows, "name string, content binary")
     got = {r.name: r for r in im.decode_any_format(files).collect()}
@@ -190,12 +190,17 @@ def test_any_format_decodes_lossy_and_palette_files(spark):
     jpg = np.frombuffer(got["photo.jpg"].data, dtype=np.uint8).reshape(16, 24, 3)
     assert np.abs(jpg.astype(int) - smooth.astype(int)).mean() < 6
     assert bytes(got["flat.gif"].data) == flat.tobytes()
-    bmp = got["noise.bmp"]
+    bmp = got["_hidden noise.bmp"]
     assert (bmp.height, bmp.width) == (6, 9)
-    assert bytes(got["_hidden name.png"].data) == _cases()[0][2].tobytes()
+    assert bytes(got["plain.png"].data) == _cases()[0][2].tobytes()
 
 
-def test_any_format_matches_png_decoder(spark, files):
+def test_image_source_path_matches_png_decoder(spark, files, tmp_path):
     png = {r.name: bytes(r.data) for r in im.decode_images(files).collect()}
-    anyf = {r.name: bytes(r.data) for r in im.decode_any_format(files).collect()}
-    assert png == anyf
+    folder = str(tmp_path / "staged")
+    assert im.stage_files(files, folder) == len(png)
+    decoded = im.decode_image_folder(spark, folder, recursive=True).collect()
+    by_name = {
+        bytes.fromhex(r.origin.split("/staged/", 1)[1].replace("/", "")).decode("utf-8"): bytes(r.data) for r in decoded
+    }
+    assert by_name == png
