@@ -336,6 +336,9 @@ BOOTSTRAP_MAX_BUCKETS = 4096
 #: Groups up to this many are joined to their rows by broadcast; more use a shuffle join.
 BOOTSTRAP_BROADCAST_GROUPS = 200_000
 
+#: Type of cross-task sums of scores: exact, so any order of combining gives the same total.
+EXACT_SUM = "decimal(38,18)"
+
 #: Index draws generated at once inside one bucket.
 _DRAWS_PER_CHUNK = 4_000_000
 
@@ -462,13 +465,16 @@ def bootstrap_means(
         .cogroup(splits.groupBy(by, "_bk"))
         .applyInPandas(sums_fn, sums_schema)
     )
+    # Bucket sums are added as exact decimals, so the result does not depend on the order
+    # in which tasks combine them.
     totals = partial.groupBy(by, "_b").agg(
-        *[F.sum(f"_s{t}").alias(f"_s{t}") for t in types], *[F.sum(f"_c{t}").alias(f"_c{t}") for t in types]
+        *[F.sum(F.col(f"_s{t}").cast(EXACT_SUM)).alias(f"_s{t}") for t in types],
+        *[F.sum(f"_c{t}").alias(f"_c{t}") for t in types],
     )
     return totals.select(
         by,
         "_b",
-        *[F.try_divide(F.col(f"_s{t}"), F.col(f"_c{t}")).alias(t) for t in types],
+        *[F.try_divide(F.col(f"_s{t}"), F.col(f"_c{t}")).cast("double").alias(t) for t in types],
         (F.greatest(*[F.col(f"_c{t}") for t in types]) if len(types) > 1 else F.col(f"_c{types[0]}")).alias("_draws"),
     )
 
@@ -560,6 +566,8 @@ def poisson_bootstrap_median(
     weighted = scores.select(
         by, key, *types, F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b")
     ).withColumn("_w", poisson_weight(fast_unit(seed, F.col(key), F.col("_b"))))
+    # Double sums: the order in which tasks combine them can move a mean in its last bits,
+    # far inside this approximation's error; exact sums would double the cost of n x B terms.
     sums = weighted.groupBy(by, "_b").agg(
         F.sum("_w").alias("_wt"), *[F.sum(F.col(t) * F.col("_w")).alias(t) for t in types]
     )

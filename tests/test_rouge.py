@@ -305,3 +305,13 @@ def test_run_summary_writes_one_report_per_run(spark, sf_small, tmp_path):
         assert report["num_requests"] == summary[run].num_requests
         assert report["total_num_tokens"] == summary[run].total_num_tokens
         assert report["elapsed_time"] == pytest.approx(summary[run].elapsed_time)
+
+
+def test_poisson_bootstrap_ignores_partitioning(spark):
+    scores = _toy_scores(spark, [300, 40, 1])
+    a = rg.poisson_bootstrap_median(scores.repartition(1), "key", by="grp", types=["a", "b"], resamples=100)
+    b = rg.poisson_bootstrap_median(scores.repartition(6, "key"), "key", by="grp", types=["a", "b"], resamples=100)
+    # The weights depend only on (seed, key, resample); double sums may differ in the last bits.
+    for x, y in zip(sorted(a.collect()), sorted(b.collect())):
+        assert x.grp == y.grp
+        assert (x.a, x.b) == pytest.approx((y.a, y.b), abs=1e-12)

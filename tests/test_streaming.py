@@ -82,3 +82,20 @@ def test_batch_log_metrics_over_many_chunks_and_a_restart(spark, odd_dir):
     pq.write_table(chunks[4], os.path.join(folder, "chunk-4.parquet"))
     full = st.stream_batch_log_metrics(spark, tables, output_dir=out)
     assert_same_rows(full, [tuple(r) for r in logs.pooled_metrics(spark, odd_dir).collect()])
+
+
+def test_hourly_throughput_over_chunks_matches_sql(spark, odd_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    # Arrival order is logged_at order; an hour's records are split over several chunks.
+    rows = pq.read_table(os.path.join(odd_dir, "batch_log.parquet")).sort_by("logged_at")
+    tables = _fresh()
+    folder = os.path.join(tables, "batch_log.parquet")
+    os.makedirs(folder)
+    size = -(-rows.num_rows // 4)
+    for i in range(4):
+        pq.write_table(rows.slice(i * size, size), os.path.join(folder, f"chunk-{i}.parquet"))
+    got = st.stream_hourly_throughput(spark, tables, output_dir=_fresh())
+    assert_same_rows(got, [tuple(r) for r in duckdb_rows(odd_dir, HOURLY_SQL)])
