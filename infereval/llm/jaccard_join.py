@@ -15,11 +15,16 @@ few of either, in any order common to all sets; only such pairs are compared:
    positions of that shingle, expanded to those members that are not connected yet, and
    verified on their whole sets.
 
+Before whole sets are read, a small histogram of each set rules out most pairs: sets can differ in no
+fewer shingles than their histograms do.
+
 So the number of comparisons does not grow with the square of a group of copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,7 +38,9 @@ from infereval.llm.text_arrays import find_words, mix, text_chunks, windows
 #: Hash slots in which shingle frequencies are counted.
 SLOTS = 1 << 20
 #: Hash slots of the filter that picks the documents with something to compare.
-KEY_SLOTS = 1 << 24
+KEY_SLOTS = 1 << 22
+#: Cells of the histogram by which most pairs are ruled out before their sets are read.
+CELLS = 128
 
 
 def shingle_sets(column, size: int):
@@ -56,12 +63,23 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
+def _histogram(shingles: np.ndarray) -> bytes:
+    counts = np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
 def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     """0 for slots about as full as most, then one more for each doubling of the excess."""
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        sets = list(shingle_sets(batch.column(0), size))
-        return np.bincount(_slots(np.concatenate(sets)), minlength=SLOTS) if sets else np.zeros(SLOTS, dtype=np.int64)
+        total, sets, held = np.zeros(SLOTS, dtype=np.int64), [], 0
+        for shingles in shingle_sets(batch.column(0), size):
+            sets.append(shingles)
+            held += len(shingles)
+            if held > SLOTS:
+                total += np.bincount(_slots(np.concatenate(sets)), minlength=SLOTS)
+                sets, held = [], 0
+        return total + np.bincount(_slots(np.concatenate(sets)), minlength=SLOTS) if held else total
 
     counts = sum_arrays(texts, count, SLOTS)
     usual = float(np.median(counts))
@@ -74,12 +92,13 @@ def _prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int, lev
 
     def describe(batches):
         for batch in batches:
-            sizes, first, second, prefix_hash, prefixes, ends = [], [], [], [], [], [0]
+            sizes, first, second, cells, prefix_hash, prefixes, ends = [], [], [], [], [], [], [0]
             for shingles in shingle_sets(batch.column(1), size):
                 n = len(shingles)
                 sizes.append(n)
                 first.append(int(shingles.sum(dtype=np.uint64)))
                 second.append(int(mix(shingles).sum(dtype=np.uint64)))
+                cells.append(_histogram(shingles))
                 level = levels[_slots(shingles)]
                 ordered = shingles[np.argsort(level, kind="stable")] if level.any() else shingles
                 prefix = ordered[: n - -(-percent * n // 100) + 1] if n else ordered
@@ -92,12 +111,13 @@ def _prefixes(docs: DataFrame, key: str, text: str, size: int, percent: int, lev
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     *[pa.array(np.array(h, dtype=np.uint64).view(np.int64)) for h in (first, second, prefix_hash)],
+                    pa.array(cells, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64))),
                 ],
-                names=["id", "n", "set_a", "set_b", "prefix_hash", "prefix"],
+                names=["id", "n", "set_a", "set_b", "prefix_hash", "cells", "prefix"],
             )
 
-    schema = "id long, n long, set_a long, set_b long, prefix_hash long, prefix array<bigint>"
+    schema = "id long, n long, set_a long, set_b long, prefix_hash long, cells binary, prefix array<bigint>"
     return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(describe, schema)
 
 
@@ -126,8 +146,30 @@ def _sets_of(docs: DataFrame, key: str, text: str, size: int, wanted: DataFrame)
     return rows.mapInArrow(collect, "id long, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough."""
+def _plausible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sizes and histograms allow enough common shingles."""
+
+    def side(name: str) -> DataFrame:
+        return classes.select(F.col("class_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("cells").alias(f"cells_{name}"))
+
+    def compare(batches):
+        for batch in batches:
+            x, y = (
+                np.frombuffer(b"".join(batch.column(f"cells_{c}").to_pylist()), dtype=np.uint16).reshape(-1, CELLS)
+                for c in "ab"
+            )
+            apart = np.abs(x.astype(np.int32) - y).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= batch.column("allowed").to_numpy()))
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").where(_sizes_fit("n_a", "n_b", percent))
+    total = F.col("n_a") + F.col("n_b")
+    allowed = (total - 2 * F.ceil(percent * total / (100 + percent) - 1e-9)).cast("long")
+    return both.select("a", "b", "cells_a", "cells_b", allowed.alias("allowed")).mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets, as ``sets_of`` reads them, are similar enough."""
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
 
     def compare(batches):
         for batch in batches:
@@ -164,7 +206,11 @@ def near_copies(
     rows = stored(_prefixes(docs, key, text, shingle_words, percent, levels), "shingle-prefixes")
 
     same_set = ["n", "set_a", "set_b", "prefix_hash"]
-    classes = stored(rows.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("class_id")).where("class_id is not null"), "classes")
+    classes = stored(
+        rows.where("n > 0").groupBy(*same_set).agg(F.min("id").alias("class_id"), F.first("cells").alias("cells"))
+        .where("class_id is not null"),
+        "classes",
+    )
     groups = classes.groupBy("n", "prefix_hash").agg(F.min("class_id").alias("group_id"))
     members = classes.join(groups, ["n", "prefix_hash"]).select("class_id", "group_id")
 
@@ -183,10 +229,12 @@ def near_copies(
         .select(F.col("group_id").alias("a"), F.col("best.centre").alias("b"))
     )
     inside = members.where("class_id != group_id").select(F.col("class_id").alias("a"), F.col("group_id").alias("b"))
-    wanted = shared.select(F.col("group_id").alias("id")).unionByName(inside.select(F.col("a").alias("id")))
-    wanted = wanted.unionByName(inside.select(F.col("b").alias("id"))).distinct()
-    sets = stored(_sets_of(docs, key, text, shingle_words, wanted), "shingle-sets")
-    linked = stored(_verified(nearest.unionByName(inside), sets, percent), "first-links")
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return _sets_of(docs, key, text, shingle_words, wanted)
+
+    first = stored(_plausible(nearest.unionByName(inside), classes, percent), "first-pairs")
+    linked = stored(_verified(first, sets_of, percent), "first-links")
     components = connected_components(linked)
 
     parts = members.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
@@ -213,11 +261,11 @@ def near_copies(
         .where("part_a != part_b and (group_id_a != group_id_b or a < b)")
         .select("a", "b")
     )
-    more = _verified(stored(pairs, "pairs"), sets, percent)
+    more = _verified(stored(_plausible(pairs, classes, percent), "pairs"), sets_of, percent)
     tree = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
     final = connected_components(tree.unionByName(more))
 
-    joined = rows.select("id", *same_set).join(classes, same_set, "left").join(
+    joined = rows.select("id", *same_set).join(classes.drop("cells"), same_set, "left").join(
         final.withColumnRenamed("node", "class_id"), "class_id", "left"
     )
     return joined.select(
