@@ -22,7 +22,7 @@ from infereval.sources.tables import read_table
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are mostly boilerplate lines."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = line_labels.fit_line_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = line_labels.fit_line_model(docs, labels)
     judged = line_labels.with_verdict(line_labels.label_documents(docs, model))
     return judged.where("kept").select(*docs.columns)
 

@@ -44,7 +44,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = holdout("doc_id", 5, 0)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_subword_model(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_subword_model(docs.where(~held_out), labels)
     scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -94,7 +94,7 @@ def judge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it holds enough content."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = line_labels.fit_line_model(docs.join(labels, "doc_id"))
+    model = line_labels.fit_line_model(docs, labels)
     return line_labels.with_verdict(line_labels.label_documents(docs, model)).drop("text")
 
 

@@ -91,7 +91,7 @@ def _follow_regularised_leader(rows, labels, classes, *, passes, rate=0.5, beta=
 
 def fit_language_model(
     labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "lang",
-    max_rows: int = 4096, max_chars: int = 50_000, passes: int = 2,
+    max_rows: int = 4096, max_chars: int = 20_000, passes: int = 2,
 ) -> LanguageModel:
     """Learn from rows with a language label.
 
@@ -109,7 +109,7 @@ def fit_language_model(
 
     frequency = sum_arrays(labelled.select(text), document_frequency, FEATURES + 1)
     idf = np.log((1.0 + frequency[-1]) / (1.0 + frequency[:-1]))
-    texts, labels = sample_texts(labelled, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
+    texts, labels = sample_texts(labelled, labelled, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0)), np.zeros(0), idf, 1.0)

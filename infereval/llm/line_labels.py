@@ -117,7 +117,7 @@ def _fit_chain(x, labels, row_of, *, chained: bool, rounds=120, rate=0.1, penalt
 
 
 def fit_line_model(
-    labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
+    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
     max_rows: int = 3000, max_chars: int = 20_000,
 ) -> LineModel:
     """Learn line labels from document labels (1 good, 0 bad).
@@ -127,8 +127,8 @@ def fit_line_model(
     and the chain is fitted to the result. At most about ``max_rows`` texts of up to
     ``max_chars`` characters are used. Without labels all weights are 0 and every line is content.
     """
-    known = labelled.where(F.col(label).isin(0, 1))
-    texts, labels = sample_texts(known, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
+    known = labels.where(F.col(label).isin(0, 1))
+    texts, labels = sample_texts(docs, known, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
     parts, offset = [], 0
     for chunk in text_chunks(pa.array(texts, pa.string())):
         x, row_of, _ = _line_measures(chunk)

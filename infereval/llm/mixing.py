@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from infereval.functions.hashing import fast_unit
+from infereval.llm.storage import stored
 
 #: Documents per hash bucket of a leaf; only one bucket of each leaf is ever sorted.
 BUCKET_ROWS = 2000
@@ -97,7 +98,10 @@ def mix_sources(
         *[F.coalesce(column.cast("string"), F.lit("")).alias(name) for name, column in zip(names, levels.values())],
         word_count(text).alias("_words"),
     )
+    # The tree's tables are stored: their sizes are then known, and where they are small, as for
+    # any usual number of sources, Spark sends them to the documents instead of moving texts.
     leaves = rows.groupBy(*names).agg(F.sum("_words").alias("tokens"), F.count("*").alias("_rows"))
+    leaves = stored(leaves, "mix-leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(leaves, names, {n: weights.get(by_name[n], {}) for n in names}, budget_share * total, max_epochs)
     tokens = F.greatest(F.col("tokens"), F.lit(1))
@@ -108,9 +112,10 @@ def mix_sources(
         "tokens",
         "budget",
     ).withColumn("_rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("_passes") * F.col("tokens")))
+    plan = stored(plan.drop("tokens", "budget"), "mix-plan")
 
     place = fast_unit(seed, F.col("_passes"), F.col(key))
-    placed = rows.join(plan.drop("tokens", "budget"), names).withColumn("_place", F.coalesce(place, F.lit(0.0)))
+    placed = rows.join(plan, names).withColumn("_place", F.coalesce(place, F.lit(0.0)))
     placed = placed.withColumn("_bucket", F.floor(F.col("_place") * F.col("_buckets")))
     sums = placed.groupBy(*names, "_bucket").agg(F.sum("_words").alias("_sum"), F.first("_rest").alias("_limit"))
     running = Window.partitionBy(*names).orderBy("_bucket")
@@ -121,7 +126,7 @@ def mix_sources(
         .groupBy(*names)
         .agg(F.min("_bucket").alias("_cut"), F.min(F.col("_end") - F.col("_sum")).alias("_before"))
     )
-    placed = placed.join(cut, names, "left")
+    placed = placed.join(stored(cut, "mix-cuts"), names, "left")
     whole = placed.where(F.col("_cut").isNull() | (F.col("_bucket") != F.col("_cut")))
     whole = whole.withColumn("_used", F.col("_passes") + F.when(F.col("_bucket") < F.coalesce("_cut", F.col("_buckets") + 1), 1).otherwise(0))
     order = Window.partitionBy(*names).orderBy("_place", key, F.xxhash64(text)).rowsBetween(Window.unboundedPreceding, 0)

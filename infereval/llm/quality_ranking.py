@@ -40,17 +40,17 @@ def _measures(column) -> np.ndarray:
 
 
 def fit_quality_model(
-    labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
-    max_rows: int = 8000, max_chars: int = 50_000, pairs: int = 40_000, penalty: float = 1e-3,
+    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
+    max_rows: int = 6000, max_chars: int = 20_000, pairs: int = 40_000, penalty: float = 1e-3,
 ) -> QualityModel:
-    """Learn from rows labelled 1 (good) or 0 (bad).
+    """Learn from documents labelled 1 (good) or 0 (bad) in ``labels``.
 
     At most about ``max_rows`` texts of up to ``max_chars`` characters are used, and ``pairs``
     random pairs of one good and one bad text among them. Without both labels all raw scores
     are 0.
     """
     texts, labels = sample_texts(
-        labelled.where(F.col(label).isin(0, 1)), label, max_rows=max_rows, max_chars=max_chars, key=key, text=text
+        docs, labels.where(F.col(label).isin(0, 1)), label, max_rows=max_rows, max_chars=max_chars, key=key, text=text
     )
     x, good = _measures(pa.array(texts, pa.string())), np.asarray(labels) == 1
     if good.all() or not good.any():
@@ -133,7 +133,7 @@ def score_quality(
     labels = labels.groupBy(key).agg(F.min(label).alias("_label"))
     rows = docs.select(F.col(key), F.col(text), held_out.alias("_held_out"))
     training = rows.where("not _held_out")
-    model = fit_quality_model(training.join(labels, key), key=key, text=text, label="_label")
+    model = fit_quality_model(training, labels, key=key, text=text, label="_label")
     raw = stored(raw_scores(training, model, text=text), "quality-scores")
     threshold = quantile_threshold(raw.join(labels, key, "left"), label="_label")
     new = ["held_out", "score", "predicted"]

@@ -23,31 +23,35 @@ def holdout(key: str | Column, parts: int, part: int) -> Column:
 
 
 def sample_texts(
-    rows: DataFrame, label: str, *, max_rows: int, max_chars: int, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, label: str, *, max_rows: int, max_chars: int, key: str = "doc_id", text: str = "text"
 ) -> tuple[list[str], list]:
-    """Texts and labels of about ``max_rows`` labelled rows, the same number for each label.
+    """Texts and labels of about ``max_rows`` labelled documents, the same number for each label.
 
-    A label with fewer rows gives all of them. Rows are chosen by a hash of ``key``, so the
-    sample does not depend on partitioning. Null texts and labels and texts of more than
-    ``max_chars`` characters are left out; with the row limit, that bounds what reaches the
-    driver.
+    ``labels`` has the columns ``key`` and ``label``. A label with fewer rows gives all of them.
+    Rows are chosen by a hash of ``key``, so the sample does not depend on partitioning, and
+    before any text is read: only the chosen keys, whose number is bounded, are sent to the
+    documents. Null texts and labels and texts of more than ``max_chars`` characters are left out;
+    with the row limit, that bounds what reaches the driver.
     """
-    usable = rows.where(F.col(label).isNotNull()).select(key, text, label)
-    counts = usable.groupBy(label).count().withColumnRenamed("count", "_rows")
-    labels = counts.count()
-    if labels == 0:
+    known = labels.where(F.col(label).isNotNull()).select(key, label).join(docs.select(key), key, "left_semi")
+    counts = {row[0]: row[1] for row in known.groupBy(label).count().collect()}
+    if not counts:
         return [], []
-    share = F.lit(float(max_rows)) / (F.lit(labels) * F.col("_rows"))
-    chosen = (
-        usable.join(counts, label)
-        .where(F.coalesce(fast_unit(11, key), F.lit(1.0)) < share)
-        .where(F.length(text) <= max_chars)
-        .select(text, label, key)
+    share = F.lit(0.0)
+    for value, rows in counts.items():
+        share = F.when(F.col(label) == value, max_rows / (len(counts) * rows)).otherwise(share)
+    chosen = known.where(F.coalesce(fast_unit(11, key), F.lit(1.0)) < share).limit(2 * max_rows)
+    table = (
+        docs.select(key, text).where(F.length(text) <= max_chars)
+        .join(F.broadcast(chosen), key)
         .limit(2 * max_rows)
         .toArrow()
-        .sort_by([(key, "ascending"), (text, "ascending")])
+        .sort_by([(key, "ascending"), (text, "ascending"), (label, "ascending")])
     )
-    return chosen[text].to_pylist(), chosen[label].to_pylist()
+    texts, values = table[text].to_pylist(), table[label].to_pylist()
+    del table
+    pa.default_memory_pool().release_unused()
+    return texts, values
 
 
 def sum_arrays(rows: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:

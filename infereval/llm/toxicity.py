@@ -84,16 +84,17 @@ def _train(bags, labels, *, passes, rate, damp=1e-5, seed=3) -> SubwordModel:
 
 
 def fit_subword_model(
-    labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
+    docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic",
     max_rows: int = 6000, max_chars: int = 20_000, passes: int = 4, rate: float = 0.5,
 ) -> SubwordModel:
-    """Learn from rows whose label is 0 (clean) or 1 (toxic).
+    """Learn from documents whose label, in ``labels``, is 0 (clean) or 1 (toxic).
 
     At most about ``max_rows`` texts of up to ``max_chars`` characters are used, as many of
     either label where there are enough. Without labels every text later scores 0.5.
     """
-    known = labelled.where(F.col(label).isin(0, 1)).withColumn(text, F.lower(text))
-    texts, labels = sample_texts(known, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
+    known = labels.where(F.col(label).isin(0, 1))
+    docs = docs.withColumn(text, F.lower(text))
+    texts, labels = sample_texts(docs, known, label, max_rows=max_rows, max_chars=max_chars, key=key, text=text)
     if not texts:
         return SubwordModel(np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2))
     passages = _clean_passages(texts, labels)
