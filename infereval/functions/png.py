@@ -22,22 +22,49 @@ class PngError(ValueError):
     pass
 
 
-def _paeth(a: int, b: int, c: int) -> int:
-    p = a + b - c
-    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-    if pa <= pb and pa <= pc:
-        return a
-    return b if pb <= pc else c
+def _unfilter_diagonals(filters: np.ndarray, lines: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo any mix of row filters, one diagonal of pixels at a time.
+
+    A pixel depends on those to the left, above, and above left, which all lie on the two
+    diagonals before its own, so each diagonal is one step for all rows.
+    """
+    height, width = lines.shape[0], lines.shape[1] // bpp
+    pixels = lines.reshape(height, width, bpp)
+    steps = np.zeros((width + height + 1, height + 1, bpp), dtype=np.int16)  # [x + y + 2, y + 1]
+    rows = np.arange(height)
+    for x in range(width):
+        steps[x + rows + 2, rows + 1] = pixels[:, x]
+    kinds = filters[:, None]
+    for d in range(width + height - 1):
+        lo, hi = max(0, d - width + 1), min(height, d + 1)
+        left, up, corner = steps[d + 1, lo + 1 : hi + 1], steps[d + 1, lo:hi], steps[d, lo:hi]
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where(to_up <= to_corner, up, corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, nearest)
+        guess = np.choose(kinds[lo:hi], (0, left, up, (left + up) >> 1, nearest))
+        now = steps[d + 2, lo + 1 : hi + 1]
+        now += guess
+        now &= 255
+    out = np.empty_like(pixels)
+    for x in range(width):
+        out[:, x] = steps[x + rows + 2, rows + 1]
+    return out.reshape(height, -1)
 
 
 def _unfilter(raw: memoryview, width: int, height: int, bpp: int, bits_per_px: int) -> np.ndarray:
     stride = (width * bits_per_px + 7) // 8
+    if height * (stride + 1) > len(raw):
+        raise PngError("image data is truncated")
+    table = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
+    if table[:, 0].max(initial=0) > 4:
+        raise PngError(f"unknown row filter {table[:, 0].max()}")
+    if np.isin(table[:, 0], (3, 4)).any():
+        return _unfilter_diagonals(table[:, 0], table[:, 1:], bpp)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     pos = 0
     for y in range(height):
-        if pos + 1 + stride > len(raw):
-            raise PngError("image data is truncated")
         ftype = raw[pos]
         line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=pos + 1)
         pos += 1 + stride
@@ -48,22 +75,8 @@ def _unfilter(raw: memoryview, width: int, height: int, bpp: int, bits_per_px: i
             pad = (-stride) % bpp
             view = np.concatenate([cur, np.zeros(pad, np.uint8)]).reshape(-1, bpp)
             cur = np.cumsum(view, axis=0, dtype=np.uint8).reshape(-1)[:stride]
-        elif ftype == 2:
-            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
-        elif ftype in (3, 4):
-            cur = bytearray(line.tobytes())
-            up = prev.tobytes()
-            for i in range(stride):
-                a = cur[i - bpp] if i >= bpp else 0
-                b = up[i]
-                if ftype == 3:
-                    cur[i] = (cur[i] + ((a + b) >> 1)) & 0xFF
-                else:
-                    c = up[i - bpp] if i >= bpp else 0
-                    cur[i] = (cur[i] + _paeth(a, b, c)) & 0xFF
-            cur = np.frombuffer(bytes(cur), dtype=np.uint8)
         else:
-            raise PngError(f"unknown row filter {ftype}")
+            cur = (line.astype(np.uint16) + prev).astype(np.uint8)
         out[y] = cur
         prev = out[y]
     return out
@@ -92,8 +105,12 @@ def decode_png(data: bytes) -> np.ndarray:
         body = data[pos + 8 : pos + 8 + length]
         pos += 12 + length
         if ctype == b"IHDR":
+            if len(body) != 13:
+                raise PngError("broken IHDR chunk")
             ihdr = struct.unpack(">IIBBBBB", body)
         elif ctype == b"PLTE":
+            if len(body) % 3:
+                raise PngError("broken PLTE chunk")
             palette = np.frombuffer(bytes(body), dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(bytes(body))

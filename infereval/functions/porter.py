@@ -28,12 +28,10 @@ _STEP4 = (
 
 
 def _is_consonant(w: str, i: int) -> bool:
-    c = w[i]
-    if c in _VOWELS:
-        return False
-    if c == "y":
-        return i == 0 or not _is_consonant(w, i - 1)
-    return True
+    turns = 0  # a y is the opposite of the letter before it
+    while w[i] == "y" and i > 0:
+        i, turns = i - 1, turns + 1
+    return (w[i] not in _VOWELS) == (turns % 2 == 0)
 
 
 def _measure(stem: str) -> int:

@@ -95,8 +95,8 @@ class SubwordCounter:
                 elif kind_ == "tiktoken":
                     lens = [len(x) for x in tok.encode_ordinary_batch(present)]
                 else:
-                    ids = tok.encode(present)
-                    lens = [len(x) + (2 if add_ else 0) for x in ids]
+                    # These models name no standard set of special tokens, so none are counted.
+                    lens = [len(x) for x in tok.encode(present)]
                 it = iter(lens)
                 yield pd.Series([next(it) if m else None for m in mask.tolist()], dtype="Int32")
 

@@ -13,7 +13,7 @@ def merged_text(candidates: str = "candidates") -> Column:
 
 def first_length(candidates: str = "candidates") -> Column:
     """``n_tokens`` of the first candidate only (null for a null or empty list)."""
-    return F.get(F.col(candidates), 0).getField("n_tokens")
+    return F.get(F.col(candidates).getField("n_tokens"), 0)
 
 
 def merge_candidates(gens: DataFrame, key: str = "gen_id") -> DataFrame:

@@ -9,6 +9,7 @@ untimed on the task's first batches, and emit one row per timed batch.
 
 from __future__ import annotations
 
+import itertools
 import time
 from collections.abc import Iterator
 
@@ -134,13 +135,12 @@ def timed_inference(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load(factory)
-        warmed = 0
         out: list[dict] = []
-        for rows in consecutive_groups(batches, ["shard_id", "batch_id"]):
-            rows = rows.sort_values("ord", kind="stable")
-            if warmed < warmup_batches:
-                score(model, rows)
-                warmed += 1
+        groups = (g.sort_values("ord", kind="stable") for g in consecutive_groups(batches, ["shard_id", "batch_id"]))
+        first = list(itertools.islice(groups, warmup_batches))
+        for rows in first:
+            score(model, rows)
+        for rows in itertools.chain(first, groups):
             correct, seconds = score(model, rows)
             out.append({"shard_id": int(rows["shard_id"].iloc[0]), "batch_id": int(rows["batch_id"].iloc[0]),
                         "rows": len(rows), "correct": correct, "seconds": seconds, "scope": scope})

@@ -107,8 +107,14 @@ def latency_quantiles(
 
 
 def generation_lengths(gens: DataFrame) -> DataFrame:
-    """Distinct generations with the actual output length in ``output_len``."""
-    return apply_actual_lengths(gens.dropDuplicates(["gen_id"]))
+    """Distinct generations with the actual output length in ``output_len``.
+
+    Lengths are taken before copies are removed, so no text is read or shuffled.
+    """
+    lengths = apply_actual_lengths(gens).select(
+        "gen_id", "run_id", "replica_id", "batch_id", "elapsed_time", "prompt_len", "output_len"
+    )
+    return lengths.dropDuplicates(["gen_id"])
 
 
 def token_totals(gens: DataFrame) -> DataFrame:
@@ -127,16 +133,10 @@ def token_totals(gens: DataFrame) -> DataFrame:
 def _batch_rollup(gens: DataFrame) -> DataFrame:
     """Per (run, replica, batch): elapsed time once, rows and tokens of distinct generations.
 
-    Raw rows are shuffled once, keyed by (run, batch); a batch holds at most one batch size of
-    rows, so no key is hot however large a run is. Removing copies and rolling up the batch
-    then need no further exchange.
+    Copies are removed by ``gen_id``, and batches, of which one may hold a whole replica, are
+    summed before they are shuffled.
     """
-    keyed = gens.select(
-        "run_id", "replica_id", "batch_id", "gen_id", "elapsed_time", "prompt_len",
-        "output_len", "candidates",
-    ).repartition("run_id", "batch_id")
-    lens = apply_actual_lengths(keyed.dropDuplicates(["run_id", "replica_id", "batch_id", "gen_id"]))
-    return lens.groupBy("run_id", "replica_id", "batch_id").agg(
+    return generation_lengths(gens).groupBy("run_id", "replica_id", "batch_id").agg(
         F.max("elapsed_time").alias("elapsed_time"),
         F.count(F.lit(1)).alias("requests"),
         F.sum("prompt_len").cast("bigint").alias("prompt_tokens"),

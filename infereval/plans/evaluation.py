@@ -122,7 +122,7 @@ def evaluate_classifier_sharded(
     within = dealt.withColumn("ord", F.expr(f"pos div {k}"))
     batched = sp.assign_batches(within, batch_size)
     log = _score(batched, model or ChannelMeanClassifier(), sp.warmup_batch_count(warmup_rows, batch_size), scope)
-    return _pooled(_shard_totals(log), "shards")
+    return _pooled(_shard_totals(log), "shards").withColumn("shards", F.lit(k))
 
 
 def evaluate_classifier_split(
@@ -168,7 +168,7 @@ def evaluate_classifier_replicated(
     copies = sp.replicate(imgs, k, "shard_id")
     batched = sp.assign_batches(copies, batch_size)
     log = _score(batched, model or ChannelMeanClassifier(), sp.warmup_batch_count(warmup_rows, batch_size), scope)
-    return _pooled(_shard_totals(log), "workers")
+    return _pooled(_shard_totals(log), "workers").withColumn("workers", F.lit(k))
 
 
 def evaluate_classifier(spark: SparkSession, tables_dir: str, mode: str = "single", model=None, **options) -> DataFrame:

@@ -27,8 +27,7 @@ def generations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_actual_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's output length replaced by the length actually generated."""
-    gens = cand.distinct_generations(generations(spark, tables_dir))
-    return cand.apply_actual_lengths(gens).select("gen_id", "prompt_len", "output_len")
+    return m.generation_lengths(generations(spark, tables_dir)).select("gen_id", "prompt_len", "output_len")
 
 
 APPLY_ACTUAL_LENGTHS_SQL = f"WITH {ACTUAL_LENGTHS_CTE} SELECT gen_id, prompt_len, output_len FROM a"

@@ -43,18 +43,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's ``spark.sql.shuffle.partitions`` as an int."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def spread_if_narrow(df: DataFrame, minimum: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over one partition per core when its scan yields fewer partitions.
-
-    A file written as a single row group is read by one task, which would then do all the
-    per-row work alone. Inputs that already arrive in enough partitions -- any large table --
-    are returned unchanged, so no shuffle is added at scale. The spread copy is stored in the
-    checkpoint folder: otherwise the optimizer moves later filters (and the work inside
-    them) back below the repartition, into the single reading task.
-    """
-    want = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return cut_lineage(df.repartition(want))

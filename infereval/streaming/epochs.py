@@ -16,8 +16,9 @@ class EpochTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def write(self, rows: DataFrame, epoch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch_id)}")
+    def write(self, rows: DataFrame, epoch_id: int, *folders: str) -> None:
+        """Write one epoch, with a folder for each value of the columns ``folders``."""
+        rows.write.mode("overwrite").partitionBy(*folders).parquet(f"{self.path}/epoch={int(epoch_id)}")
 
     def exists(self) -> bool:
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -1,8 +1,7 @@
 """Structured Streaming versions of the log and generation summaries.
 
-Each job reads a table as a file stream, removes repeated records with Spark's state store
-(``dropDuplicatesWithinWatermark`` on the event time where there is one), and hands every
-micro-batch to ``foreachBatch``. The batch is reduced to small partial rows that go to an
+Each job reads a table as a file stream and hands every micro-batch to ``foreachBatch``, which
+removes records seen before, however late a copy arrives. The batch is reduced to small partial rows that go to an
 :class:`EpochTable`; the result is read back by combining epochs. A query restarted with
 the same checkpoint folder resumes after its last committed micro-batch, and a replayed
 micro-batch overwrites its own epoch, so nothing is counted twice.
@@ -21,12 +20,11 @@ from infereval.operators import rouge as rg
 from infereval.session import new_output_dir
 from infereval.streaming.epochs import EpochTable
 
-#: Records may arrive this late (in event time) and still be counted.
-LATENESS = "4 days"
 
+def _stream(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """One table of a folder of tables, read as a stream.
 
-def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """One table of a folder of tables, read as a stream, one file per micro-batch.
+    A micro-batch takes all files present, or at most ``max_files`` where that is set.
 
     ``<table>.parquet`` is either a folder that files are added to (each new file is picked
     up) or a single file.
@@ -34,7 +32,9 @@ def _stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     name = f"{table}.parquet"
     path = f"{tables_dir.rstrip('/')}/{name}"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
@@ -58,20 +58,29 @@ def _dirs(spark: SparkSession, label: str, output_dir: str | None, checkpoint_di
     return base, checkpoint_dir or f"{base}/_checkpoint"
 
 
-def _unique_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch log as a stream, each ``log_id`` once (copies share their event time)."""
-    return (
-        _stream(spark, tables_dir, "batch_log")
-        .withWatermark("logged_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["log_id"])
-    )
+SEEN_IDS = "log_id bigint, day date"
+
+
+def _unseen(batch: DataFrame, seen: EpochTable, epoch_id: int) -> DataFrame:
+    """The records of a micro-batch of the log whose ``log_id`` no earlier one held, cached.
+
+    Copies of a record share their event time, so seen ids are stored by day and only those of
+    the batch's days are read. A replayed micro-batch ignores what it stored itself.
+    """
+    rows = batch.dropDuplicates(["log_id"]).withColumn("day", F.to_date("logged_at"))
+    before = seen.read_all(SEEN_IDS).where(F.col("epoch") < epoch_id)
+    before = before.join(rows.select("day").distinct(), "day", "left_semi")
+    fresh = rows.join(before, ["day", "log_id"], "left_anti").persist()
+    seen.write(fresh.select("log_id", "day"), epoch_id, "day")
+    return fresh
 
 
 SHARD_SUMS = "run_id bigint, shard_id int, correct bigint, total bigint, seconds double"
 
 
 def stream_batch_log_metrics(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Pooled classifier metrics per run, kept current as batch records stream in.
 
@@ -82,11 +91,13 @@ def stream_batch_log_metrics(
     overwrites its own output.
     """
     base, ckpt = _dirs(spark, "batch_log_metrics", output_dir, checkpoint_dir)
+    seen = EpochTable(spark, f"{base}/seen_ids")
     totals = EpochTable(spark, f"{base}/shard_totals")
     results = EpochTable(spark, f"{base}/results")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        timed = batch.where(F.col("correct").isNotNull() & ~F.col("is_warmup") & F.col("seconds").isNotNull())
+        fresh = _unseen(batch, seen, epoch_id)
+        timed = fresh.where(F.col("correct").isNotNull() & ~F.col("is_warmup") & F.col("seconds").isNotNull())
         sums = timed.groupBy("run_id", "shard_id").agg(
             F.sum("correct").cast("bigint").alias("correct"),
             F.sum("batch_rows").cast("bigint").alias("total"),
@@ -104,8 +115,9 @@ def stream_batch_log_metrics(
         touched = sums.select("run_id").distinct()
         shards = totals.read_epoch(epoch_id, SHARD_SUMS).join(touched, "run_id", "left_semi")
         results.write(_pooled(shards), epoch_id)
+        fresh.unpersist()
 
-    _run(_unique_log(spark, tables_dir), handle, ckpt)
+    _run(_stream(spark, tables_dir, "batch_log", max_files), handle, ckpt)
     return results.latest(POOLED_SCHEMA, ["run_id"])
 
 
@@ -132,26 +144,30 @@ HOURLY_SUMS = "run_id bigint, window_start timestamp, batches bigint, rows bigin
 
 
 def stream_hourly_throughput(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Rows and seconds per run per logged hour (tumbling, UTC, on the hour).
 
-    Records up to four days late still reach their hour: each micro-batch adds its partial
-    sums to the hour it belongs to.
+    Late records still reach their hour: each micro-batch adds its partial sums to the hours
+    its records belong to.
     """
     base, ckpt = _dirs(spark, "hourly_throughput", output_dir, checkpoint_dir)
+    seen = EpochTable(spark, f"{base}/seen_ids")
     partials = EpochTable(spark, f"{base}/hour_sums")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        timed = batch.where(~F.col("is_warmup") & F.col("seconds").isNotNull())
+        fresh = _unseen(batch, seen, epoch_id)
+        timed = fresh.where(~F.col("is_warmup") & F.col("seconds").isNotNull())
         sums = timed.groupBy("run_id", F.window("logged_at", "1 hour").start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("batches"),
             F.sum("batch_rows").cast("bigint").alias("rows"),
             F.sum("seconds").alias("seconds"),
         )
         partials.write(sums, epoch_id)
+        fresh.unpersist()
 
-    _run(_unique_log(spark, tables_dir), handle, ckpt)
+    _run(_stream(spark, tables_dir, "batch_log", max_files), handle, ckpt)
     total = partials.read_all(HOURLY_SUMS).groupBy("run_id", "window_start").agg(
         F.sum("batches").cast("bigint").alias("batches"),
         F.sum("rows").cast("bigint").alias("rows"),
@@ -167,7 +183,8 @@ BATCH_SUMS = (
 
 
 def stream_token_totals(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Running token totals and throughput per generator run over streamed outputs.
 
@@ -177,7 +194,7 @@ def stream_token_totals(
     """
     base, ckpt = _dirs(spark, "token_totals", output_dir, checkpoint_dir)
     partials = EpochTable(spark, f"{base}/batch_sums")
-    gens = _stream(spark, tables_dir, "generations").dropDuplicates(["gen_id"])
+    gens = _stream(spark, tables_dir, "generations", max_files).dropDuplicates(["gen_id"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         lens = cand.apply_actual_lengths(batch)
@@ -220,7 +237,8 @@ SCORE_SCHEMA = "gen_id bigint, run_id bigint, rouge1 double, rouge2 double, roug
 
 
 def stream_generation_scores(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, checkpoint_dir: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per-row ROUGE of generator outputs as they arrive, upserted by ``gen_id``.
 
@@ -231,11 +249,11 @@ def stream_generation_scores(
     results = EpochTable(spark, f"{base}/scores")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        pairs = cand.pair_predictions(batch.dropDuplicates(["gen_id"])).join(
-            batch.select("gen_id", "run_id").dropDuplicates(["gen_id"]), "gen_id"
+        pairs = batch.dropDuplicates(["gen_id"]).select(
+            "gen_id", "run_id", cand.merged_text().alias("prediction"), "reference"
         )
         scored = rg.rouge_scores(rg.spread(pairs, "gen_id")).select("gen_id", "run_id", *rg.ROUGE_TYPES)
         results.write(scored, epoch_id)
 
-    _run(_stream(spark, tables_dir, "generations"), handle, ckpt)
+    _run(_stream(spark, tables_dir, "generations", max_files), handle, ckpt)
     return results.latest(SCORE_SCHEMA, ["gen_id"])

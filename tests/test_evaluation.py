@@ -130,3 +130,10 @@ def test_evaluate_classifier_dispatches_by_mode(spark, sf_tiny, expected):
     assert (r.shards, r.correct, r.total) == (2, *expected["first25"])
     with pytest.raises(ValueError, match="mode"):
         ev.evaluate_classifier(spark, sf_tiny, "everywhere")
+
+
+def test_shards_without_images_are_reported(spark, sf_tiny):
+    from infereval.plans import evaluation as jobs
+
+    got = jobs.evaluate_classifier_sharded(spark, sf_tiny, k=5, limit=3, warmup_rows=64).collect()[0]
+    assert (got.shards, got.total) == (5, 3)

@@ -204,3 +204,12 @@ def test_image_source_path_matches_png_decoder(spark, files, tmp_path):
         bytes.fromhex(r.origin.split("/staged/", 1)[1].replace("/", "")).decode("utf-8"): bytes(r.data) for r in decoded
     }
     assert by_name == png
+
+
+def test_cut_off_header_is_named_as_a_broken_file():
+    import pytest
+
+    from infereval.functions.png import PngError, decode_png
+
+    with pytest.raises(PngError):
+        decode_png(b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR\x00\x00")

@@ -315,3 +315,9 @@ def test_poisson_bootstrap_ignores_partitioning(spark):
     for x, y in zip(sorted(a.collect()), sorted(b.collect())):
         assert x.grp == y.grp
         assert (x.a, x.b) == pytest.approx((y.a, y.b), abs=1e-12)
+
+
+def test_long_runs_of_y_can_be_stemmed():
+    from infereval.functions.porter import stem
+
+    assert stem("y" * 1500 + "e")

@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from conftest import assert_same_rows, duckdb_rows
 from infereval.plans import generations as gen
 from infereval.plans import logs
@@ -56,15 +57,23 @@ def test_generation_scores_equal_per_row(spark, odd_dir):
     assert_same_rows(got, [tuple(r) for r in want.collect()])
 
 
-def test_batch_log_metrics_over_many_chunks_and_a_restart(spark, odd_dir):
+@pytest.mark.parametrize("arrival", ["oldest first", "newest first", "shuffled"])
+def test_batch_log_metrics_over_many_chunks_and_a_restart(spark, odd_dir, arrival):
     import os
+    import random
 
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    # Records arrive in logged_at order, five chunks; the last rows of each chunk are sent
-    # again at the start of the next, so copies of a record arrive in different micro-batches.
+    # Records arrive in five chunks, one per micro-batch; the last rows of each chunk are sent
+    # again at the start of the next, and rows of the first chunk again in the last one.
     rows = pq.read_table(os.path.join(odd_dir, "batch_log.parquet")).sort_by("logged_at")
+    order = list(range(rows.num_rows))
+    if arrival == "newest first":
+        order.reverse()
+    elif arrival == "shuffled":
+        random.Random(3).shuffle(order)
+    rows = rows.take(order)
     tables = _fresh()
     folder = os.path.join(tables, "batch_log.parquet")
     os.makedirs(folder)
@@ -75,12 +84,13 @@ def test_batch_log_metrics_over_many_chunks_and_a_restart(spark, odd_dir):
         if i:
             part = pa.concat_tables([rows.slice(i * size - 3, 3), part])
         chunks.append(part)
+    chunks[4] = pa.concat_tables([chunks[4], chunks[0].slice(0, 5)])
     for i in range(4):
         pq.write_table(chunks[i], os.path.join(folder, f"chunk-{i}.parquet"))
     out = _fresh()
-    assert st.stream_batch_log_metrics(spark, tables, output_dir=out).collect()
+    assert st.stream_batch_log_metrics(spark, tables, output_dir=out, max_files=1).collect()
     pq.write_table(chunks[4], os.path.join(folder, "chunk-4.parquet"))
-    full = st.stream_batch_log_metrics(spark, tables, output_dir=out)
+    full = st.stream_batch_log_metrics(spark, tables, output_dir=out, max_files=1)
     assert_same_rows(full, [tuple(r) for r in logs.pooled_metrics(spark, odd_dir).collect()])
 
 
@@ -97,5 +107,5 @@ def test_hourly_throughput_over_chunks_matches_sql(spark, odd_dir):
     size = -(-rows.num_rows // 4)
     for i in range(4):
         pq.write_table(rows.slice(i * size, size), os.path.join(folder, f"chunk-{i}.parquet"))
-    got = st.stream_hourly_throughput(spark, tables, output_dir=_fresh())
+    got = st.stream_hourly_throughput(spark, tables, output_dir=_fresh(), max_files=1)
     assert_same_rows(got, [tuple(r) for r in duckdb_rows(odd_dir, HOURLY_SQL)])
