@@ -12,6 +12,7 @@ Layout:
 * ``operators`` -- ``DataFrame -> DataFrame`` building blocks.
 * ``plans``     -- runnable jobs that read a folder of tables and return a result DataFrame.
 * ``streaming`` -- Structured Streaming versions of the log and generation summaries.
+* ``llm``       -- operators on large text corpora (optional; nothing above needs it).
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
