@@ -25,7 +25,7 @@ LENGTH = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 #: Words whose ids a Python worker remembers; beyond that it starts afresh, which only costs time.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 #: A piece of a document: its index in the batch's order, start, length.
 Piece = tuple[int, int, int]

@@ -73,6 +73,7 @@ def text_chunks(
         hi = min(max(hi, lo + 1), lo + max_rows, len(column))
         yield TextChunk(lo, data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
         lo = hi
+    pa.default_memory_pool().release_unused()  # workers are reused: return what earlier columns took
 
 
 def mix(values: np.ndarray) -> np.ndarray:
