@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         smaller = links.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct(), "links")

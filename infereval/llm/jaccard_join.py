@@ -128,16 +128,17 @@ def _sets_of(docs: DataFrame, key: str, text: str, size: int, wanted: DataFrame)
     where they are read and their texts never move.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(KEY_SLOTS))
-
-    def mark(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(batch.column(0).to_numpy(), minlength=KEY_SLOTS)
-
-    bits = np.packbits(sum_arrays(wanted.select(slot.alias("slot")), mark, KEY_SLOTS) > 0)
+    marked = wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot"))
+    )
+    bits = np.zeros(KEY_SLOTS // 8, dtype=np.uint8)
+    for block, part in marked.collect():  # blocks of 4 KB, numbered from 1
+        bits[(block - 1) * len(part) : block * len(part)] = np.frombuffer(part, dtype=np.uint8)
 
     def collect(batches):
         for batch in batches:
             at = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             if batch.num_rows:
                 sets = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
