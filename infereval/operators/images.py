@@ -8,11 +8,12 @@ few dozen decoded images. Tensors are best produced inside the scoring pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from infereval.functions.imaging import (
@@ -33,17 +34,29 @@ TENSOR_SCHEMA = "name string, shape array<int>, tensor array<float>"
 OUTPUT_ROWS = 64
 
 
+def _decode_plain(content: bytes) -> np.ndarray:
+    """Pixels stored as a PPM file, the way :func:`readable_files` writes it."""
+    _, size, _, pixels = content.split(b"\n", 3)
+    width, height = map(int, size.split())
+    return np.frombuffer(pixels, dtype=np.uint8).reshape(height, width, 3)
+
+
 def decode_or_fail(name: str, content: bytes) -> np.ndarray:
-    """Decode one file; an undecodable file fails the job with its name in the message."""
+    """Decode one file; an undecodable file fails the job with its name in the message.
+
+    Reads PNG files, and images of other formats once :func:`readable_files` has prepared them.
+    """
     try:
-        return decode_png(content)
+        return _decode_plain(content) if content[:3] == b"P6\n" else decode_png(content)
     except (PngError, ValueError, IndexError, TypeError) as exc:
         raise ValueError(f"cannot decode image {name!r}: {exc}") from exc
 
 
-def _chunks(rows: list[dict], schema_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
-    for i in range(0, len(rows), OUTPUT_ROWS):
-        yield pd.DataFrame(rows[i : i + OUTPUT_ROWS], columns=list(schema_cols))
+def _chunks(rows: Iterable[dict], schema_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Output batches of rows made one by one, so only one batch is held at a time."""
+    rows = iter(rows)
+    while part := list(islice(rows, OUTPUT_ROWS)):
+        yield pd.DataFrame(part, columns=list(schema_cols))
 
 
 def _raster_row(name: str, img: np.ndarray) -> dict:
@@ -94,7 +107,7 @@ def decode_images(files: DataFrame, name: str = "name", content: str = "content"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = [_raster_row(n, decode_or_fail(n, c)) for n, c in zip(b["name"], b["content"])]
+            rows = (_raster_row(n, decode_or_fail(n, c)) for n, c in zip(b["name"], b["content"]))
             yield from _chunks(rows, ["name", "height", "width", "data"])
 
     src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
@@ -109,7 +122,7 @@ def _raster(b_row) -> np.ndarray:
 def _map_rasters(rasters: DataFrame, fn, schema: str, cols: list[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = [fn(r[0], _raster(r)) for r in b[["name", "height", "width", "data"]].itertuples(index=False)]
+            rows = (fn(r[0], _raster(r)) for r in b[["name", "height", "width", "data"]].itertuples(index=False))
             yield from _chunks(rows, cols)
 
     return rasters.select("name", "height", "width", "data").mapInPandas(run, schema)
@@ -195,11 +208,13 @@ def _rgb_bytes(channels: pd.Series, data: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def decode_image_folder(spark, path: str, recursive: bool = False) -> DataFrame:
+def decode_image_folder(
+    spark, path: str, recursive: bool = False, name_of: Callable[[Column], Column] = lambda origin: origin
+) -> DataFrame:
     """Decode every image file below ``path`` with Spark's ``image`` source (JPEG, PNG, GIF,
     BMP and the other formats the JVM reads) into ``origin, height, width, data`` RGB rows.
 
-    A file the source cannot decode fails the job with its path in the message. Files whose
+    A file the source cannot decode fails the job, named by ``name_of`` its path. Files whose
     names start with ``_`` or ``.`` are hidden to Spark's file sources and are not read.
     """
     imgs = (
@@ -210,13 +225,14 @@ def decode_image_folder(spark, path: str, recursive: bool = False) -> DataFrame:
     )
     img = F.col("image")
     to_rgb = F.pandas_udf(_rgb_bytes, "binary")
+    broken = F.raise_error(F.concat(F.lit("cannot decode image "), name_of(img.origin)))
+    # Checked on the pixels too, which the Python function reads before any other column is made.
     checked = imgs.select(
         img.origin.alias("origin"),
-        F.when(img.width < 0, F.raise_error(F.concat(F.lit("cannot decode image "), img.origin)))
-        .otherwise(img.height).cast("int").alias("height"),
+        F.when(img.width < 0, broken).otherwise(img.height).cast("int").alias("height"),
         img.width.cast("int").alias("width"),
         img.nChannels.alias("n"),
-        img.data.alias("data"),
+        F.when(img.width < 0, broken.cast("binary")).otherwise(img.data).alias("data"),
     )
     return checked.select("origin", "height", "width", to_rgb("n", "data").alias("data"))
 
@@ -260,21 +276,43 @@ def decode_any_format(files: DataFrame, name: str = "name", content: str = "cont
     Spark's ``image`` source; names are recovered from the staged paths, so decoded rasters
     are never joined or shuffled. Both paths give the same rasters for a PNG file.
     """
-    from infereval.session import new_output_dir
+    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
+    png = decode_images(src.where(_is_png()))
+    other = _decode_staged(src.where(~_is_png()), target)
+    return png if other is None else png.unionByName(other)
+
 
-    spark = files.sparkSession
+def readable_files(files: DataFrame, name: str = "name", content: str = "content", target: str | None = None) -> DataFrame:
+    """``name, content`` of image files of any format, fit for every job that decodes in Python.
+
+    PNG files stay as they are. The others are decoded by the JVM as in :func:`decode_any_format`
+    and come as plain pixels behind a short header (a PPM file).
+    """
     src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    # PNG files (known by their 8-byte signature) decode in the Python pass directly; only
-    # the other formats are staged for the image source.
-    is_png = F.coalesce(F.substring("content", 1, 8) == F.lit(PNG_SIGNATURE), F.lit(False))
-    png = decode_images(src.where(is_png))
+    other = _decode_staged(src.where(~_is_png()), target)
+    if other is None:
+        return src
+    header = F.encode(F.format_string("P6\n%d %d\n255\n", "width", "height"), "US-ASCII")
+    return src.where(_is_png()).unionByName(other.select("name", F.concat(header, "data").alias("content")))
+
+
+def _is_png() -> Column:
+    return F.coalesce(F.substring("content", 1, 8) == F.lit(PNG_SIGNATURE), F.lit(False))
+
+
+def _decode_staged(src: DataFrame, target: str | None) -> DataFrame | None:
+    """Rasters of files that only the JVM decodes, by way of a shared folder; None without files."""
+    from infereval.session import new_output_dir
+
+    spark = src.sparkSession
     folder = (target or new_output_dir(spark, "staged-images")).rstrip("/")
-    if stage_files(src.where(~is_png), folder) == 0:
-        return png
+    if stage_files(src, folder) == 0:
+        return None
     marker = folder.rsplit("/", 1)[-1]
-    rasters = decode_image_folder(spark, folder, recursive=True)
-    rel = F.regexp_extract("origin", f"/{marker}/(.*)$", 1)
-    other = rasters.select(
-        F.decode(F.unhex(F.regexp_replace(rel, "/", "")), "UTF-8").alias("name"), "height", "width", "data"
-    )
-    return png.unionByName(other)
+
+    def name_of(origin: Column) -> Column:
+        rel = F.regexp_extract(origin, f"/{marker}/(.*)$", 1)
+        return F.decode(F.unhex(F.regexp_replace(rel, "/", "")), "UTF-8")
+
+    rasters = decode_image_folder(spark, folder, recursive=True, name_of=name_of)
+    return rasters.select(name_of(F.col("origin")).alias("name"), "height", "width", "data")

@@ -9,6 +9,8 @@ times, so the work is spread over all tasks even when it models a single device.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from infereval.operators import labels as lb
 from infereval.operators import metrics as m
 from infereval.operators import rouge as rg
 from infereval.operators import splits as sp
+from infereval.operators.images import readable_files
 from infereval.operators.ordering import first_n
 from infereval.operators.requests import generation_params
 from infereval.plans.requests import sample_text_requests
@@ -34,47 +37,65 @@ BATCH_SIZE = 256
 WARMUP_ROWS = 128
 
 
-def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "val_images").select(F.col("file_name").alias("name"), "content")
+@dataclass(frozen=True)
+class LabelledFolder:
+    """Image files as ``name, content``, and the lines of their label file."""
 
+    files: DataFrame
+    label_lines: DataFrame
 
-def labelled_images(
-    spark: SparkSession, tables_dir: str, limit: int | None = IMAGE_LIMIT, numbered: bool = True
-) -> DataFrame:
-    """The first ``limit`` images by name with ``ord``, bytes and label; a missing label fails.
 
-    Names are chosen first and the bytes joined afterwards, so unchosen files are never moved.
+def labelled_folder(spark: SparkSession, image_dir: str, label_file: str) -> LabelledFolder:
+    """A folder of image files and its label file, for any classifier job in place of tables."""
+    files = fl.read_image_folder(spark, image_dir).select(F.col("file_name").alias("name"), "content")
+    return LabelledFolder(files, fl.read_text_lines(spark, label_file))
+
+
+def _folder(spark: SparkSession, tables: str | LabelledFolder) -> LabelledFolder:
+    if isinstance(tables, LabelledFolder):
+        return tables
+    files = read_table(spark, tables, "val_images").select(F.col("file_name").alias("name"), "content")
+    return LabelledFolder(files, read_table(spark, tables, "label_lines"))
+
+
+def labelled_names(folder: LabelledFolder, limit: int | None = IMAGE_LIMIT, numbered: bool = True) -> DataFrame:
+    """The first ``limit`` images by name with ``ord`` and label; a missing label fails.
+
     With ``numbered=False`` and no limit, every image is taken and no position is computed.
     """
-    listing = _listing(spark, tables_dir)
-    truth = fl.read_ground_truth(read_table(spark, tables_dir, "label_lines"))
-    if limit is None and not numbered:
-        return lb.attach_labels(listing, truth, on_missing="error")
-    chosen = first_n(listing.select("name"), ["name"], limit)
-    with_bytes = chosen.join(listing, "name")
-    return lb.attach_labels(with_bytes, truth, on_missing="error")
+    names = folder.files.select("name")
+    if numbered or limit is not None:
+        names = first_n(names, ["name"], limit)
+    return lb.attach_labels(names, fl.read_ground_truth(folder.label_lines), on_missing="error")
 
 
-def _score(batched: DataFrame, model, warmup_batches: int, scope: str) -> DataFrame:
-    return inf.timed_inference(batched, model, warmup_batches=warmup_batches, scope=scope)
+def _score(folder: LabelledFolder, batched: DataFrame, model, warmup_batches: int, scope: str) -> DataFrame:
+    """Score batches of names. The files' bytes join them here, after all ordering."""
+    chosen = folder.files.join(batched.select("name"), "name", "left_semi")
+    with_bytes = batched.join(readable_files(chosen), "name")
+    return inf.timed_inference(with_bytes, model, warmup_batches=warmup_batches, scope=scope)
 
 
-def predict_logits(spark: SparkSession, tables_dir: str, model=None, batch_size: int = BATCH_SIZE) -> DataFrame:
+def predict_logits(
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """The classifier's logits for every preprocessed image of the folder."""
     from infereval.operators.rouge import spread
 
-    return inf.predict_logits(spread(_listing(spark, tables_dir), "name"), model or ChannelMeanClassifier(), batch_size)
+    files = readable_files(_folder(spark, tables_dir).files)
+    return inf.predict_logits(spread(files, "name"), model or ChannelMeanClassifier(), batch_size)
 
 
 def timed_inference(
-    spark: SparkSession, tables_dir: str, model=None, batch_size: int = BATCH_SIZE,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, batch_size: int = BATCH_SIZE,
     warmup_rows: int = WARMUP_ROWS, scope: str = "model",
 ) -> DataFrame:
     """Seconds per batch of a scoring pass over all images (one shard, name order)."""
-    imgs = labelled_images(spark, tables_dir, None).withColumn("shard_id", F.lit(0))
-    batched = sp.assign_batches(imgs, batch_size)
+    folder = _folder(spark, tables_dir)
+    names = labelled_names(folder, None).withColumn("shard_id", F.lit(0))
+    batched = sp.assign_batches(names, batch_size)
     warm = sp.warmup_batch_count(warmup_rows, batch_size)
-    return _score(batched, model or ChannelMeanClassifier(), warm, scope)
+    return _score(folder, batched, model or ChannelMeanClassifier(), warm, scope)
 
 
 def _shard_totals(log: DataFrame) -> DataFrame:
@@ -102,41 +123,46 @@ def _pooled(shards: DataFrame, count_name: str) -> DataFrame:
 
 
 def evaluate_classifier_single(
-    spark: SparkSession, tables_dir: str, model=None, limit: int = IMAGE_LIMIT,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, limit: int = IMAGE_LIMIT,
     batch_size: int = BATCH_SIZE, warmup_rows: int = WARMUP_ROWS, scope: str = "loop",
 ) -> DataFrame:
     """Accuracy and images per second of one worker over the first ``limit`` images."""
-    imgs = labelled_images(spark, tables_dir, limit).withColumn("shard_id", F.lit(0))
-    batched = sp.assign_batches(imgs, batch_size)
-    log = _score(batched, model or ChannelMeanClassifier(), sp.warmup_batch_count(warmup_rows, batch_size), scope)
+    folder = _folder(spark, tables_dir)
+    names = labelled_names(folder, limit).withColumn("shard_id", F.lit(0))
+    batched = sp.assign_batches(names, batch_size)
+    warm = sp.warmup_batch_count(warmup_rows, batch_size)
+    log = _score(folder, batched, model or ChannelMeanClassifier(), warm, scope)
     return _pooled(_shard_totals(log), "_workers").drop("_workers")
 
 
 def evaluate_classifier_sharded(
-    spark: SparkSession, tables_dir: str, model=None, k: int = 2, seed: int = 0, pad: bool = False,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, k: int = 2, seed: int = 0, pad: bool = False,
     limit: int = IMAGE_LIMIT, batch_size: int = 32, warmup_rows: int = WARMUP_ROWS, scope: str = "loop",
 ) -> DataFrame:
     """Images dealt round-robin to k shards; counts pooled, time of the slowest shard."""
-    imgs = labelled_images(spark, tables_dir, limit).drop("ord")
-    dealt = sp.split_strided(imgs, "name", k, seed, pad, keep_position=True)
+    folder = _folder(spark, tables_dir)
+    names = labelled_names(folder, limit).drop("ord")
+    dealt = sp.split_strided(names, "name", k, seed, pad, keep_position=True)
     within = dealt.withColumn("ord", F.expr(f"pos div {k}"))
     batched = sp.assign_batches(within, batch_size)
-    log = _score(batched, model or ChannelMeanClassifier(), sp.warmup_batch_count(warmup_rows, batch_size), scope)
+    warm = sp.warmup_batch_count(warmup_rows, batch_size)
+    log = _score(folder, batched, model or ChannelMeanClassifier(), warm, scope)
     return _pooled(_shard_totals(log), "shards").withColumn("shards", F.lit(k))
 
 
 def evaluate_classifier_split(
-    spark: SparkSession, tables_dir: str, model=None, ratio: float = 0.5, seed: int = 0,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, ratio: float = 0.5, seed: int = 0,
     batch_size: int = 32, scope: str = "loop",
 ) -> DataFrame:
     """The whole folder split into two random halves scored apart; mean accuracy, summed speed."""
     if not 0.0 <= ratio <= 1.0:
         raise ValueError(f"ratio must lie in [0, 1], got {ratio}")
-    imgs = labelled_images(spark, tables_dir, None, numbered=False)
+    folder = _folder(spark, tables_dir)
+    names = labelled_names(folder, None, numbered=False)
     # The halves of split_by_ratio: the first floor(n * ratio) shuffled positions, then the
     # rest. Each half is scored in its shuffled order, so a row's place inside its half is
     # its position minus the half's start -- no second ordering pass.
-    pos = sp.shuffled_positions(imgs, "name", seed)
+    pos = sp.shuffled_positions(names, "name", seed)
     cut = F.floor(F.col("_n") * F.lit(float(ratio)))
     first = F.col("pos") < cut
     numbered = pos.select(
@@ -145,7 +171,7 @@ def evaluate_classifier_split(
         F.when(first, F.col("pos")).otherwise(F.col("pos") - cut).cast("bigint").alias("ord"),
     ).drop("pos", "_n")
     batched = sp.assign_batches(numbered, batch_size)
-    log = _score(batched, model or ChannelMeanClassifier(), 0, scope)
+    log = _score(folder, batched, model or ChannelMeanClassifier(), 0, scope)
     per_half = _shard_totals(log).select(
         "*",
         F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("accuracy"),
@@ -160,20 +186,25 @@ def evaluate_classifier_split(
 
 
 def evaluate_classifier_replicated(
-    spark: SparkSession, tables_dir: str, model=None, k: int = 2, limit: int = IMAGE_LIMIT,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, k: int = 2, limit: int = IMAGE_LIMIT,
     batch_size: int = BATCH_SIZE, warmup_rows: int = WARMUP_ROWS, scope: str = "loop",
 ) -> DataFrame:
     """Every one of k workers scores the whole selection; counts summed, slowest time."""
-    imgs = labelled_images(spark, tables_dir, limit)
-    copies = sp.replicate(imgs, k, "shard_id")
+    folder = _folder(spark, tables_dir)
+    copies = sp.replicate(labelled_names(folder, limit), k, "shard_id")
     batched = sp.assign_batches(copies, batch_size)
-    log = _score(batched, model or ChannelMeanClassifier(), sp.warmup_batch_count(warmup_rows, batch_size), scope)
+    warm = sp.warmup_batch_count(warmup_rows, batch_size)
+    log = _score(folder, batched, model or ChannelMeanClassifier(), warm, scope)
     return _pooled(_shard_totals(log), "workers").withColumn("workers", F.lit(k))
 
 
-def evaluate_classifier(spark: SparkSession, tables_dir: str, mode: str = "single", model=None, **options) -> DataFrame:
+def evaluate_classifier(
+    spark: SparkSession, tables_dir: str | LabelledFolder, mode: str = "single", model=None, **options
+) -> DataFrame:
     """Evaluate a classifier over the image folder in one of four ways.
 
+    The images come from a folder of tables or from :func:`labelled_folder`, in any format.
+
     ``single``: one worker over the first images by name; ``sharded``: images dealt
     round-robin to k shards, counts pooled over the slowest shard's time; ``split``: two
     random halves, mean accuracy and summed speed; ``replicated``: k workers each score the
@@ -191,12 +222,12 @@ def evaluate_classifier(spark: SparkSession, tables_dir: str, mode: str = "singl
 
 
 def classifier_latency_run(
-    spark: SparkSession, tables_dir: str, model=None, divisor: int = 16, limit: int = IMAGE_LIMIT,
+    spark: SparkSession, tables_dir: str | LabelledFolder, model=None, divisor: int = 16, limit: int = IMAGE_LIMIT,
 ) -> DataFrame:
     """Seconds per image when the first limit / divisor images are scored one at a time."""
-    imgs = labelled_images(spark, tables_dir, limit // divisor).withColumn("shard_id", F.lit(0))
-    batched = sp.assign_batches(imgs, 1)
-    log = _score(batched, model or ChannelMeanClassifier(), 1, "model")
+    folder = _folder(spark, tables_dir)
+    names = labelled_names(folder, limit // divisor).withColumn("shard_id", F.lit(0))
+    log = _score(folder, sp.assign_batches(names, 1), model or ChannelMeanClassifier(), 1, "model")
     agg = log.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("images"),
         F.sum("seconds").alias("seconds"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from infereval.operators.ordering import with_ordinal
 
-#: Schema of an image-chat corpus file: a JSON array of records with nested turns.
+#: An image-chat record with its nested turns.
+CHAT_RECORD_SCHEMA = "id string, image string, conversations array<struct<`from`:string,value:string>>"
+#: Schema of an image-chat corpus file: a JSON array of records.
 CHAT_FILE_SCHEMA = (
     "array<struct<id:string,image:string,conversations:array<struct<`from`:string,value:string>>>>"
 )
@@ -31,11 +33,28 @@ def read_chat_records(chats: DataFrame) -> DataFrame:
     return with_ordinal(rows, ["record_no"]).select("ord", "id", "image", "conversations")
 
 
+def read_chat_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read chat files in JSON Lines form, one record a line, as ``chat_records`` rows.
+
+    Large files are split over tasks; ``record_no`` follows file path and line order. A line
+    that is not a JSON record fails the job.
+    """
+    records = spark.read.schema(CHAT_RECORD_SCHEMA).option("mode", "FAILFAST").json(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "id", "image", "conversations",
+    )
+    numbered = with_ordinal(records, ["_file", "_block", "_pos"], ord_col="record_no")
+    return numbered.select("record_no", "id", "image", "conversations")
+
+
 def read_chat_json(spark: SparkSession, path: str) -> DataFrame:
     """Read chat files holding one JSON array each as ``chat_records`` rows.
 
     ``record_no`` follows file path and array position, so it matches array order. A file is
-    parsed by one task, so very large corpora are better stored as JSON Lines or Parquet.
+    parsed by one task, so very large corpora are better stored as JSON Lines
+    (:func:`read_chat_lines`) or Parquet.
     """
     whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_doc")
