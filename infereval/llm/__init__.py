@@ -11,6 +11,6 @@ Each module holds one operator with its own interface (``DataFrame -> DataFrame`
 * ``quality_ranking``-- quality scores learned from preference pairs.
 * ``jaccard_join``   -- near copies by shingle sets, exact at a similarity threshold.
 * ``line_labels``    -- content or boilerplate lines, and which documents to keep.
-* ``language_model`` -- text log-probabilities from a backoff automaton.
+* ``language_model`` -- text log-probabilities from a backoff model of all n-grams.
 * ``top_k``          -- exact largest inner products.
 """
