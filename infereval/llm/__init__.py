@@ -13,4 +13,7 @@ Each module holds one operator with its own interface (``DataFrame -> DataFrame`
 * ``line_labels``    -- content or boilerplate lines, and which documents to keep.
 * ``language_model`` -- text log-probabilities from a backoff model of all n-grams.
 * ``top_k``          -- exact largest inner products.
+* ``page_wrappers``  -- article text of web pages, by templates inferred per host.
+* ``target_sampling``-- documents drawn to resemble a target collection.
+* ``vector_codes``   -- vectors as short codes of codebook entries.
 """

@@ -1,6 +1,6 @@
 """Runs the text-corpus operators over a folder of tables with production parameters.
 
-Every job reads whole tables (``documents``, ``labels``, ``pages``, ``embeddings``) below
+Every job reads whole tables (``documents``, ``labels``, ``pages``, ``embeddings``, ``benchmark``) below
 ``tables_dir``. Where a model is learned, the documents of one hash class of ``doc_id`` are held
 out of training and marked in the result, so accuracy can be measured on them.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infereval.llm import (
-    jaccard_join, language_id, language_model, line_labels, mixing, packing, quality_ranking, top_k, toxicity, url_rules,
+    jaccard_join, language_id, language_model, line_labels, mixing, packing, page_wrappers, quality_ranking,
+    target_sampling, top_k, toxicity, url_rules, vector_codes,
 )
 from infereval.llm.sampling import holdout
 from infereval.sources.tables import read_table
@@ -110,3 +111,19 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return top_k.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return page_wrappers.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts in words and word pairs."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return target_sampling.resample_towards(docs, benchmark)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as sixteen codebook numbers, with what that loses."""
+    return vector_codes.encode_vectors(read_table(spark, tables_dir, "embeddings"))
