@@ -1,0 +1,46 @@
+"""Image files decoded inside the JVM, as a column expression.
+
+``DecodeImage.java`` is a small Java function around the JVM's own image readers (JPEG, PNG, GIF, BMP,
+TIFF). It is compiled once per application with the compiler that Spark carries for generated code,
+and Spark ships the class to the executors, so there is nothing to build or install.
+"""
+
+from __future__ import annotations
+
+import os
+import tempfile
+import zipfile
+from importlib.resources import files
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+CLASS = "infereval.DecodeImage"
+FUNCTION = "infereval_decode_image"
+#: ``seconds`` is the time that decoding took.
+RASTER_TYPE = "struct<height:int,width:int,data:binary,seconds:double>"
+
+
+def _register(spark: SparkSession) -> None:
+    jvm, gateway = spark._jvm, spark.sparkContext._gateway
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    compiler = jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.setParentClassLoader(loader)
+    compiler.cook(files("infereval.functions").joinpath("DecodeImage.java").read_text())
+    jar = os.path.join(tempfile.mkdtemp(prefix="decode-image-"), f"decode-image-{spark.sparkContext.applicationId}.jar")
+    with zipfile.ZipFile(jar, "w") as archive:
+        for name, code in compiler.getBytecodes().items():
+            archive.writestr(name.replace(".", "/") + ".class", bytes(code))
+    spark.sql(f"ADD JAR '{jar}'")
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+    no_types, no_values = gateway.new_array(jvm.java.lang.Class, 0), gateway.new_array(jvm.java.lang.Object, 0)
+    function = loader.loadClass(CLASS).getDeclaredConstructor(no_types).newInstance(no_values)
+    kind = jvm.org.apache.spark.sql.types.DataType.fromDDL(RASTER_TYPE)
+    spark._jsparkSession.udf().register(FUNCTION, function, kind)
+
+
+def decode_image(spark: SparkSession, content: Column) -> Column:
+    """``struct<height, width, data, seconds>`` of an image file's bytes; null if it cannot be decoded."""
+    if not spark.catalog.functionExists(FUNCTION):
+        _register(spark)
+    return F.call_function(FUNCTION, content)

@@ -1,6 +1,6 @@
 """Image jobs: decode, resize, crop, tensors and normalisation over a table of files.
 
-Pixels are handled in Arrow-batched pandas passes (``mapInPandas``); each pass works on one
+Files are decoded by the JVM's image readers, so any format they know will do. Later steps run in Arrow-batched pandas passes (``mapInPandas``); each pass works on one
 batch of rows at a time and yields small output batches, so a task never holds more than a
 few dozen decoded images. Tensors are best produced inside the scoring pass
 (:mod:`infereval.operators.inference`) rather than stored or shuffled.
@@ -8,14 +8,15 @@ few dozen decoded images. Tensors are best produced inside the scoring pass
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from infereval.functions.decoding import decode_image
 from infereval.functions.imaging import (
     DEFAULT_STEPS,
     IMAGENET_MEAN,
@@ -25,7 +26,6 @@ from infereval.functions.imaging import (
     ToTensor,
     apply_steps,
 )
-from infereval.functions.png import PngError, decode_png
 
 RASTER_SCHEMA = "name string, height int, width int, data binary"
 TENSOR_SCHEMA = "name string, shape array<int>, tensor array<float>"
@@ -34,24 +34,6 @@ TENSOR_SCHEMA = "name string, shape array<int>, tensor array<float>"
 OUTPUT_ROWS = 64
 
 
-def _decode_plain(content: bytes) -> np.ndarray:
-    """Pixels stored as a PPM file, the way :func:`readable_files` writes it."""
-    _, size, _, pixels = content.split(b"\n", 3)
-    width, height = map(int, size.split())
-    return np.frombuffer(pixels, dtype=np.uint8).reshape(height, width, 3)
-
-
-def decode_or_fail(name: str, content: bytes) -> np.ndarray:
-    """Decode one file; an undecodable file fails the job with its name in the message.
-
-    Reads PNG files, and images of other formats once :func:`readable_files` has prepared them.
-    """
-    try:
-        return _decode_plain(content) if content[:3] == b"P6\n" else decode_png(content)
-    except (PngError, ValueError, IndexError, TypeError) as exc:
-        raise ValueError(f"cannot decode image {name!r}: {exc}") from exc
-
-
 def _chunks(rows: Iterable[dict], schema_cols: Sequence[str]) -> Iterator[pd.DataFrame]:
     """Output batches of rows made one by one, so only one batch is held at a time."""
     rows = iter(rows)
@@ -102,27 +84,38 @@ def _map_to_tensors(src: DataFrame, fn) -> DataFrame:
     return src.mapInArrow(run, TENSOR_SCHEMA)
 
 
-def decode_images(files: DataFrame, name: str = "name", content: str = "content") -> DataFrame:
-    """One row per file: ``name, height, width, data`` (RGB bytes, row by row, top first)."""
+def with_pixels(files: DataFrame, name: str = "name", content: str = "content") -> DataFrame:
+    """``files`` with ``height, width, data`` and ``decode_seconds`` in place of the file's bytes.
+
+    Works for every format that the JVM reads, whatever the file's name says. An undecodable
+    file fails the job with its name in the message.
+    """
+    broken = F.raise_error(F.concat(F.lit("cannot decode image "), F.coalesce(F.col(name), F.lit("<null>"))))
+    decoded = files.withColumn("_image", decode_image(files.sparkSession, F.col(content))).drop(content)
+    size = F.when(F.col("_image").isNull(), broken.cast("int")).otherwise(F.col("_image.height"))
+    data = F.when(F.col("_image").isNull(), broken.cast("binary")).otherwise(F.col("_image.data"))
+    return decoded.select(
+        *[c for c in decoded.columns if c != "_image"],
+        size.alias("height"), F.col("_image.width").alias("width"), data.alias("data"),
+        F.col("_image.seconds").alias("decode_seconds"),
+    )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = (_raster_row(n, decode_or_fail(n, c)) for n, c in zip(b["name"], b["content"]))
-            yield from _chunks(rows, ["name", "height", "width", "data"])
 
+def decode_images(files: DataFrame, name: str = "name", content: str = "content") -> DataFrame:
+    """One row per file: ``name, height, width, data`` (RGB bytes, row by row, top first)."""
     src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    return src.mapInPandas(run, RASTER_SCHEMA)
+    return with_pixels(src).drop("decode_seconds")
 
 
-def _raster(b_row) -> np.ndarray:
-    h, w = int(b_row[1]), int(b_row[2])
-    return np.frombuffer(b_row[3], dtype=np.uint8).reshape(h, w, 3)
+def raster(height: int, width: int, data: bytes) -> np.ndarray:
+    """A decoded image as a (height, width, 3) array."""
+    return np.frombuffer(data, dtype=np.uint8).reshape(int(height), int(width), 3)
 
 
 def _map_rasters(rasters: DataFrame, fn, schema: str, cols: list[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = (fn(r[0], _raster(r)) for r in b[["name", "height", "width", "data"]].itertuples(index=False))
+            rows = (fn(r[0], raster(*r[1:])) for r in b[["name", "height", "width", "data"]].itertuples(index=False))
             yield from _chunks(rows, cols)
 
     return rasters.select("name", "height", "width", "data").mapInPandas(run, schema)
@@ -147,8 +140,7 @@ def images_to_tensors(rasters: DataFrame) -> DataFrame:
     step = ToTensor()
 
     def one(row):
-        img = np.frombuffer(row["data"], dtype=np.uint8).reshape(int(row["height"]), int(row["width"]), 3)
-        return row["name"], step(img)
+        return row["name"], step(raster(row["height"], row["width"], row["data"]))
 
     return _map_to_tensors(rasters.select("name", "height", "width", "data"), one)
 
@@ -183,136 +175,6 @@ def preprocess_images(files: DataFrame, steps=DEFAULT_STEPS, name: str = "name",
     chain = tuple(steps)
 
     def one(row):
-        return row["name"], apply_steps(decode_or_fail(row["name"], row["content"]), chain)
-
-    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    return _map_to_tensors(src, one)
-
-
-# ---------------------------------------------------------------- any format, via Spark's image source
-
-#: The first eight bytes of every PNG file.
-PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-
-#: Hex digits per folder level of a staged file's path (file names stay well under 255 bytes).
-_HEX_PER_LEVEL = 200
-
-
-def _rgb_bytes(channels: pd.Series, data: pd.Series) -> pd.Series:
-    """Reorder the image source's pixels -- BGR, BGRA or one grey channel -- into RGB bytes."""
-    out = []
-    for n, raw in zip(channels, data):
-        px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, int(n))
-        rgb = np.repeat(px, 3, axis=1) if n == 1 else px[:, 2::-1]
-        out.append(np.ascontiguousarray(rgb).tobytes())
-    return pd.Series(out)
-
-
-def decode_image_folder(
-    spark, path: str, recursive: bool = False, name_of: Callable[[Column], Column] = lambda origin: origin
-) -> DataFrame:
-    """Decode every image file below ``path`` with Spark's ``image`` source (JPEG, PNG, GIF,
-    BMP and the other formats the JVM reads) into ``origin, height, width, data`` RGB rows.
-
-    A file the source cannot decode fails the job, named by ``name_of`` its path. Files whose
-    names start with ``_`` or ``.`` are hidden to Spark's file sources and are not read.
-    """
-    imgs = (
-        spark.read.format("image")
-        .option("dropInvalid", "false")
-        .option("recursiveFileLookup", "true" if recursive else "false")
-        .load(path)
-    )
-    img = F.col("image")
-    to_rgb = F.pandas_udf(_rgb_bytes, "binary")
-    broken = F.raise_error(F.concat(F.lit("cannot decode image "), name_of(img.origin)))
-    # Checked on the pixels too, which the Python function reads before any other column is made.
-    checked = imgs.select(
-        img.origin.alias("origin"),
-        F.when(img.width < 0, broken).otherwise(img.height).cast("int").alias("height"),
-        img.width.cast("int").alias("width"),
-        img.nChannels.alias("n"),
-        F.when(img.width < 0, broken.cast("binary")).otherwise(img.data).alias("data"),
-    )
-    return checked.select("origin", "height", "width", to_rgb("n", "data").alias("data"))
-
-
-def stage_files(files: DataFrame, target: str, name: str = "name", content: str = "content") -> int:
-    """Write each row's bytes as one file below ``target``; returns the number written.
-
-    A file's path is the hex form of its name, cut into folder levels, so any name -- also
-    one starting with ``_`` or ``.``, which file sources hide -- is stored and read back
-    exactly. Each task writes its own rows through Arrow's file systems (local, HDFS, S3),
-    and writing a row again gives the same file, so retried tasks are harmless.
-    """
-    import pyarrow as pa
-
-    def run(batches):
-        import pyarrow.fs as pafs
-
-        fs, root = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target.removeprefix("file:"))
-        written = 0
-        for b in batches:
-            for n, c in zip(b.column("name").to_pylist(), b.column("content").to_pylist()):
-                h = n.encode("utf-8").hex()
-                parts = [h[i : i + _HEX_PER_LEVEL] for i in range(0, len(h), _HEX_PER_LEVEL)] or ["00"]
-                folder = "/".join([root, *parts[:-1]])
-                fs.create_dir(folder, recursive=True)
-                with fs.open_output_stream(f"{folder}/{parts[-1]}") as out:
-                    out.write(c)
-                written += 1
-        yield pa.RecordBatch.from_pydict({"written": [written]})
-
-    staged = files.select(F.col(name).alias("name"), F.col(content).alias("content")).mapInArrow(run, "written long")
-    return int(staged.agg(F.sum("written")).collect()[0][0] or 0)
-
-
-def decode_any_format(files: DataFrame, name: str = "name", content: str = "content", target: str | None = None) -> DataFrame:
-    """One row per file: ``name, height, width, data`` RGB bytes, for images of any format
-    the JVM decodes, lossy ones included.
-
-    PNG files are decoded in an Arrow pass. The other files are staged in the shared folder
-    (``target``, by default a new folder under ``spark.checkpoint.dir``) and read with
-    Spark's ``image`` source; names are recovered from the staged paths, so decoded rasters
-    are never joined or shuffled. Both paths give the same rasters for a PNG file.
-    """
-    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    png = decode_images(src.where(_is_png()))
-    other = _decode_staged(src.where(~_is_png()), target)
-    return png if other is None else png.unionByName(other)
-
-
-def readable_files(files: DataFrame, name: str = "name", content: str = "content", target: str | None = None) -> DataFrame:
-    """``name, content`` of image files of any format, fit for every job that decodes in Python.
-
-    PNG files stay as they are. The others are decoded by the JVM as in :func:`decode_any_format`
-    and come as plain pixels behind a short header (a PPM file).
-    """
-    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    other = _decode_staged(src.where(~_is_png()), target)
-    if other is None:
-        return src
-    header = F.encode(F.format_string("P6\n%d %d\n255\n", "width", "height"), "US-ASCII")
-    return src.where(_is_png()).unionByName(other.select("name", F.concat(header, "data").alias("content")))
-
-
-def _is_png() -> Column:
-    return F.coalesce(F.substring("content", 1, 8) == F.lit(PNG_SIGNATURE), F.lit(False))
-
-
-def _decode_staged(src: DataFrame, target: str | None) -> DataFrame | None:
-    """Rasters of files that only the JVM decodes, by way of a shared folder; None without files."""
-    from infereval.session import new_output_dir
-
-    spark = src.sparkSession
-    folder = (target or new_output_dir(spark, "staged-images")).rstrip("/")
-    if stage_files(src, folder) == 0:
-        return None
-    marker = folder.rsplit("/", 1)[-1]
-
-    def name_of(origin: Column) -> Column:
-        rel = F.regexp_extract(origin, f"/{marker}/(.*)$", 1)
-        return F.decode(F.unhex(F.regexp_replace(rel, "/", "")), "UTF-8")
+        return row["name"], apply_steps(raster(row["height"], row["width"], row["data"]), chain)
 
-    rasters = decode_image_folder(spark, folder, recursive=True, name_of=name_of)
-    return rasters.select(name_of(F.col("origin")).alias("name"), "height", "width", "data")
+    return _map_to_tensors(decode_images(files, name, content), one)

@@ -1,8 +1,8 @@
 """Applying user-supplied models to tables, in batches, with optional timing.
 
 Scoring runs in ``mapInPandas`` with a per-worker model cache (:func:`infereval.models.load`).
-Images are decoded, preprocessed and scored in the same pass, so tensors are never stored or
-shuffled. Timed passes group each model batch into one task (rows are keyed by shard and
+Images are decoded by the JVM, then preprocessed and scored in one pass, so neither pixels nor
+tensors are ever stored or shuffled. Timed passes group each model batch into one task (rows are keyed by shard and
 batch, and a batch holds at most ``batch_size`` rows, so no key is hot), warm the model up
 untimed on the task's first batches, and emit one row per timed batch.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from infereval.functions.imaging import DEFAULT_STEPS, apply_steps
 from infereval.models import load
-from infereval.operators.images import decode_or_fail
+from infereval.operators.images import decode_images, raster, with_pixels
 
 BATCH_LOG_SCHEMA = "shard_id int, batch_id bigint, rows bigint, correct bigint, seconds double, scope string"
 CANDIDATES_TYPE = "array<struct<text:string,n_tokens:int>>"
@@ -50,8 +50,9 @@ def consecutive_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iter
         yield pd.concat(pending, ignore_index=True)
 
 
-def _tensors(names, contents, steps) -> np.ndarray:
-    return np.stack([apply_steps(decode_or_fail(n, c), steps) for n, c in zip(names, contents)])
+def _tensors(rows: pd.DataFrame, steps) -> np.ndarray:
+    sizes = zip(rows["height"], rows["width"], rows["data"])
+    return np.stack([apply_steps(raster(*size), steps) for size in sizes])
 
 
 def _top1(logits: np.ndarray) -> np.ndarray:
@@ -78,26 +79,10 @@ def predict_logits(
         for b in batches:
             for i in range(0, len(b), batch_size):
                 part = b.iloc[i : i + batch_size]
-                logits = np.asarray(model(_tensors(part["name"], part["content"], chain)), dtype=np.float32)
+                logits = np.asarray(model(_tensors(part, chain)), dtype=np.float32)
                 yield pd.DataFrame({"name": part["name"].values, "logits": list(logits)})
 
-    src = files.select(F.col(name).alias("name"), F.col(content).alias("content"))
-    return src.mapInPandas(run, "name string, logits array<float>")
-
-
-def predict_tensors(tensors: DataFrame, factory, batch_size: int = 256) -> DataFrame:
-    """``name, logits`` for rows that already hold ``shape`` and ``tensor``."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = load(factory)
-        for b in batches:
-            for i in range(0, len(b), batch_size):
-                part = b.iloc[i : i + batch_size]
-                x = np.stack([np.asarray(t, np.float32).reshape(s) for t, s in zip(part["tensor"], part["shape"])])
-                logits = np.asarray(model(x), dtype=np.float32)
-                yield pd.DataFrame({"name": part["name"].values, "logits": list(logits)})
-
-    return tensors.select("name", "shape", "tensor").mapInPandas(run, "name string, logits array<float>")
+    return decode_images(files, name, content).mapInPandas(run, "name string, logits array<float>")
 
 
 def timed_inference(
@@ -122,12 +107,12 @@ def timed_inference(
 
     def score(model, rows: pd.DataFrame) -> tuple[int, float]:
         start = clock()
-        x = _tensors(rows["name"], rows["content"], chain)
+        x = _tensors(rows, chain)
         if scope == "model":
             start = clock()
         logits = np.asarray(model(x))
         pred = _top1(logits)
-        seconds = clock() - start
+        seconds = clock() - start + (rows["decode_seconds"].sum() if scope == "loop" else 0.0)
         labels = rows["label"].to_numpy()
         return int(np.sum(pred == labels)), float(seconds)
 
@@ -155,7 +140,7 @@ def timed_inference(
         .repartition("shard_id", "batch_id")
         .sortWithinPartitions("shard_id", "batch_id", "ord")
     )
-    return grouped.mapInPandas(run, BATCH_LOG_SCHEMA)
+    return with_pixels(grouped).mapInPandas(run, BATCH_LOG_SCHEMA)
 
 
 def _settings(row) -> dict:

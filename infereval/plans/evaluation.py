@@ -22,7 +22,6 @@ from infereval.operators import labels as lb
 from infereval.operators import metrics as m
 from infereval.operators import rouge as rg
 from infereval.operators import splits as sp
-from infereval.operators.images import readable_files
 from infereval.operators.ordering import first_n
 from infereval.operators.requests import generation_params
 from infereval.plans.requests import sample_text_requests
@@ -71,8 +70,7 @@ def labelled_names(folder: LabelledFolder, limit: int | None = IMAGE_LIMIT, numb
 
 def _score(folder: LabelledFolder, batched: DataFrame, model, warmup_batches: int, scope: str) -> DataFrame:
     """Score batches of names. The files' bytes join them here, after all ordering."""
-    chosen = folder.files.join(batched.select("name"), "name", "left_semi")
-    with_bytes = batched.join(readable_files(chosen), "name")
+    with_bytes = batched.join(folder.files, "name")
     return inf.timed_inference(with_bytes, model, warmup_batches=warmup_batches, scope=scope)
 
 
@@ -82,7 +80,7 @@ def predict_logits(
     """The classifier's logits for every preprocessed image of the folder."""
     from infereval.operators.rouge import spread
 
-    files = readable_files(_folder(spark, tables_dir).files)
+    files = _folder(spark, tables_dir).files
     return inf.predict_logits(spread(files, "name"), model or ChannelMeanClassifier(), batch_size)
 
 

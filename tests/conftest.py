@@ -105,3 +105,15 @@ def assert_same_rows(spark_df, expected: list[tuple], rel: float = 1e-9) -> None
                 assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-6), (g, e)
             else:
                 assert a == b, (g, e)
+
+
+def plain_pixels(spark, content: bytes):
+    """The pixels of an 8-bit grey or colour image, read sample by sample on the driver."""
+    import numpy as np
+
+    jvm = spark.sparkContext._jvm
+    image = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(content)).getRaster()
+    w, h, bands = image.getWidth(), image.getHeight(), image.getNumBands()
+    none = spark.sparkContext._gateway.new_array(jvm.int, w * h)
+    planes = [list(image.getSamples(0, 0, w, h, band if bands > 2 else 0, none)) for band in range(3)]
+    return np.array(planes, dtype=np.uint8).T.reshape(h, w, 3)

@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from infereval.functions.imaging import DEFAULT_STEPS, apply_steps
-from infereval.functions.png import decode_png
 from infereval.models import ChannelMeanClassifier
 from infereval.operators import labels as lb
 from infereval.plans import evaluation as ev
+from tests.conftest import plain_pixels
 
 
-def _brute_force(tables: str, limit: int | None):
+def _brute_force(spark, tables: str, limit: int | None):
     """(correct, total) over the first ``limit`` images by name, computed without Spark."""
     lines = pq.read_table(os.path.join(tables, "label_lines.parquet")).to_pylist()
     labels = {}
@@ -27,14 +27,14 @@ def _brute_force(tables: str, limit: int | None):
     model = ChannelMeanClassifier()()
     correct = 0
     for r in chosen:
-        x = apply_steps(decode_png(r["content"]), DEFAULT_STEPS)[None]
+        x = apply_steps(plain_pixels(spark, r["content"]), DEFAULT_STEPS)[None]
         correct += int(np.argmax(model(x)[0]) == labels[r["file_name"]])
     return correct, len(chosen)
 
 
 @pytest.fixture(scope="module")
-def expected(sf_tiny):
-    return {"all": _brute_force(sf_tiny, None), "first25": _brute_force(sf_tiny, 25)}
+def expected(spark, sf_tiny):
+    return {"all": _brute_force(spark, sf_tiny, None), "first25": _brute_force(spark, sf_tiny, 25)}
 
 
 def test_single_matches_brute_force(spark, sf_tiny, expected):
@@ -80,7 +80,7 @@ def test_predict_logits_equals_scoring_each_image_alone(spark, sf_tiny):
     images = pq.read_table(os.path.join(sf_tiny, "val_images.parquet"), columns=["file_name", "content"]).to_pylist()
     model = ChannelMeanClassifier()()
     want = {
-        r["file_name"]: model(apply_steps(decode_png(r["content"]), DEFAULT_STEPS)[None])[0] for r in images
+        r["file_name"]: model(apply_steps(plain_pixels(spark, r["content"]), DEFAULT_STEPS)[None])[0] for r in images
     }
     files = spark.createDataFrame([(r["file_name"], r["content"]) for r in images], "name string, content binary")
     for batch_size, parts in ((1, 3), (7, 1), (256, 5)):

@@ -185,7 +185,7 @@ def test_any_format_decodes_lossy_and_palette_files(spark):
         ("plain.png", _cases()[0][1]),
     ]
     files = spark.createDataFrame(rows, "name string, content binary")
-    got = {r.name: r for r in im.decode_any_format(files).collect()}
+    got = {r.name: r for r in im.decode_images(files).collect()}
     assert set(got) == {n for n, _ in rows}
     jpg = np.frombuffer(got["photo.jpg"].data, dtype=np.uint8).reshape(16, 24, 3)
     assert np.abs(jpg.astype(int) - smooth.astype(int)).mean() < 6
@@ -195,21 +195,31 @@ def test_any_format_decodes_lossy_and_palette_files(spark):
     assert bytes(got["plain.png"].data) == _cases()[0][2].tobytes()
 
 
-def test_image_source_path_matches_png_decoder(spark, files, tmp_path):
-    png = {r.name: bytes(r.data) for r in im.decode_images(files).collect()}
-    folder = str(tmp_path / "staged")
-    assert im.stage_files(files, folder) == len(png)
-    decoded = im.decode_image_folder(spark, folder, recursive=True).collect()
-    by_name = {
-        bytes.fromhex(r.origin.split("/staged/", 1)[1].replace("/", "")).decode("utf-8"): bytes(r.data) for r in decoded
-    }
-    assert by_name == png
-
-
-def test_cut_off_header_is_named_as_a_broken_file():
-    import pytest
-
-    from infereval.functions.png import PngError, decode_png
-
-    with pytest.raises(PngError):
-        decode_png(b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR\x00\x00")
+def test_pixels_equal_those_of_the_image_source(spark, files, tmp_path):
+    for name, data, _ in _cases():
+        (tmp_path / name).write_bytes(data)
+    source = spark.read.format("image").load(str(tmp_path)).select("image.*").collect()
+    want = {}
+    for r in source:
+        px = np.frombuffer(r.data, dtype=np.uint8).reshape(-1, r.nChannels)
+        want[r.origin.rsplit("/", 1)[1]] = (np.repeat(px, 3, axis=1) if r.nChannels == 1 else px[:, 2::-1]).tobytes()
+    got = {r.name: bytes(r.data) for r in im.decode_images(files).collect()}
+    assert got == {**got, **want} and len(want) >= 4
+
+
+def test_cut_off_header_is_named_as_a_broken_file(spark):
+    # A made-up PNG file that ends inside its header.
+    cut = b"\x89PNG\r\n\x1a\n\x00\x00\x00\x0dIHDR\x00\x00"
+    for content in (cut, b"", None):
+        bad = spark.createDataFrame([("cut.png", content)], "name string, content binary")
+        with pytest.raises(Exception, match="cut.png"):
+            im.decode_images(bad).collect()
+
+
+def test_large_filtered_png_decodes_quickly(spark):
+    """500 x 375 pixels under all row filters take milliseconds."""
+    noise = np.random.default_rng(5).integers(0, 256, (375, 500, 3), dtype=np.uint8)
+    data = png_bytes(noise, 2)
+    files = spark.createDataFrame([(str(i), data) for i in range(20)], "name string, content binary").coalesce(1)
+    times = sorted(r.decode_seconds for r in im.with_pixels(files).select("decode_seconds", "data").collect())
+    assert times[10] < 0.05
