@@ -14,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 _CACHE: dict = {}
 
@@ -44,9 +45,9 @@ class ChannelMeanClassifier:
 
 @dataclass(frozen=True)
 class OnnxClassifier:
-    """A frozen classifier stored as an ONNX file readable on every executor."""
+    """A frozen classifier: an ONNX file that every executor can read, or the bytes of one."""
 
-    path: str
+    file: str | bytes
     input_name: str | None = None
     threads: int = 1
 
@@ -55,7 +56,7 @@ class OnnxClassifier:
 
         opts = onnxruntime.SessionOptions()
         opts.intra_op_num_threads = self.threads
-        session = onnxruntime.InferenceSession(self.path, opts, providers=["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(self.file, opts, providers=["CPUExecutionProvider"])
         name = self.input_name or session.get_inputs()[0].name
 
         def predict(batch: np.ndarray) -> np.ndarray:
@@ -64,6 +65,15 @@ class OnnxClassifier:
         return predict
 
 
+def stored_classifiers(model_files: DataFrame) -> dict[str, OnnxClassifier]:
+    """The classifiers in a table of ``model_name, content``, by name.
+
+    Their bytes pass through Spark's driver and are broadcast with the job that uses them, so
+    together they must fit into a worker's memory, as they must to be run there.
+    """
+    return {name: OnnxClassifier(bytes(content)) for name, content in model_files.select("model_name", "content").collect()}
+
+
 @dataclass(frozen=True)
 class CyclingGenerator:
     """A deterministic text generator that honours the generation settings.

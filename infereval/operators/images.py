@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from infereval.functions.decoding import decode_image
 from infereval.functions.imaging import (
     DEFAULT_STEPS,
     IMAGENET_MEAN,
@@ -26,6 +25,7 @@ from infereval.functions.imaging import (
     ToTensor,
     apply_steps,
 )
+from infereval.functions.jvm import decode_image
 
 RASTER_SCHEMA = "name string, height int, width int, data binary"
 TENSOR_SCHEMA = "name string, shape array<int>, tensor array<float>"

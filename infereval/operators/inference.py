@@ -85,6 +85,41 @@ def predict_logits(
     return decode_images(files, name, content).mapInPandas(run, "name string, logits array<float>")
 
 
+def classify_images(
+    files: DataFrame, models: dict, forms: dict | None = None, batch_size: int = 64,
+    name: str = "name", content: str = "content",
+) -> DataFrame:
+    """Every image's predicted classes under several models, from one decoding pass.
+
+    Returns ``name, predictions``, the latter an array of ``model_name, form, prediction``. Images are
+    resized and cropped as in the default steps; ``forms`` then maps names to functions that alter
+    the (224, 224, 3) raster before it becomes a tensor (by default one form that leaves it alone).
+    """
+    changes = forms or {"none": _unchanged}
+    crop, finish = DEFAULT_STEPS[:2], DEFAULT_STEPS[2:]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ready = {model_name: load(factory) for model_name, factory in models.items()}
+        for b in batches:
+            for i in range(0, len(b), batch_size):
+                part = b.iloc[i : i + batch_size]
+                crops = [apply_steps(raster(*size), crop) for size in zip(part["height"], part["width"], part["data"])]
+                found: list[list[dict]] = [[] for _ in crops]
+                for form, change in changes.items():
+                    tensors = np.stack([apply_steps(change(image), finish) for image in crops])
+                    for model_name, model in ready.items():
+                        for row, prediction in zip(found, _top1(np.asarray(model(tensors)))):
+                            row.append({"model_name": model_name, "form": form, "prediction": int(prediction)})
+                yield pd.DataFrame({"name": part["name"].values, "predictions": found})
+
+    schema = "name string, predictions array<struct<model_name:string,form:string,prediction:int>>"
+    return decode_images(files, name, content).mapInPandas(run, schema)
+
+
+def _unchanged(image: np.ndarray) -> np.ndarray:
+    return image
+
+
 def timed_inference(
     batched: DataFrame,
     factory,

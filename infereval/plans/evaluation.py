@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from infereval.functions.tokenizers import TokenCounter
-from infereval.models import ChannelMeanClassifier, CyclingGenerator
+from infereval.models import ChannelMeanClassifier, CyclingGenerator, stored_classifiers
 from infereval.operators import candidates as cand
 from infereval.operators import inference as inf
 from infereval.operators import labels as lb
@@ -50,11 +51,13 @@ def labelled_folder(spark: SparkSession, image_dir: str, label_file: str) -> Lab
     return LabelledFolder(files, fl.read_text_lines(spark, label_file))
 
 
-def _folder(spark: SparkSession, tables: str | LabelledFolder) -> LabelledFolder:
+def _folder(
+    spark: SparkSession, tables: str | LabelledFolder, images: str = "val_images", lines: str = "label_lines"
+) -> LabelledFolder:
     if isinstance(tables, LabelledFolder):
         return tables
-    files = read_table(spark, tables, "val_images").select(F.col("file_name").alias("name"), "content")
-    return LabelledFolder(files, read_table(spark, tables, "label_lines"))
+    files = read_table(spark, tables, images).select(F.col("file_name").alias("name"), "content")
+    return LabelledFolder(files, read_table(spark, tables, lines))
 
 
 def labelled_names(folder: LabelledFolder, limit: int | None = IMAGE_LIMIT, numbered: bool = True) -> DataFrame:
@@ -320,3 +323,80 @@ def evaluate_generator(
     cols = ["num_requests", "total_num_tokens", "elapsed_time", "requests_per_second", "tokens_per_second",
             "seconds_per_request", *types]
     return parts.agg(*[F.max(c).alias(c) for c in cols])
+
+
+# ---------------------------------------------------------------- stored classifiers on photos
+
+
+def _grey(image: np.ndarray) -> np.ndarray:
+    level = np.rint(image @ np.array([0.299, 0.587, 0.114])).astype(np.uint8)
+    return np.repeat(level[:, :, None], 3, axis=2)
+
+
+def _covered(image: np.ndarray) -> np.ndarray:
+    image = image.copy()
+    image[56:168, 56:168] = 0
+    return image
+
+
+#: Ways of spoiling a photo, as functions of its (224, 224, 3) raster.
+PHOTO_FORMS = {
+    "none": lambda image: image,
+    "mirrored": lambda image: image[:, ::-1],
+    "grey": _grey,
+    "dark": lambda image: image >> 1,
+    "covered": _covered,
+}
+
+
+def evaluate_classifier_robustness(
+    spark: SparkSession, tables_dir: str | LabelledFolder, models: dict | None = None, forms: dict | None = None,
+    batch_size: int = 64,
+) -> DataFrame:
+    """Accuracy of each model on photos as they are (form ``none``) and spoiled in several ways.
+
+    ``lost`` counts the photos that are predicted correctly as they are, but not in the form at hand.
+    Photos come from the tables ``photos`` and ``photo_labels`` or from :func:`labelled_folder`; models
+    from the table ``model_files`` unless given by name. All models and forms share one decoding pass.
+    A photo without a label and a file that is no image fail the job, named. ``forms`` adds to the
+    default ones or replaces them.
+    """
+    return _accuracy_by_form(spark, tables_dir, models, PHOTO_FORMS | (forms or {}), batch_size)
+
+
+def evaluate_classifier_onnx(
+    spark: SparkSession, tables_dir: str | LabelledFolder, models: dict | None = None, batch_size: int = 64
+) -> DataFrame:
+    """Accuracy of each model over all photos; see :func:`evaluate_classifier_robustness` for the inputs."""
+    forms = {"none": PHOTO_FORMS["none"]}
+    return _accuracy_by_form(spark, tables_dir, models, forms, batch_size).drop("form", "lost")
+
+
+def _accuracy_by_form(
+    spark: SparkSession, tables_dir: str | LabelledFolder, models: dict | None, forms: dict, batch_size: int
+) -> DataFrame:
+    if models is None:
+        if isinstance(tables_dir, LabelledFolder):
+            raise ValueError("a folder of images needs models")
+        models = stored_classifiers(read_table(spark, tables_dir, "model_files"))
+    folder = _folder(spark, tables_dir, "photos", "photo_labels")
+    files = folder.files if isinstance(tables_dir, LabelledFolder) else rg.spread(folder.files, "name")
+    scored = inf.classify_images(files, models, forms, batch_size)
+    labelled = lb.attach_labels(scored, fl.read_ground_truth(folder.label_lines))
+    plain = F.filter("predictions", lambda p: p["form"] == "none")
+    each = labelled.select(
+        "label", F.map_from_arrays(plain["model_name"], plain["prediction"]).alias("_plain"), F.inline("predictions")
+    )
+    right = F.col("prediction") == F.col("label")
+    counts = each.groupBy("model_name", "form").agg(
+        F.count_if(right).alias("correct"), F.count(F.lit(1)).alias("total"),
+        F.count_if(~right & (F.col("_plain")[F.col("model_name")] == F.col("label"))).alias("lost"),
+    )
+    asked = spark.createDataFrame([(m, form) for m in models for form in forms] or [("", "")], "model_name string, form string")
+    zero = F.lit(0).cast("bigint")
+    return asked.where(F.lit(bool(models))).join(counts, ["model_name", "form"], "left").select(
+        "model_name", "form",
+        F.coalesce("correct", zero).alias("correct"), F.coalesce("total", zero).alias("total"),
+        F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("accuracy"),
+        F.coalesce("lost", zero).alias("lost"),
+    )

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infereval.functions.jvm import cut_json, scan_json
 from infereval.operators.ordering import with_ordinal
+from infereval.operators.rouge import spread
+from infereval.sources.files import list_files
 
 #: An image-chat record with its nested turns.
 CHAT_RECORD_SCHEMA = "id string, image string, conversations array<struct<`from`:string,value:string>>"
-#: Schema of an image-chat corpus file: a JSON array of records.
-CHAT_FILE_SCHEMA = (
-    "array<struct<id:string,image:string,conversations:array<struct<`from`:string,value:string>>>>"
-)
+#: Bytes of a JSON array that one task reads.
+STRETCH_BYTES = 32 << 20
 
 
 def read_qa_pairs(qa: DataFrame) -> DataFrame:
@@ -49,19 +51,63 @@ def read_chat_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("record_no", "id", "image", "conversations")
 
 
-def read_chat_json(spark: SparkSession, path: str) -> DataFrame:
+def _enter_stretches(scans: pd.DataFrame) -> pd.DataFrame:
+    """State, depth and number of objects before each stretch of one file, from those of the earlier ones."""
+    state = depth = before = 0
+    rows = []
+    for scan in scans.sort_values("offset").itertuples():
+        end = scan.ends[state]
+        rows.append((scan.file, scan.offset, scan.length, state, depth, before))
+        before += dict(end["opened"]).get(1 - depth, 0)
+        state, depth = end["state"], depth + end["depth"]
+    return pd.DataFrame(rows, columns=["file", "offset", "length", "state", "depth", "before"])
+
+
+def read_chat_json(spark: SparkSession, path: str, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """Read chat files holding one JSON array each as ``chat_records`` rows.
 
-    ``record_no`` follows file path and array position, so it matches array order. A file is
-    parsed by one task, so very large corpora are better stored as JSON Lines
-    (:func:`read_chat_lines`) or Parquet.
+    ``path`` is a file or a folder of files, those named ``_...`` or ``....`` aside; ``record_no`` follows file path and array position. Several
+    tasks share a large file: each reads a stretch of it, once to learn how nesting and strings
+    stand at its end and, when that is known for all stretches before it, once more to cut out the
+    records that begin there. So an array may be laid out in lines or not. Text that is not a valid
+    JSON array of objects fails the job, naming the file.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_doc")
+    visible = ~F.col("file_name").rlike("^[_.]")  # skips what Spark itself writes beside its output
+    listed = list_files(spark, path).where(visible).select(F.col("file_path").alias("file"), F.col("byte_length").alias("length"))
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("length"), F.lit(stretch_bytes).cast("bigint"))
+    stretches = spread(listed.select("file", F.explode(starts).alias("offset")).withColumn("length", F.lit(stretch_bytes).cast("bigint")))
+    scans = stretches.withColumn("ends", scan_json(spark, F.col("file"), F.col("offset"), F.col("length")))
+    entered = scans.groupBy("file").applyInPandas(
+        _enter_stretches, "file string, offset long, length long, state int, depth int, before long"
     )
-    arr = F.from_json(F.col("_doc"), CHAT_FILE_SCHEMA)
-    exploded = whole.select(
-        "_file", F.posexplode(arr.alias("_arr")).alias("_pos", "_rec")
-    ).select("_file", "_pos", "_rec.*")
-    numbered = with_ordinal(exploded, ["_file", "_pos"], ord_col="record_no")
-    return numbered.select("record_no", "id", "image", "conversations")
+    records = spread(entered).select(
+        "file", "before",
+        F.posexplode(cut_json(spark, *map(F.col, ["file", "offset", "length", "state", "depth"]))).alias("_pos", "_json"),
+    )
+    strict = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+    chats = records.select(
+        "file", (F.col("before") + F.col("_pos")).alias("record_no"),
+        F.from_json("_json", CHAT_RECORD_SCHEMA, strict).alias("_chat"),
+    ).select("file", "record_no", "_chat.*")
+    files = listed.count()
+    if files > 1:
+        chats = with_ordinal(chats, ["file", "record_no"], ord_col="_all").withColumn("record_no", F.col("_all"))
+    return chats.select("record_no", "id", "image", "conversations")
+
+
+def write_chats(chats: DataFrame, path: str, layout: str = "lines") -> None:
+    """Write ``record_no, id, image, conversations`` rows in order as one JSON file in a new folder.
+
+    ``layout`` is ``array`` for one JSON array or ``lines`` for one record a line. ``record_no`` itself is
+    not written; nulls are.
+    """
+    if layout not in ("array", "lines"):
+        raise ValueError(f"layout must be 'array' or 'lines', got {layout!r}")
+    record = F.to_json(F.struct("id", "image", "conversations"), {"ignoreNullFields": "false"})
+    rows = chats.select(F.lit(1).alias("part"), "record_no", record.alias("value"))
+    if layout == "array":
+        first = chats.agg(F.min("record_no")).first()[0]
+        comma = F.when(F.col("record_no") > F.lit(first), ",").otherwise("")
+        frame = chats.sparkSession.createDataFrame([(0, 0, "["), (2, 0, "]")], "part int, record_no long, value string")
+        rows = rows.withColumn("value", F.concat(comma, "value")).unionByName(frame)
+    rows.repartition(1).sortWithinPartitions("part", "record_no").select("value").write.text(path)
