@@ -15,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from infereval.models import stored_classifiers
 from infereval.operators import candidates as cand
 from infereval.operators import rouge as rg
+from infereval.operators.inference import classify_images
 from infereval.session import new_output_dir
+from infereval.sources.files import read_class_names
+from infereval.sources.tables import read_table
 from infereval.streaming.epochs import EpochTable
 
 
@@ -257,3 +261,48 @@ def stream_generation_scores(
 
     _run(_stream(spark, tables_dir, "generations", max_files), handle, ckpt)
     return results.latest(SCORE_SCHEMA, ["gen_id"])
+
+
+PHOTO_CLASSES = "file_path string, file_name string, prediction int"
+
+
+def classify_arriving_images(
+    arriving: DataFrame, model, classes: DataFrame, output_dir: str, checkpoint_dir: str | None = None
+) -> DataFrame:
+    """Predicted classes of a stream of images (``file_path, file_name, content``), kept as a table.
+
+    Any stream with these columns will do, such as Spark's ``binaryFile`` source on a folder. A path is
+    classified once: the state store remembers it, so one that arrives again is dropped, and a repeated
+    micro-batch overwrites its own rows. ``prediction`` is the index of the largest logit,
+    ``predicted_name`` its name in ``classes`` (``class_id, class_name``). An undecodable file stops the
+    stream, named by its path.
+    """
+    spark = arriving.sparkSession
+    results = EpochTable(spark, f"{output_dir}/predictions")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        scored = classify_images(batch, {"model": model}, name="file_path").select(
+            F.col("name").alias("file_path"), F.get("predictions", F.lit(0)).prediction.alias("prediction")
+        )
+        results.write(batch.select("file_path", "file_name").join(scored, "file_path"), epoch_id)
+
+    _run(arriving.dropDuplicates(["file_path"]), handle, checkpoint_dir or f"{output_dir}/_checkpoint")
+    names = F.broadcast(classes.select(F.col("class_id").alias("prediction"), F.col("class_name").alias("predicted_name")))
+    return results.read_all(PHOTO_CLASSES).drop("epoch").join(names, "prediction", "left").select(
+        "file_path", "file_name", "prediction", "predicted_name"
+    )
+
+
+def stream_photo_predictions(
+    spark: SparkSession, tables_dir: str, model: str = "convnet-a", output_dir: str | None = None,
+    checkpoint_dir: str | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Classes of photos as they land, by one of the stored models, with their names."""
+    files = read_table(spark, tables_dir, "model_files").where(F.col("model_name") == model)
+    known = stored_classifiers(files)
+    if model not in known:
+        raise ValueError(f"no model file is named {model!r}")
+    photos = _stream(spark, tables_dir, "photos", max_files).select("file_path", "file_name", "content")
+    base, checkpoint = _dirs(spark, "photo_predictions", output_dir, checkpoint_dir)
+    classes = read_class_names(read_table(spark, tables_dir, "class_list"))
+    return classify_arriving_images(photos, known[model], classes, base, checkpoint)
