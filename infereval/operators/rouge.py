@@ -9,14 +9,13 @@ those run in one Arrow-batched pandas UDF over the token arrays. With ``h`` hits
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from infereval.functions.hashing import fast_unit
 from infereval.functions.lcs import lcs_length, summary_lcs_hits
 from infereval.functions.text import ROUGE_TOKEN_PATTERN, ngrams, rouge_tokens, split_lines
 from infereval.session import cut_lineage, shuffle_partitions
@@ -327,186 +326,150 @@ def corpus_mean(scores: DataFrame, by: str = "run_id", types: Sequence[str] = RO
     )
 
 
-#: Rows a bootstrap bucket aims to hold; a group's rows are hashed into enough buckets.
-BOOTSTRAP_BUCKET_ROWS = 200_000
+#: Parts that a group's distinct scores are dealt to, so that several tasks share a large group.
+BOOTSTRAP_PARTS = 16
 
-#: Most buckets one group is cut into, which bounds the per-group table of draw counts.
-BOOTSTRAP_MAX_BUCKETS = 4096
+#: Drawn counts held at once inside one part.
+_COUNTS_PER_CHUNK = 4_000_000
 
-#: Groups up to this many are joined to their rows by broadcast; more use a shuffle join.
-BOOTSTRAP_BROADCAST_GROUPS = 200_000
+_SEED_MASK = (1 << 64) - 1
 
-#: Type of cross-task sums of scores: exact, so any order of combining gives the same total.
-EXACT_SUM = "decimal(38,18)"
 
-#: Index draws generated at once inside one bucket.
-_DRAWS_PER_CHUNK = 4_000_000
+def _distinct_scores(scores: DataFrame, by: str, types: Sequence[str], seed: int) -> DataFrame:
+    """How often each group has each score, as ``by, _type, _value, _rows``, dealt to parts ``_part``.
+
+    Scores repeat (they are ratios of small numbers), so this table grows far slower than the rows,
+    and resampling it is exact: rows with equal scores are interchangeable.
+    """
+    each = scores.select(by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_type"), F.col(t).cast("double").alias("_value")) for i, t in enumerate(types)
+    ])).alias("_score")).select(by, "_score.*")
+    counted = each.groupBy(by, "_type", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    return counted.select(
+        "*", F.pmod(F.xxhash64("_value"), F.lit(BOOTSTRAP_PARTS)).cast("int").alias("_part"),
+        F.xxhash64(F.lit(seed), F.col(by)).alias("_seed"),
+    )
+
+
+def _generator(rows: pd.DataFrame, *labels: int) -> np.random.Generator:
+    return np.random.default_rng([int(rows["_seed"].iloc[0]) & _SEED_MASK, *labels])
 
-_SEED_MASK = (1 << 64) - 1
 
+def _part_row(by: str, rows: pd.DataFrame, sums: np.ndarray, drawn: np.ndarray, seen: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({
+        by: rows[by].iloc[:1], "_part": rows["_part"].iloc[:1], "_sums": [sums.tobytes()],
+        "_drawn": [drawn.tobytes()], "_seen": [seen.tobytes()],
+    })
 
-def _split_draws(resamples: int, by: str, by_type: str):
-    """Per group: how many of each resample's n draws land in each bucket (multinomial).
 
-    Bucket sizes are split by successive binomials, so every resample's counts add up to
-    exactly n and each draw falls in a bucket with probability (bucket size) / n.
+def _weighted(rows: pd.DataFrame, draw, resamples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per resample: sum of the drawn scores, number drawn, and number drawn that are not null.
+
+    ``draw(lo, hi, counts)`` gives how often each distinct score is drawn in resamples ``lo`` to ``hi``.
     """
-    import numpy as np
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bk", kind="stable")
-        sizes = pdf["_c"].to_numpy(dtype=np.int64)
-        rng = np.random.default_rng([int(pdf["_seed"].iloc[0]) & _SEED_MASK, 1])
-        left = np.full(resamples, sizes.sum(), dtype=np.int64)
-        rest = int(sizes.sum())
-        counts = []
-        for size in sizes:
-            k = left if rest == size else rng.binomial(left, size / rest)
-            counts.append(k.astype(np.int32))
-            left = left - k
-            rest -= int(size)
-        return pd.DataFrame({
-            by: pdf[by].to_numpy(), "_bk": pdf["_bk"].to_numpy(), "_seed": pdf["_seed"].to_numpy(),
-            "_k": counts,
-        })
-
-    return run, f"{by} {by_type}, _bk int, _seed bigint, _k array<int>"
-
-
-def _bucket_sums(resamples: int, by: str, by_type: str, key: str, types: Sequence[str]):
-    """Per bucket: for every resample, draw its count of rows uniformly with replacement from
-    the bucket and sum each type over the drawn rows (nulls are skipped and not counted)."""
-    import numpy as np
-
-    def run(rows: pd.DataFrame, split: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or split.empty:
-            return pd.DataFrame({by: [], "_b": [], **{f"_s{t}": [] for t in types}, **{f"_c{t}": [] for t in types}})
-        # Row order from the shuffle is arbitrary: sort so the draws pick the same rows every run.
-        rows = rows.sort_values([key, *types], kind="stable", na_position="first")
-        values = rows[list(types)].to_numpy(dtype=np.float64, na_value=np.nan)
-        present = ~np.isnan(values)
-        values = np.where(present, values, 0.0)
-        counts = np.asarray(split["_k"].iloc[0], dtype=np.int64)
-        bucket = int(split["_bk"].iloc[0])
-        rng = np.random.default_rng([int(split["_seed"].iloc[0]) & _SEED_MASK, 2, bucket])
-        sums = np.zeros((resamples, len(types)))
-        seen = np.zeros((resamples, len(types)), dtype=np.int64)
-        m = len(rows)
-        b0 = 0
-        while b0 < resamples:
-            # A run of resamples whose draws fit in one chunk (at least one resample).
-            total, b1 = 0, b0
-            while b1 < resamples and (b1 == b0 or total + counts[b1] <= _DRAWS_PER_CHUNK):
-                total += counts[b1]
-                b1 += 1
-            idx = rng.integers(0, m, size=total)
-            owner = np.repeat(np.arange(b1 - b0), counts[b0:b1])
-            for i in range(len(types)):
-                sums[b0:b1, i] = np.bincount(owner, weights=values[idx, i], minlength=b1 - b0)
-                seen[b0:b1, i] = np.bincount(owner, weights=present[idx, i], minlength=b1 - b0)
-            b0 = b1
-        out = {by: np.repeat(rows[by].iloc[0], resamples), "_b": np.arange(resamples, dtype=np.int32)}
+    rows = rows.sort_values("_value", na_position="last")  # the shuffle's order must not matter
+    values, counts = rows["_value"].to_numpy(), rows["_rows"].to_numpy()
+    present = ~np.isnan(values)
+    sums, drawn, seen = np.zeros(resamples), np.zeros(resamples, np.int64), np.zeros(resamples, np.int64)
+    step = max(1, _COUNTS_PER_CHUNK // len(values))
+    for lo in range(0, resamples, step):
+        hi = min(lo + step, resamples)
+        times = draw(lo, hi, counts)
+        sums[lo:hi] = times[:, present] @ values[present]
+        drawn[lo:hi], seen[lo:hi] = times.sum(axis=1), times[:, present].sum(axis=1)
+    return sums, drawn, seen
+
+
+def _combine_parts(parts: DataFrame, by: str, types: Sequence[str], resamples: int) -> DataFrame:
+    """Means per group and resample from its parts, added in a fixed order; null where nothing was drawn."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_part")
+        sums, drawn, seen = (
+            sum(np.frombuffer(part, dtype=kind).reshape(len(types), resamples) for part in rows[name])
+            for name, kind in (("_sums", np.float64), ("_drawn", np.int64), ("_seen", np.int64))
+        )
+        out = {by: np.repeat(rows[by].iloc[:1].to_numpy(), resamples), "_b": np.arange(resamples, dtype=np.int32)}
         for i, t in enumerate(types):
-            out[f"_s{t}"] = sums[:, i]
-            out[f"_c{t}"] = seen[:, i]
-        return pd.DataFrame(out)
+            out[t] = pd.Series(sums[i] / np.maximum(seen[i], 1)).astype(object).where(seen[i] > 0, None)
+        return pd.DataFrame(out | {"_draws": drawn[0]})
+
+    kind = parts.schema[by].dataType.simpleString()
+    columns = "".join(f"`{t}` double, " for t in types)
+    return parts.groupBy(by).applyInPandas(run, f"`{by}` {kind}, _b int, {columns}_draws bigint")
 
-    schema = ", ".join(
-        [f"{by} {by_type}", "_b int"] + [f"_s{t} double" for t in types] + [f"_c{t} bigint" for t in types]
-    )
-    return run, schema
+
+def _part_schema(scores: DataFrame, by: str) -> str:
+    return f"`{by}` {scores.schema[by].dataType.simpleString()}, _part int, _sums binary, _drawn binary, _seen binary"
+
+
+def _check(resamples: int, types: Sequence[str]) -> list[str]:
+    if resamples < 1:
+        raise ValueError(f"resamples must be positive, got {resamples}")
+    if not types:
+        raise ValueError("at least one score column is needed")
+    return list(types)
 
 
 def bootstrap_means(
-    scores: DataFrame,
-    key: str,
-    by: str = "run_id",
-    types: Sequence[str] = ROUGE_TYPES,
-    resamples: int = 1000,
-    seed: int = 0,
-    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
+    scores: DataFrame, by: str = "run_id", types: Sequence[str] = ROUGE_TYPES, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """``(by, _b, <type>..., _draws)``: the mean of each type in each of ``resamples`` bootstrap
     resamples per group, and the number of rows drawn (always the group's row count n).
 
-    Each resample draws n rows uniformly with replacement, in two exact steps: a group's rows
-    are hashed on ``key`` into buckets of about ``bucket_rows`` rows; a small per-group job
-    splits each resample's n draws over the buckets (multinomial on bucket sizes); then each
-    bucket draws its share uniformly from its own rows, next to the data, and only B partial
-    sums per bucket are shuffled. Nothing is sent to one task but a bounded bucket, and no
-    per-draw row is ever shuffled or joined. Draws come from generators seeded by
-    ``(seed, group, bucket)``, so the result does not depend on partitioning.
+    A resample draws n rows uniformly with replacement. Rows of equal score are interchangeable, so
+    how often each distinct score is drawn follows a multinomial distribution, which is drawn
+    directly: the cost depends on the number of distinct scores, not of rows. Each type is resampled
+    on its own; nulls are drawn, but not counted in the mean. Draws come from generators seeded by
+    ``(seed, group)``, so neither partitioning nor the number of rows changes how they are made.
     """
-    if resamples < 1:
-        raise ValueError(f"resamples must be positive, got {resamples}")
-    types = list(types)
-    if not types:
-        raise ValueError("at least one score column is needed")
-    # The scores are read several times below (sizes, buckets): store them once.
-    stored = cut_lineage(scores.select(by, key, *types))
-    by_type = stored.schema[by].dataType.simpleString()
-    sizes = stored.groupBy(by).agg(F.count(F.lit(1)).alias("_n")).select(
-        by,
-        F.least(
-            F.lit(BOOTSTRAP_MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)))
-        ).cast("int").alias("_nb"),
-        F.xxhash64(F.lit(seed), F.col(by)).alias("_seed"),
-    )
-    # One row per group: broadcast only when the number of groups is known to be small.
-    side = F.broadcast(sizes) if sizes.count() <= BOOTSTRAP_BROADCAST_GROUPS else sizes
-    rows = stored.join(side, by).withColumn("_bk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")).cast("int"))
-    counts = rows.groupBy(by, "_bk", "_seed").agg(F.count(F.lit(1)).alias("_c"))
-    split_fn, split_schema = _split_draws(resamples, by, by_type)
-    splits = counts.groupBy(by).applyInPandas(split_fn, split_schema)
-    sums_fn, sums_schema = _bucket_sums(resamples, by, by_type, key, types)
-    partial = (
-        rows.select(by, "_bk", key, *types)
-        .groupBy(by, "_bk")
-        .cogroup(splits.groupBy(by, "_bk"))
-        .applyInPandas(sums_fn, sums_schema)
-    )
-    # Bucket sums are added as exact decimals, so the result does not depend on the order
-    # in which tasks combine them.
-    totals = partial.groupBy(by, "_b").agg(
-        *[F.sum(F.col(f"_s{t}").cast(EXACT_SUM)).alias(f"_s{t}") for t in types],
-        *[F.sum(f"_c{t}").alias(f"_c{t}") for t in types],
-    )
-    return totals.select(
-        by,
-        "_b",
-        *[F.try_divide(F.col(f"_s{t}"), F.col(f"_c{t}")).cast("double").alias(t) for t in types],
-        (F.greatest(*[F.col(f"_c{t}") for t in types]) if len(types) > 1 else F.col(f"_c{types[0]}")).alias("_draws"),
-    )
+    types = _check(resamples, types)
+    counted = cut_lineage(_distinct_scores(scores, by, types, seed))  # read for sizes and for draws
+    sizes = counted.groupBy(by, "_type", "_part").agg(F.sum("_rows").alias("_size")).groupBy(by).agg(
+        F.collect_list(F.struct("_type", "_part", "_size")).alias("_sizes")
+    ).withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(BOOTSTRAP_PARTS - 1))))
+
+    def run(rows: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame({c: [] for c in (by, "_part", "_sums", "_drawn", "_seen")})
+        part = int(rows["_part"].iloc[0])
+        held = np.zeros((len(types), BOOTSTRAP_PARTS), dtype=np.int64)
+        for size in sizes["_sizes"].iloc[0]:
+            held[size["_type"], size["_part"]] = size["_size"]
+        found = np.zeros((3, len(types), resamples), dtype=object)
+        for i, mine in rows.groupby("_type"):
+            # First all parts' shares of the n draws, the same in every part; then this part's own.
+            n = held[i].sum()
+            share = _generator(rows, 1, i).multinomial(n, held[i] / n, size=resamples)[:, part]
+            rng = _generator(rows, 2, i, part)
+            found[:, i] = _weighted(
+                mine, lambda lo, hi, counts: rng.multinomial(share[lo:hi], counts / counts.sum()), resamples
+            )
+        return _part_row(by, rows, found[0].astype(np.float64), found[1].astype(np.int64), found[2].astype(np.int64))
+
+    parts = counted.groupBy(by, "_part").cogroup(sizes.groupBy(by, "_part")).applyInPandas(run, _part_schema(scores, by))
+    return _combine_parts(parts, by, types, resamples)
 
 
 def bootstrap_median(
-    scores: DataFrame,
-    key: str,
-    by: str = "run_id",
-    types: Sequence[str] = ROUGE_TYPES,
-    resamples: int = 1000,
-    seed: int = 0,
-    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
+    scores: DataFrame, by: str = "run_id", types: Sequence[str] = ROUGE_TYPES, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Median over ``resamples`` bootstrap means per group: the default corpus score.
 
-    Resampling is exact (n draws with replacement per resample, see :func:`bootstrap_means`);
-    its cost grows with n * resamples random draws but only with buckets * resamples shuffled
-    rows. :func:`poisson_bootstrap_median` is a cheaper approximation.
+    Resampling is exact: n draws with replacement per resample, see :func:`bootstrap_means`.
+    :func:`poisson_bootstrap_median` is a cheaper approximation.
     """
-    means = bootstrap_means(scores, key, by, types, resamples, seed, bucket_rows)
+    means = bootstrap_means(scores, by, types, resamples, seed)
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])
 
 
 def bootstrap_interval(
     scores: DataFrame,
-    key: str,
     by: str = "run_id",
     types: Sequence[str] = ROUGE_TYPES,
     resamples: int = 1000,
     seed: int = 0,
     confidence: float = 0.95,
-    bucket_rows: int = BOOTSTRAP_BUCKET_ROWS,
 ) -> DataFrame:
     """``(by, rouge_type, low, mid, high)``: percentiles of the bootstrap means of each type.
 
@@ -518,7 +481,7 @@ def bootstrap_interval(
     if not 0.0 < confidence < 1.0:
         raise ValueError(f"confidence must lie in (0, 1), got {confidence}")
     types = list(types)
-    means = bootstrap_means(scores, key, by, types, resamples, seed, bucket_rows)
+    means = bootstrap_means(scores, by, types, resamples, seed)
     tail = (1.0 - confidence) / 2.0
     long = means.select(
         by,
@@ -530,48 +493,25 @@ def bootstrap_interval(
     )
 
 
-def _poisson_one_cdf(limit: int = 16) -> list[float]:
-    """Cumulative probabilities of a Poisson(1) count: P(K <= k) for k = 0 .. limit."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(limit + 1):
-        total += term
-        out.append(total)
-        term /= k + 1
-    return out
-
-
-def poisson_weight(u: Column) -> Column:
-    """A Poisson(1) count from a uniform number, by inverting the cumulative distribution."""
-    expr = None
-    cdf = _poisson_one_cdf()
-    for k in range(len(cdf) - 1, -1, -1):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr if expr is not None else F.lit(len(cdf)))
-    return expr
-
-
 def poisson_bootstrap_median(
-    scores: DataFrame,
-    key: str,
-    by: str = "run_id",
-    types: Sequence[str] = ROUGE_TYPES,
-    resamples: int = 1000,
-    seed: int = 0,
+    scores: DataFrame, by: str = "run_id", types: Sequence[str] = ROUGE_TYPES, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Median over resamples of Poisson(1)-weighted means per group (an approximation).
 
-    Every row draws its own weight for every resample from a hash of
-    ``(seed, key, resample)``; weighted sums are combined map-side, so only one partial sum
-    per task, group and resample is shuffled. Resamples whose weights are all 0 are skipped.
+    The weights of c rows of equal score add up to a Poisson(c) count, so one count is drawn for each
+    distinct score and resample, inside the task that holds the score. Resamples whose weights are
+    all 0 are skipped.
     """
-    weighted = scores.select(
-        by, key, *types, F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("_b")
-    ).withColumn("_w", poisson_weight(fast_unit(seed, F.col(key), F.col("_b"))))
-    # Double sums: the order in which tasks combine them can move a mean in its last bits,
-    # far inside this approximation's error; exact sums would double the cost of n x B terms.
-    sums = weighted.groupBy(by, "_b").agg(
-        F.sum("_w").alias("_wt"), *[F.sum(F.col(t) * F.col("_w")).alias(t) for t in types]
-    )
-    means = sums.where(F.col("_wt") > 0).select(
-        by, "_b", *[(F.col(t) / F.col("_wt")).alias(t) for t in types]
-    )
+    types = _check(resamples, types)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.zeros((3, len(types), resamples), dtype=object)
+        for i, mine in rows.groupby("_type"):
+            rng = _generator(rows, 3, i, int(rows["_part"].iloc[0]))
+            found[:, i] = _weighted(mine, lambda lo, hi, counts: rng.poisson(counts, (hi - lo, len(counts))), resamples)
+        return _part_row(by, rows, found[0].astype(np.float64), found[1].astype(np.int64), found[2].astype(np.int64))
+
+    counted = _distinct_scores(scores, by, types, seed)
+    parts = counted.groupBy(by, "_part").applyInPandas(run, _part_schema(scores, by))
+    means = _combine_parts(parts, by, types, resamples)
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])

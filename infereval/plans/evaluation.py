@@ -314,7 +314,7 @@ def evaluate_generator(
     pairs = cand.pair_predictions(gens).join(gens.select("gen_id", "run_id"), "gen_id")
     types = ["rouge1", "rouge2", "rougeL"]
     scored = rg.rouge_scores(rg.spread(pairs, "gen_id"), types)
-    rouge = rg.bootstrap_median(scored.select("gen_id", "run_id", *types), "gen_id", types=types,
+    rouge = rg.bootstrap_median(scored.select("gen_id", "run_id", *types), types=types,
                                 resamples=resamples, seed=seed)
     parts = (
         report.unionByName(latency.select("seconds_per_request"), allowMissingColumns=True)

@@ -103,7 +103,7 @@ def rouge_corpus_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rouge_bootstrap(spark: SparkSession, tables_dir: str, resamples: int = 1000, seed: int = 0) -> DataFrame:
     """Corpus ROUGE of each run as the median of bootstrap means."""
     per_row = scored(spark, tables_dir).select("gen_id", "run_id", *TYPES)
-    return rg.bootstrap_median(per_row, "gen_id", resamples=resamples, seed=seed).select("run_id", *TYPES)
+    return rg.bootstrap_median(per_row, resamples=resamples, seed=seed).select("run_id", *TYPES)
 
 
 def rouge_bootstrap_interval(
@@ -115,7 +115,7 @@ def rouge_bootstrap_interval(
     would move on another draw of requests of the same size.
     """
     per_row = scored(spark, tables_dir).select("gen_id", "run_id", *TYPES)
-    return rg.bootstrap_interval(per_row, "gen_id", resamples=resamples, seed=seed, confidence=confidence)
+    return rg.bootstrap_interval(per_row, resamples=resamples, seed=seed, confidence=confidence)
 
 
 def rouge_poisson_bootstrap(
@@ -123,7 +123,7 @@ def rouge_poisson_bootstrap(
 ) -> DataFrame:
     """Approximate bootstrap ROUGE per run with Poisson(1) row weights."""
     per_row = scored(spark, tables_dir).select("gen_id", "run_id", *TYPES)
-    return rg.poisson_bootstrap_median(per_row, "gen_id", resamples=resamples, seed=seed).select(
+    return rg.poisson_bootstrap_median(per_row, resamples=resamples, seed=seed).select(
         "run_id", *TYPES
     )
 
@@ -138,7 +138,7 @@ def generation_run_summary(
     gens = read_table(spark, tables_dir, "generations")
     speed = m.generation_throughput(gens)
     per_row = scored(spark, tables_dir).select("gen_id", "run_id", *TYPES)
-    quality = rg.bootstrap_median(per_row, "gen_id", resamples=resamples, seed=seed)
+    quality = rg.bootstrap_median(per_row, resamples=resamples, seed=seed)
     runs = read_table(spark, tables_dir, "bench_runs").select("run_id", "model_name")
     summary = (
         speed.join(quality, "run_id", "left")

@@ -226,7 +226,7 @@ def _toy_scores(spark, sizes):
 def test_every_resample_draws_n_rows(spark):
     sizes = [1, 2, 7, 300]
     scores = _toy_scores(spark, sizes)
-    means = rg.bootstrap_means(scores, "key", by="grp", types=["a", "b"], resamples=40, bucket_rows=16)
+    means = rg.bootstrap_means(scores, by="grp", types=["a", "b"], resamples=40)
     by = {}
     for r in means.collect():
         by.setdefault(r.grp, []).append(r)
@@ -240,27 +240,40 @@ def test_every_resample_draws_n_rows(spark):
     assert {r.a for r in by[0]} == {0.0}
 
 
-def test_bootstrap_same_under_any_partitioning_and_bucketing_is_close(spark):
+def test_bootstrap_same_under_any_partitioning(spark):
     scores = _toy_scores(spark, [300, 40])
-    a = rg.bootstrap_median(scores.repartition(1), "key", by="grp", types=["a", "b"], resamples=200, bucket_rows=32)
-    b = rg.bootstrap_median(scores.repartition(7, "key"), "key", by="grp", types=["a", "b"], resamples=200, bucket_rows=32)
+    a = rg.bootstrap_median(scores.repartition(1), by="grp", types=["a", "b"], resamples=200)
+    b = rg.bootstrap_median(scores.repartition(7, "key"), by="grp", types=["a", "b"], resamples=200)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
-    # Cut into many buckets or kept whole, the median stays near the plain mean.
-    for rows in (a.collect(), rg.bootstrap_median(scores, "key", by="grp", types=["a"], resamples=200).collect()):
+    # Whatever else is resampled with it, the median stays near the plain mean.
+    for rows in (a.collect(), rg.bootstrap_median(scores, by="grp", types=["a"], resamples=200).collect()):
         for r in rows:
             vals = [x.a for x in scores.where(scores.grp == r.grp).collect() if x.a is not None]
             s = statistics.stdev(vals)
             assert abs(r.a - statistics.fmean(vals)) <= 0.25 * s / math.sqrt(len(vals))
 
 
+def test_resample_means_follow_the_sampling_distribution(spark):
+    """Spread of the resample means: s / sqrt(n), for many equal scores as for few; both bootstraps agree."""
+    n = 40_000
+    scores = spark.range(n).selectExpr("1 AS grp", "double(id % 4) / 4 AS a", "double(id) / 40000 AS b")
+    means = rg.bootstrap_means(scores, by="grp", types=["a", "b"], resamples=600).collect()
+    for t, s in (("a", statistics.pstdev([0, 0.25, 0.5, 0.75])), ("b", 1 / math.sqrt(12))):
+        xs = [getattr(r, t) for r in means]
+        assert statistics.stdev(xs) == pytest.approx(s / math.sqrt(n), rel=0.15)
+    (exact,) = rg.bootstrap_median(scores, by="grp", types=["a"]).collect()
+    (weighted,) = rg.poisson_bootstrap_median(scores, by="grp", types=["a"]).collect()
+    assert exact.a == pytest.approx(0.375, abs=5e-4) and weighted.a == pytest.approx(0.375, abs=5e-4)
+
+
 def test_interval_brackets_the_median_and_matches_numpy(spark):
     import numpy as np
 
     scores = _toy_scores(spark, [300, 40])
-    kw = dict(by="grp", types=["a", "b"], resamples=200, bucket_rows=64)
-    means = rg.bootstrap_means(scores, "key", **kw).collect()
-    interval = {(r.grp, r.rouge_type): r for r in rg.bootstrap_interval(scores, "key", **kw).collect()}
-    median = {r.grp: r for r in rg.bootstrap_median(scores, "key", **kw).collect()}
+    kw = dict(by="grp", types=["a", "b"], resamples=200)
+    means = rg.bootstrap_means(scores, **kw).collect()
+    interval = {(r.grp, r.rouge_type): r for r in rg.bootstrap_interval(scores, **kw).collect()}
+    median = {r.grp: r for r in rg.bootstrap_median(scores, **kw).collect()}
     assert len(interval) == 4
     for (g, t), r in interval.items():
         xs = np.array([getattr(m, t) for m in means if m.grp == g])
@@ -309,8 +322,8 @@ def test_run_summary_writes_one_report_per_run(spark, sf_small, tmp_path):
 
 def test_poisson_bootstrap_ignores_partitioning(spark):
     scores = _toy_scores(spark, [300, 40, 1])
-    a = rg.poisson_bootstrap_median(scores.repartition(1), "key", by="grp", types=["a", "b"], resamples=100)
-    b = rg.poisson_bootstrap_median(scores.repartition(6, "key"), "key", by="grp", types=["a", "b"], resamples=100)
+    a = rg.poisson_bootstrap_median(scores.repartition(1), by="grp", types=["a", "b"], resamples=100)
+    b = rg.poisson_bootstrap_median(scores.repartition(6, "key"), by="grp", types=["a", "b"], resamples=100)
     # The weights depend only on (seed, key, resample); double sums may differ in the last bits.
     for x, y in zip(sorted(a.collect()), sorted(b.collect())):
         assert x.grp == y.grp
