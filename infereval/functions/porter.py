@@ -27,42 +27,31 @@ _STEP4 = (
 )
 
 
-def _is_consonant(w: str, i: int) -> bool:
-    turns = 0  # a y is the opposite of the letter before it
-    while w[i] == "y" and i > 0:
-        i, turns = i - 1, turns + 1
-    return (w[i] not in _VOWELS) == (turns % 2 == 0)
+def _consonants(w: str) -> list[bool]:
+    """For each letter whether it is a consonant; a y is one unless it follows a consonant."""
+    kinds: list[bool] = []
+    for letter in w:
+        kinds.append(letter not in _VOWELS if letter != "y" else not (kinds and kinds[-1]))
+    return kinds
 
 
 def _measure(stem: str) -> int:
     """m in [C](VC)^m[V]: the number of vowel-consonant sequences."""
-    m, prev_vowel = 0, False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
-        if cons and prev_vowel:
-            m += 1
-        prev_vowel = not cons
-    return m
+    kinds = _consonants(stem)
+    return sum(after and not before for before, after in zip(kinds, kinds[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_consonant(w: str) -> bool:
-    return len(w) >= 2 and w[-1] == w[-2] and _is_consonant(w, len(w) - 1)
+    return len(w) >= 2 and w[-1] == w[-2] and _consonants(w)[-1]
 
 
 def _cvc(w: str) -> bool:
     """Ends consonant-vowel-consonant, the last not w, x or y."""
-    n = len(w)
-    return (
-        n >= 3
-        and _is_consonant(w, n - 1)
-        and not _is_consonant(w, n - 2)
-        and _is_consonant(w, n - 3)
-        and w[-1] not in "wxy"
-    )
+    return _consonants(w)[-3:] == [True, False, True] and w[-1] not in "wxy"
 
 
 def _step1(w: str) -> str:

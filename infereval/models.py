@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 _CACHE: dict = {}
+_WARMED: dict = {}
 
 
 def load(factory):
@@ -28,6 +29,17 @@ def load(factory):
     return model
 
 
+def still_cold(factory, wanted: int, at_hand: int) -> int:
+    """How many of the ``at_hand`` items should warm up the model of ``factory`` in this worker.
+
+    A model is warm after ``wanted`` items, whichever tasks they came from, and stays so as long as
+    the worker keeps it loaded. The items are counted as used.
+    """
+    taken = max(0, min(wanted - _WARMED.get(factory, 0), at_hand))
+    _WARMED[factory] = _WARMED.get(factory, 0) + taken
+    return taken
+
+
 @dataclass(frozen=True)
 class ChannelMeanClassifier:
     """A weight-free classifier: its logits are the mean of each tensor channel.

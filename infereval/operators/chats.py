@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infereval.functions.tokenizers import TokenCounter
-from infereval.operators.ordering import first_n
+from infereval.operators.ordering import first_n_passing
 from infereval.operators.requests import (
     check_fixed,
     check_n,
@@ -82,12 +82,14 @@ def sample_multimodal_requests(
     check_fixed(fixed)
     check_n(n)
     pairs = first_turn_pair(chats).select("record_no", "image", "prompt", "reference")
-    present = filter_existing_images(pairs, images)
     skipped = missing_images(pairs, images).select("record_no", "image")
-    budget = output_budget(present, fixed=fixed, counter=counter, prompt="prompt", completion="reference")
-    fit = filter_context_budget(filter_min_length(budget), max_prompt, max_total)
-    # Range boundaries come from the raw record numbers, so texts are tokenized only once.
-    chosen = first_n(fit, ["record_no"], n, ord_col="request_id", sample_from=chats.select("record_no"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        present = filter_existing_images(rows, images)
+        budget = output_budget(present, fixed=fixed, counter=counter, prompt="prompt", completion="reference")
+        return filter_context_budget(filter_min_length(budget), max_prompt, max_total)
+
+    chosen = first_n_passing(pairs, "record_no", keep, n, ord_col="request_id")
     with_bytes = attach_images(chosen, images)
     requests = with_bytes.select(
         "request_id", "record_no", "prompt", "prompt_len", "output_len", "reference",

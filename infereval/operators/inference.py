@@ -4,12 +4,11 @@ Scoring runs in ``mapInPandas`` with a per-worker model cache (:func:`infereval.
 Images are decoded by the JVM, then preprocessed and scored in one pass, so neither pixels nor
 tensors are ever stored or shuffled. Timed passes group each model batch into one task (rows are keyed by shard and
 batch, and a batch holds at most ``batch_size`` rows, so no key is hot), warm the model up
-untimed on the task's first batches, and emit one row per timed batch.
+untimed once per worker, and emit one row per timed batch.
 """
 
 from __future__ import annotations
 
-import itertools
 import time
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infereval.functions.imaging import DEFAULT_STEPS, apply_steps
-from infereval.models import load
+from infereval.models import load, still_cold
 from infereval.operators.images import decode_images, raster, with_pixels
 
 BATCH_LOG_SCHEMA = "shard_id int, batch_id bigint, rows bigint, correct bigint, seconds double, scope string"
@@ -132,9 +131,8 @@ def timed_inference(
 
     Returns one row per timed batch: ``shard_id, batch_id, rows, correct, seconds, scope``.
     ``scope="model"`` times the model call only; ``"loop"`` also times decoding and
-    preprocessing. Each task first scores its first ``warmup_batches`` batches untimed; those
-    rows are then scored again with the clock running, so every row is in exactly one logged
-    batch. ``clock`` is a parameter so tests can fix the measured times.
+    preprocessing. Each worker scores the first ``warmup_batches`` batches it gets once untimed,
+    then again with the clock running, so every row is in exactly one logged batch. ``clock`` is a parameter so tests can fix the measured times.
     """
     if scope not in ("model", "loop"):
         raise ValueError(f"scope must be 'model' or 'loop', got {scope!r}")
@@ -157,10 +155,9 @@ def timed_inference(
         model = load(factory)
         out: list[dict] = []
         groups = (g.sort_values("ord", kind="stable") for g in consecutive_groups(batches, ["shard_id", "batch_id"]))
-        first = list(itertools.islice(groups, warmup_batches))
-        for rows in first:
-            score(model, rows)
-        for rows in itertools.chain(first, groups):
+        for rows in groups:
+            if still_cold(factory, warmup_batches, 1):
+                score(model, rows)
             correct, seconds = score(model, rows)
             out.append({"shard_id": int(rows["shard_id"].iloc[0]), "batch_id": int(rows["batch_id"].iloc[0]),
                         "rows": len(rows), "correct": correct, "seconds": seconds, "scope": scope})
@@ -216,8 +213,8 @@ def timed_generation(
     """Generate for rows keyed by ``replica_id, batch_id``; time every batch.
 
     Returns every input row with ``candidates`` and ``elapsed_time`` (the seconds of its
-    batch, copied onto each row of the batch). Each task first runs its first
-    ``warmup_requests`` prompts untimed.
+    batch, copied onto each row of the batch). Each worker runs the first ``warmup_requests``
+    prompts it gets once untimed, from as many batches as that takes.
     """
     out_schema = (
         "request_id bigint, replica_id int, batch_id bigint, prompt string, reference string, "
@@ -226,13 +223,11 @@ def timed_generation(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = load(factory)
-        warmed = False
         for part in consecutive_groups(batches, ["replica_id", "batch_id"]):
             part = part.sort_values("request_id", kind="stable")
             settings = [_settings(r) for r in part.itertuples(index=False)]
-            if not warmed and warmup_requests > 0:
-                model(list(part["prompt"][:warmup_requests]), settings[:warmup_requests])
-                warmed = True
+            if cold := still_cold(factory, warmup_requests, len(part)):
+                model(list(part["prompt"][:cold]), settings[:cold])
             start = clock()
             outs = model(list(part["prompt"]), settings)
             elapsed = clock() - start

@@ -15,15 +15,16 @@ rows stays in one range.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from infereval.session import shuffle_partitions
 
-#: Largest n for which a "first n" selection uses a single top-n task instead of a full sort.
-TOP_N_SINGLE_TASK_LIMIT = 100_000
+#: Rows read first for each row wanted, when rows are tested until enough have passed.
+READ_AHEAD = 4
 
 #: Sampled keys per range when choosing range boundaries.
 SAMPLES_PER_RANGE = 40
@@ -146,20 +147,34 @@ def first_n(
     ord_col: str = "ord",
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """The first ``n`` rows in ascending ``order_by`` (all rows if ``n`` is None), with ``ord``.
+    """The first ``n`` rows in ascending ``order_by`` (all rows if ``n`` is None), with ``ord``."""
+    check_n(n)
+    ranked = with_ordinal(df, order_by, ord_col=ord_col, sample_from=sample_from)
+    return ranked if n is None else ranked.where(F.col(ord_col) < n)
 
-    Small ``n`` uses Spark's top-n (each task keeps n rows, one task merges them); larger
-    or unbounded ``n`` uses :func:`with_ordinal` and a filter.
-    """
+
+def check_n(n: int | None) -> None:
     if n is not None and n < 0:
-        raise ValueError(f"n must be non-negative, got {n}")
-    if n == 0:
-        return with_ordinal(df, order_by, ord_col=ord_col, sample_from=sample_from).limit(0)
-    cols = _as_columns(order_by)
-    if n is not None and n <= TOP_N_SINGLE_TASK_LIMIT:
-        top = df.orderBy(*cols).limit(n)
-        return top.withColumn(
-            ord_col, (F.row_number().over(Window.orderBy(*cols)) - 1).cast("bigint")
-        )
-    ranked = with_ordinal(df, order_by, ord_col=ord_col, sample_from=sample_from)
+        raise ValueError(f"number of rows must be non-negative, got {n}")
+
+
+def first_n_passing(
+    rows: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame], n: int | None, *, ord_col: str = "ord"
+) -> DataFrame:
+    """The first ``n`` rows that ``keep`` lets through (all if ``n`` is None), in order of a whole-number key.
+
+    ``keep`` tests every row by itself and is costly, so it sees only as many rows as it must: ranges
+    of keys are tested in order, each twice as wide as the last, until n rows have passed.
+    """
+    check_n(n)
+    if n is not None:
+        span = rows.agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count(key).alias("rows")).first()
+        if span.rows:
+            width = math.ceil(READ_AHEAD * max(n, 1) * (span.last - span.first + 1) / span.rows)
+            low, passed = span.first, 0
+            while passed < n and low <= span.last:
+                passed += keep(rows.where(F.col(key).between(low, low + width - 1))).count()
+                low, width = low + width, 2 * width
+            rows = rows.where(F.col(key) < low)
+    ranked = with_ordinal(keep(rows), [key], ord_col=ord_col, sample_from=rows.select(key))
     return ranked if n is None else ranked.where(F.col(ord_col) < n)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infereval.functions.tokenizers import TokenCounter, whitespace_counter
-from infereval.operators.ordering import first_n
+from infereval.operators.ordering import check_n, first_n_passing
 
 #: Shortest prompt or output, in tokens, that a request may have.
 MIN_TOKENS = 4
@@ -18,11 +18,6 @@ def check_fixed(fixed: int | None) -> None:
         raise ValueError(f"fixed output length must be at least {MIN_TOKENS}, got {fixed}")
 
 
-def check_n(n: int | None) -> None:
-    if n is not None and n < 0:
-        raise ValueError(f"number of requests must be non-negative, got {n}")
-
-
 def token_lengths(
     df: DataFrame,
     counter: TokenCounter | None = None,
@@ -77,10 +72,11 @@ def first_n_valid(
     records count separately.
     """
     check_n(n)
-    budget = output_budget(qa, fixed=fixed, counter=counter)
-    survivors = filter_min_length(budget, minimum)
-    # Range boundaries come from the raw row ids, so texts are tokenized only once.
-    return first_n(survivors, ["row_id"], n, ord_col=ord_col, sample_from=qa.select("row_id"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return filter_min_length(output_budget(rows, fixed=fixed, counter=counter), minimum)
+
+    return first_n_passing(qa, "row_id", keep, n, ord_col=ord_col)
 
 
 def sample_text_requests(

@@ -137,3 +137,58 @@ def test_shards_without_images_are_reported(spark, sf_tiny):
 
     got = jobs.evaluate_classifier_sharded(spark, sf_tiny, k=5, limit=3, warmup_rows=64).collect()[0]
     assert (got.shards, got.total) == (5, 3)
+
+
+def test_each_worker_warms_up_once(spark, tmp_path):
+    """Of many small tasks, only a worker's first ones score rows twice."""
+    from dataclasses import dataclass
+
+    from infereval.operators import inference as inf
+
+    @dataclass(frozen=True)
+    class Logged:
+        folder: str
+
+        def __call__(self):
+            def predict(batch):
+                with open(os.path.join(self.folder, str(os.getpid())), "a") as log:
+                    log.write("x" * len(batch))
+                return np.zeros((len(batch), 2))
+
+            return predict
+
+    image = np.zeros((3, 4, 3), dtype=np.uint8)
+    buffer = spark._jvm.java.io.ByteArrayOutputStream()
+    blank = spark._jvm.java.awt.image.BufferedImage(*image.shape[1::-1], 1)
+    assert spark._jvm.javax.imageio.ImageIO.write(blank, "png", buffer)
+    rows = [(0, i // 2, i, str(i), bytes(buffer.toByteArray()), 0) for i in range(120)]
+    df = spark.createDataFrame(rows, "shard_id int, batch_id long, ord long, name string, content binary, label int")
+    for _ in range(2):
+        assert sum(r.rows for r in inf.timed_inference(df, Logged(str(tmp_path)), warmup_batches=2).collect()) == 120
+    workers = os.listdir(tmp_path)
+    scored = sum((tmp_path / w).stat().st_size for w in workers)
+    assert 240 < scored <= 240 + 2 * 2 * len(workers)
+
+
+def test_generator_run_over_the_corpus(spark, sf_tiny):
+    """A stand-in that answers with the first half of the reference: totals and ROUGE against plain means."""
+    from dataclasses import dataclass
+
+    from infereval.operators import rouge as rg
+    from infereval.plans.requests import sample_text_requests
+
+    rows = sample_text_requests(spark, sf_tiny, 24).collect()
+    halves = {r.prompt: " ".join(r.reference.split()[: len(r.reference.split()) // 2]) for r in rows}
+
+    @dataclass(frozen=True)
+    class Halves:
+        def __call__(self):
+            return lambda prompts, settings: [[(halves[p], len(halves[p].split()))] for p in prompts]
+
+    got = ev.evaluate_generator(spark, sf_tiny, Halves(), num_prompts=24, resamples=200).collect()[0]
+    assert got.num_requests == len(rows) == 24
+    assert got.total_num_tokens == sum(r.prompt_len + len(halves[r.prompt].split()) for r in rows)
+    pairs = spark.createDataFrame([(halves[r.prompt], r.reference) for r in rows], "prediction string, reference string")
+    scores = rg.rouge_scores(pairs, ["rouge1", "rougeL"]).toPandas()
+    for t in ("rouge1", "rougeL"):
+        assert got[t] == pytest.approx(scores[t].mean(), abs=0.25 * scores[t].std() / 24**0.5) and got[t] > 0.3

@@ -334,3 +334,13 @@ def test_long_runs_of_y_can_be_stemmed():
     from infereval.functions.porter import stem
 
     assert stem("y" * 1500 + "e")
+
+
+def test_long_tokens_are_stemmed_quickly():
+    import time
+
+    from infereval.functions.porter import stem
+
+    start = time.perf_counter()
+    assert stem("y" * 12_000) and stem("ay" * 6_000 + "ing")
+    assert time.perf_counter() - start < 0.5

@@ -87,3 +87,34 @@ def test_replicate_and_negative_n(spark):
     assert sp.replicate(_names(spark, 5), 3).count() == 15
     with pytest.raises(ValueError):
         sp.first_n_by_name(_names(spark, 5), -1)
+
+
+def test_first_rows_that_pass_are_found_without_testing_all(spark):
+    """Rows are tested in ranges of keys until enough have passed, wherever those lie."""
+    from pyspark.sql import functions as F
+
+    from infereval.operators.ordering import first_n_passing
+
+    rows = spark.range(10_000).select((F.col("id") * 7 - 500).alias("k")).repartition(5)
+    tested = spark.sparkContext.accumulator(0)
+
+    def keep(every):
+        def test(part):
+            def run(batches):
+                for b in batches:
+                    tested.add(len(b))
+                    yield b[b["k"] % every == 0]
+
+            return part.mapInPandas(run, "k long")
+
+        return test
+
+    keys = [i * 7 - 500 for i in range(10_000)]
+    for every, n in ((2, 50), (1000, 8), (1000, 1000), (3, 0), (3, None)):
+        before = tested.value
+        got = sorted(tuple(r) for r in first_n_passing(rows, "k", keep(every), n).collect())
+        assert got == [(k, i) for i, k in enumerate([k for k in keys if k % every == 0][:n])]
+        if n == 50:
+            assert tested.value - before < 1000
+    with pytest.raises(ValueError):
+        first_n_passing(rows, "k", keep(1), -1)
