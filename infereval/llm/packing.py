@@ -11,9 +11,10 @@ padded, memory does not grow with the input, and few documents are cut.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -24,18 +25,44 @@ from pyspark.sql import DataFrame
 LENGTH = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
-#: Words whose ids a Python worker remembers; beyond that it starts afresh, which only costs time.
-REMEMBERED_WORDS = 1 << 19
+#: Words, and parts of words, whose ids a Python worker remembers before it forgets those not met lately.
+REMEMBERED_WORDS = 1 << 18
+REMEMBERED_PARTS = 1 << 17
+#: Words of texts that are looked up together.
+LEARNED_AT_ONCE = 1 << 17
+
+#: Words of ASCII signs and Latin letters, and the parts that the vocabulary cuts them into.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 #: A piece of a document: its index in the batch's order, start, length.
 Piece = tuple[int, int, int]
 
 
+class Memory:
+    """Ids of words met lately: when full, it keeps only what has been looked up since it was last full."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.known: dict = {}
+        self.earlier: dict = {}
+
+    def unknown(self, words: set) -> set:
+        """The words to learn; those remembered from earlier are known again after this."""
+        missing = words.difference(self.known)
+        if len(self.known) + len(missing) > self.size:
+            self.known, self.earlier = {}, self.known
+            missing = words
+        recalled = missing.intersection(self.earlier)
+        self.known.update((word, self.earlier[word]) for word in recalled)
+        return missing - recalled
+
+
 class WordTokenizer:
-    """Token ids of whole texts, with the tokenizer seeing every distinct word only once.
+    """Token ids of whole texts, with the tokenizer seeing most parts of words only once.
 
-    Fits vocabularies that ignore case, never join text across white space, and split letters
-    from the full stop or comma behind them: a text's ids are then those of its parts in order.
+    Fits vocabularies that ignore case and cut text at white space and into contractions, runs of
+    letters, single digits and runs of other signs: a text's ids are then those of its parts in order.
     """
 
     def __init__(self, path: str):
@@ -43,27 +70,52 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.lower().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
+        self.words, self.parts = Memory(REMEMBERED_WORDS), Memory(REMEMBERED_PARTS)
+
+    def ids(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
+        waiting: list[list[bytes]] = []
+        size = 0
+        for text in texts:
+            waiting.append(text.lower().split())
+            size += len(waiting[-1])
+            if size > LEARNED_AT_ONCE:
+                yield from self._look_up(waiting)
+                waiting, size = [], 0
+        yield from self._look_up(waiting)
+
+    def _look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        self._learn(set().union(*texts))
+        known = self.words.known
+        return (b"".join(map(known.__getitem__, words)) for words in texts)
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        ended = {w: (w[:-1], w[-1:]) for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        parts = {part for pair in ended.values() for part in pair} | {w for w in new if w not in ended}
-        parts = [part for part in parts if part not in self.known]
-        encoded = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(parts, encoded))
-        self.known.update((w, self.known[core] + self.known[mark]) for w, (core, mark) in ended.items())
+        new = self.words.unknown(words)
+        whole = {word: word.decode() for word in new if word.isalpha()}  # ASCII letters only
+        cut, odd = {}, {}
+        for word in new.difference(whole):
+            text = word.decode("utf-8", "replace")
+            if _PLAIN.fullmatch(text) and "<|" not in text:  # which may begin a special token
+                cut[word] = _PARTS.findall(text.lower())
+            else:
+                odd[word] = text
+        self._learn_parts(set(whole.values()).union(*cut.values()))
+        parts, known = self.parts.known, self.words.known
+        known.update((word, parts[part]) for word, part in whole.items())
+        known.update((word, b"".join([parts[part] for part in found])) for word, found in cut.items())
+        encoded = self.tokenizer.encode_batch(list(odd.values()), add_special_tokens=False)
+        known.update((word, np.array(found.ids, dtype="<u4").tobytes()) for word, found in zip(odd, encoded))
+
+    def _learn_parts(self, parts: set[str]) -> None:
+        """Encode new parts a few hundred at a time as one text, where each is a word of its own."""
+        new = list(self.parts.unknown(parts))
+        groups = [new[i : i + 256] for i in range(0, len(new), 256)]
+        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, found in zip(groups, encoded):
+            data = np.array(found.ids, dtype="<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(group)), side="right")
+            ends = ends.tolist()
+            self.parts.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
 
 
 @cache
@@ -178,8 +230,8 @@ def pack_documents(
         for batch in batches:
             key_arrow = batch.schema.field(key).type
             texts = batch.column(text).cast(pa.large_binary()).to_pylist()
-            for name, value in zip(batch.column(key).to_pylist(), texts):
-                ids = tokenizer.ids(value or b"") + end
+            for name, found in zip(batch.column(key).to_pylist(), tokenizer.ids(value or b"" for value in texts)):
+                ids = found + end
                 waiting[serial] = [name, ids, len(ids) // 4]
                 for sequence in packer.add(serial, len(ids) // 4):
                     emit(sequence)

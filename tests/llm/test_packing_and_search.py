@@ -55,6 +55,24 @@ def test_packing(documents, odd_docs, no_docs, vocabulary):
     assert pack_documents(no_docs, vocabulary).count() == 0
 
 
+def test_ids_of_odd_words(vocabulary, monkeypatch):
+    """Words cut into parts have the ids that the tokenizer gives whole texts, also when memory is short."""
+    from infereval.llm import packing
+
+    words = [
+        "it's", "'sa", "*'s", "rock'n'roll,", "a1b22", "x__*y", "ÉTÉ", "êeux***", "ß-ẞ", "İi", "ﬁn", "½a²", "naı̈ve", "e\u0301t", "漢字!",
+        "don't.", "<|endoftext|>", "a<|b", "x\u00a0y", "a\u2028b", "\x1c", "..", "'", "''ll", "q'd'd", "×÷", "µm", "Σας", "ΟΔΟΣ", "0'7", "\x7f",
+    ]
+    monkeypatch.setattr(packing, "LEARNED_AT_ONCE", 20)
+    plain = Tokenizer.from_file(vocabulary)
+    for size in (1 << 17, 8):
+        ours = packing.WordTokenizer(vocabulary)
+        ours.words.size = ours.parts.size = size
+        texts = [*words, " ".join(words), " ".join(words[::-1]), *(f"{a}{b} {b}" for a in words for b in words), ""]
+        for text, ids in zip(texts, ours.ids(text.encode() for text in texts), strict=True):
+            assert np.frombuffer(ids, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def judge(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host = rest[: min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))]
