@@ -96,7 +96,9 @@ def judge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     model = line_labels.fit_line_model(docs, labels)
-    return line_labels.with_verdict(line_labels.label_documents(docs, model)).drop("text")
+    return line_labels.with_verdict(line_labels.label_documents(docs, model)).select(
+        "doc_id", *line_labels.COUNTS, "base_failed", "kept", "n_lines", "n_content_lines", "content_share"
+    )
 
 
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:

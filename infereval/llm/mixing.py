@@ -87,8 +87,8 @@ def mix_sources(
     ``levels`` names the levels of the tree from the top, each with the expression that gives a
     document's node; null counts as the empty name. The budget is ``budget_share`` of all words of
     ``docs``. With ``epoch`` set, a column of that name numbers the uses of a document from 0;
-    other columns stay as they are. A document enters the last, partial pass of its leaf if all
-    documents up to and including it fit, so a leaf never exceeds its budget. Rows that repeat a
+    other columns stay as they are. The last, partial pass of a leaf ends where its words come closest to
+    the budget: the document that crosses it enters if at least half of it fits. Rows that repeat a
     key stand next to each other in that order and are told apart by their text.
     """
     names = [f"_level_{name}" for name in levels]
@@ -131,7 +131,7 @@ def mix_sources(
     whole = whole.withColumn("_used", F.col("_passes") + F.when(F.col("_bucket") < F.coalesce("_cut", F.col("_buckets") + 1), 1).otherwise(0))
     order = Window.partitionBy(*names).orderBy("_place", key, F.xxhash64(text)).rowsBetween(Window.unboundedPreceding, 0)
     edge = placed.where(F.col("_bucket") == F.col("_cut"))
-    fits = F.col("_before") + F.sum("_words").over(order) <= F.col("_rest")
+    fits = F.col("_before") + F.sum("_words").over(order) - F.col("_words") / 2 <= F.col("_rest")
     edge = edge.withColumn("_used", F.col("_passes") + F.when(fits, 1).otherwise(0))
     used = whole.unionByName(edge).where("_used > 0")
     epochs = F.explode(F.sequence(F.lit(0), (F.col("_used") - 1).cast("int")))

@@ -127,7 +127,8 @@ def test_vector_search(spark, sf_small):
 
 
 def test_mix(spark):
-    """Made-up sources: each leaf gets its budget in whole documents, and shortages stay among siblings."""
+    """Made-up sources: each leaf comes as close to its budget as whole documents of up to 7 words allow, and
+    shortages stay among siblings."""
     rows = [(i, "w " * (1 + i % 7), "en", "big") for i in range(6000)]
     rows += [(10_000 + i, "w w w", "en", "small") for i in range(100)] + [(20_000 + i, "w w", None, "other") for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
@@ -143,8 +144,11 @@ def test_mix(spark):
         used[row.source] += len(row.text.split())
     budget = 0.3 * total
     assert used["small"] == 600  # all it has, twice
-    assert 0 <= budget / 3 - used["other"] < 7
-    assert 0 <= budget * 2 / 3 - 600 - used["big"] < 7
+    assert abs(budget / 3 - used["other"]) <= 1
+    assert abs(budget * 2 / 3 - 600 - used["big"]) <= 3.5
     one = mix_sources(docs, levels={"source": F.col("source")}, weights={"source": {"big": 0.0}}, budget_share=5.0)
     assert one.where("source = 'big'").count() == 0 and one.count() == 3100
+    long = spark.createDataFrame([(i, "w " * 1000, "a") for i in range(3)], "doc_id long, text string, source string")
+    for share, documents in ((0.1, 0), (0.2, 1), (0.3, 1), (0.49, 1), (0.51, 2), (1.0, 3)):
+        assert mix_sources(long, levels={"source": F.col("source")}, weights={}, budget_share=share).count() == documents
     assert mix_sources(docs.limit(0), levels={"source": F.col("source")}, weights={}, budget_share=1.0).count() == 0
