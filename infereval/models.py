@@ -114,3 +114,15 @@ class CyclingGenerator:
             return out
 
         return generate
+
+
+@dataclass(frozen=True)
+class ImageSizeGenerator:
+    """A deterministic image-and-text generator: the prompt, a space and the image's size in bytes."""
+
+    def __call__(self):
+        def generate(prompts: list[str], settings: list[dict], images: list[bytes]) -> list[list[tuple[str, int]]]:
+            answers = [f"{prompt} {len(image or b'')}" for prompt, image in zip(prompts, images)]
+            return [[(answer, len(answer.split()))] for answer in answers]
+
+        return generate

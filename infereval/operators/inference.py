@@ -212,6 +212,8 @@ def timed_generation(
 ) -> DataFrame:
     """Generate for rows keyed by ``replica_id, batch_id``; time every batch.
 
+    If the rows carry ``image_content``, the generator gets the images of its prompts as a third argument.
+
     Returns every input row with ``candidates`` and ``elapsed_time`` (the seconds of its
     batch, copied onto each row of the batch). Each worker runs the first ``warmup_requests``
     prompts it gets once untimed, from as many batches as that takes.
@@ -226,10 +228,11 @@ def timed_generation(
         for part in consecutive_groups(batches, ["replica_id", "batch_id"]):
             part = part.sort_values("request_id", kind="stable")
             settings = [_settings(r) for r in part.itertuples(index=False)]
+            images = [list(part["image_content"])] if with_images else []
             if cold := still_cold(factory, warmup_requests, len(part)):
-                model(list(part["prompt"][:cold]), settings[:cold])
+                model(list(part["prompt"][:cold]), settings[:cold], *[some[:cold] for some in images])
             start = clock()
-            outs = model(list(part["prompt"]), settings)
+            outs = model(list(part["prompt"]), settings, *images)
             elapsed = clock() - start
             yield pd.DataFrame({
                 "request_id": part["request_id"].values, "replica_id": part["replica_id"].values,
@@ -240,8 +243,9 @@ def timed_generation(
                 "elapsed_time": float(elapsed),
             })
 
+    with_images = "image_content" in batched.columns
     cols = ["request_id", "replica_id", "batch_id", "prompt", "reference", "prompt_len", "output_len",
-            "n", "temperature", "top_p", "ignore_eos", "min_tokens", "max_tokens"]
+            "n", "temperature", "top_p", "ignore_eos", "min_tokens", "max_tokens", *["image_content"] * with_images]
     grouped = batched.select(*cols).repartition("replica_id", "batch_id").sortWithinPartitions(
         "replica_id", "batch_id", "request_id"
     )

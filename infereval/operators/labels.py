@@ -49,10 +49,10 @@ def name_predictions(
 ) -> DataFrame:
     """Add ``predicted_name`` and ``true_name`` by class id.
 
-    The class table has one row per model output, a size fixed by the model, so it is
-    broadcast. Repeated names under different ids stay apart; only ids are compared.
+    Repeated names under different ids stay apart; only ids are compared. The class table has one row
+    per model output, so Spark broadcasts it for any usual model.
     """
-    names = F.broadcast(classes.select("class_id", "class_name"))
+    names = classes.select("class_id", "class_name")
     pred = names.select(F.col("class_id").alias("_pid"), F.col("class_name").alias("predicted_name"))
     true = names.select(F.col("class_id").alias("_tid"), F.col("class_name").alias("true_name"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from infereval.functions.tokenizers import TokenCounter, whitespace_counter
-from infereval.operators.ordering import check_n, first_n_passing
+from infereval.operators.ordering import check_n, first_n_passing, with_ordinal
 
 #: Shortest prompt or output, in tokens, that a request may have.
 MIN_TOKENS = 4
@@ -138,3 +138,16 @@ def synthetic_requests(spark, n: int, input_len: int = 10, output_len: int = 10,
         F.lit(output_len).cast("int").alias("output_len"),
         F.repeat(F.lit("hello"), output_len).alias("reference"),
     )
+
+
+def balance_requests(requests: DataFrame, k: int, key: str = "row_id", tokens: str = "tokens") -> DataFrame:
+    """Add ``worker`` (0 to k - 1) so that all workers get about the same number of tokens.
+
+    Requests are dealt in turn from the longest to the shortest. A worker's lead over another one never
+    exceeds the first request it got, so token sums differ by at most the longest request. Equal
+    lengths are ordered by ``key``, so the result does not depend on how the rows are partitioned.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
+    dealt = with_ordinal(requests.withColumn("_short", -F.col(tokens)), ["_short", key], ord_col="_turn")
+    return dealt.withColumn("worker", F.pmod("_turn", F.lit(k)).cast("int")).drop("_short", "_turn")

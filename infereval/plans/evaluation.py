@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from infereval.functions.tokenizers import TokenCounter
-from infereval.models import ChannelMeanClassifier, CyclingGenerator, stored_classifiers
+from infereval.functions.tokenizers import TokenCounter, whitespace_counter
+from infereval.models import ChannelMeanClassifier, CyclingGenerator, ImageSizeGenerator, stored_classifiers
 from infereval.operators import candidates as cand
 from infereval.operators import inference as inf
 from infereval.operators import labels as lb
@@ -25,7 +25,7 @@ from infereval.operators import rouge as rg
 from infereval.operators import splits as sp
 from infereval.operators.ordering import first_n
 from infereval.operators.requests import generation_params
-from infereval.plans.requests import sample_text_requests
+from infereval.plans.requests import sample_multimodal_requests, sample_text_requests
 from infereval.session import new_output_dir
 from infereval.sources import files as fl
 from infereval.sources.reports import write_run_report
@@ -278,6 +278,49 @@ def _latency(requests: DataFrame, generator, n: int, beam: bool) -> DataFrame:
     return agg.select("requests", "seconds", F.try_divide(F.col("seconds"), F.col("requests")).alias("seconds_per_request"))
 
 
+def _stored_generations(timed: DataFrame, replicas: int) -> DataFrame:
+    """Timed generations written once as a table, in the layout of collected generator outputs."""
+    store = new_output_dir(timed.sparkSession, "generations")
+    timed.select(
+        (F.col("request_id") * replicas + F.col("replica_id")).alias("gen_id"),
+        F.lit(0).cast("bigint").alias("run_id"),
+        "replica_id",
+        F.col("request_id").alias("request_no"),
+        "batch_id", "prompt", "reference", "prompt_len", "output_len", "candidates", "elapsed_time",
+    ).write.mode("errorifexists").parquet(store)
+    return timed.sparkSession.read.parquet(store)
+
+
+def _corpus_rouge(gens: DataFrame, types: list[str], resamples: int, seed: int) -> DataFrame:
+    pairs = gens.select("gen_id", "run_id", cand.merged_text().alias("prediction"), "reference")
+    scored = rg.rouge_scores(rg.spread(pairs, "gen_id"), types)
+    return rg.bootstrap_median(scored.select("run_id", *types), types=types, resamples=resamples, seed=seed)
+
+
+def evaluate_multimodal_generator(
+    spark: SparkSession, tables_dir: str, generator=None, counter: TokenCounter | None = None, fixed: int | None = None,
+    warmup: int = 10, batch_size: int = 16, report_path: str | None = None, resamples: int = 1000, seed: int = 0,
+) -> DataFrame:
+    """Benchmark an image-and-text generator on every usable chat: throughput, token totals and ROUGE.
+
+    The generator gets prompts, settings and images (see :class:`ImageSizeGenerator`, the default). Its
+    answers are stored once; tokens of prompts and answers are counted by ``counter``. The five report
+    numbers are also written as JSON at ``report_path``, replacing an earlier report.
+    """
+    requests = sample_multimodal_requests(spark, tables_dir, None, counter=counter, fixed=fixed)
+    timed = _timed_generations(requests, generator or ImageSizeGenerator(), 1, batch_size, warmup, 1, False)
+    gens = _stored_generations(timed, 1)
+    # The report counts an answer's tokens as its length, so they are counted like the prompt's.
+    length = (counter or whitespace_counter)(F.get("candidates", F.lit(0)).text).cast("int")
+    counted = gens.withColumn("candidates", F.array(F.struct(F.lit("").alias("text"), length.alias("n_tokens"))))
+    report = m.run_report(counted)
+    write_run_report(report, report_path or new_output_dir(spark, "run_report"))
+    types = ["rouge1", "rouge2", "rougeL"]
+    rouge = _corpus_rouge(gens, types, resamples, seed).drop("run_id")
+    cols = ["num_requests", "total_num_tokens", "elapsed_time", "requests_per_second", "tokens_per_second", *types]
+    return report.unionByName(rouge, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in cols])
+
+
 def evaluate_generator(
     spark: SparkSession, tables_dir: str, generator=None, num_prompts: int = 128, replicas: int = 1,
     warmup: int = 10, n: int = 1, beam: bool = False, counter: TokenCounter | None = None,
@@ -294,28 +337,15 @@ def evaluate_generator(
     model = generator or CyclingGenerator()
     reqs = requests if requests is not None else _requests(spark, tables_dir, num_prompts, counter, fixed)
     timed = _timed_generations(reqs, model, replicas, batch_size, warmup, n, beam)
-    store = new_output_dir(spark, "generations")
-    (
-        timed.select(
-            (F.col("request_id") * replicas + F.col("replica_id")).alias("gen_id"),
-            F.lit(0).cast("bigint").alias("run_id"),
-            "replica_id",
-            F.col("request_id").alias("request_no"),
-            "batch_id", "prompt", "reference", "prompt_len", "output_len", "candidates", "elapsed_time",
-        ).write.mode("errorifexists").parquet(store)
-    )
-    gens = spark.read.parquet(store)
+    gens = _stored_generations(timed, replicas)
     report = m.run_report(gens)
     write_run_report(report, report_path or new_output_dir(spark, "run_report"))
 
     # The latency pass runs the first floor(num_prompts / 2) requests: the stored requests
     # are numbered in corpus order, so they are the leading ones of this sample.
     latency = _latency(reqs.where(F.col("request_id") < num_prompts // 2), model, n, beam)
-    pairs = cand.pair_predictions(gens).join(gens.select("gen_id", "run_id"), "gen_id")
     types = ["rouge1", "rouge2", "rougeL"]
-    scored = rg.rouge_scores(rg.spread(pairs, "gen_id"), types)
-    rouge = rg.bootstrap_median(scored.select("gen_id", "run_id", *types), types=types,
-                                resamples=resamples, seed=seed)
+    rouge = _corpus_rouge(gens, types, resamples, seed)
     parts = (
         report.unionByName(latency.select("seconds_per_request"), allowMissingColumns=True)
         .unionByName(rouge.drop("run_id"), allowMissingColumns=True)

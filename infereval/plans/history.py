@@ -1,13 +1,19 @@
-"""Benchmark runs compared with each other: run by run, and mode by mode."""
+"""Benchmark runs compared with each other: run by run, mode by mode, and model by model."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from infereval.plans.generations import generation_throughput
 from infereval.plans.logs import CLASSIFIER_RUN_SUMMARY_SQL, classifier_run_summary
+from infereval.operators.labels import is_correct
 from infereval.plans.rouge import scored
+from infereval.plans.scores import scored_with_labels
 from infereval.sources.tables import read_table
 
 
@@ -50,3 +56,43 @@ WITH m AS (SELECT model_name, mode, count(*) AS runs, avg(accuracy) AS accuracy,
 SELECT m.*, m.images_per_second / nullif(s.images_per_second, 0) AS speedup
 FROM m LEFT JOIN m AS s ON s.model_name = m.model_name AND s.mode = 'single'
 """
+
+
+def sign_test(m: int, d: int) -> float:
+    """How likely a split of ``d`` fair coin tosses is that is at least as uneven as ``m`` against the rest.
+
+    Terms of the binomial tail fall off within a few standard deviations, so only those are added.
+    """
+    if 2 * m >= d:
+        return 1.0
+    i = np.arange(max(0, m - int(20 * math.sqrt(d)) - 50), m + 1, dtype=np.float64)
+    steps = np.concatenate([[0.0], np.cumsum(np.log((i[1:][::-1]) / (d - i[1:][::-1] + 1)))])
+    largest = math.lgamma(d + 1) - math.lgamma(m + 1) - math.lgamma(d - m + 1) - d * math.log(2)
+    return min(1.0, 2 * math.exp(largest) * float(np.exp(steps).sum()))
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two models on the images that both have scored, and whether their difference may be chance.
+
+    A model's last score of an image counts; a missing prediction is wrong. ``p_value`` is that of the exact
+    sign test on the images that only one of the two gets right.
+    """
+    models = read_table(spark, tables_dir, "bench_runs").select("run_id", "model_name")
+    labelled = scored_with_labels(spark, tables_dir).where(F.col("label").isNotNull())
+    answers = labelled.select("run_id", "file_name", "score_id", is_correct().alias("right")).join(models, "run_id")
+    last = answers.groupBy("file_name", "model_name").agg(F.max_by("right", "score_id").alias("right"))
+    # An image has at most one answer per model, so its pairs are few however many scores there are.
+    per_image = last.groupBy("file_name").agg(F.array_sort(F.collect_list(F.struct("model_name", "right"))).alias("all"))
+    pairs = per_image.select(F.posexplode("all").alias("place", "a"), "all").select(
+        "a", F.explode(F.slice("all", F.col("place") + 2, F.size("all"))).alias("b")
+    )
+    a, b = F.col("a.right"), F.col("b.right")
+    counts = pairs.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        F.count(F.lit(1)).alias("images"), F.count_if(a & b).alias("both_right"), F.count_if(a & ~b).alias("only_a_right"),
+        F.count_if(~a & b).alias("only_b_right"), F.count_if(~a & ~b).alias("both_wrong"),
+    )
+
+    def p_value(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([sign_test(min(x, y), x + y) for x, y in zip(one.tolist(), other.tolist())], dtype=float)
+
+    return counts.withColumn("p_value", F.pandas_udf(p_value, "double")("only_a_right", "only_b_right"))

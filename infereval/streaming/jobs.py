@@ -287,7 +287,7 @@ def classify_arriving_images(
         results.write(batch.select("file_path", "file_name").join(scored, "file_path"), epoch_id)
 
     _run(arriving.dropDuplicates(["file_path"]), handle, checkpoint_dir or f"{output_dir}/_checkpoint")
-    names = F.broadcast(classes.select(F.col("class_id").alias("prediction"), F.col("class_name").alias("predicted_name")))
+    names = classes.select(F.col("class_id").alias("prediction"), F.col("class_name").alias("predicted_name"))
     return results.read_all(PHOTO_CLASSES).drop("epoch").join(names, "prediction", "left").select(
         "file_path", "file_name", "prediction", "predicted_name"
     )

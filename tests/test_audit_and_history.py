@@ -1,8 +1,10 @@
 """Each problem of a made-up evaluation set, and run comparisons against plain Python."""
 
+import math
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +12,7 @@ from infereval.plans import audit, history
 from infereval.plans.generations import generation_throughput
 from infereval.plans.logs import classifier_run_summary
 from infereval.plans.rouge import rouge_corpus_mean
-from infereval.sources.files import read_class_names
+from infereval.sources.files import read_class_names, read_ground_truth
 from infereval.sources.tables import read_table
 from infereval.streaming import jobs as st
 
@@ -84,3 +86,54 @@ def test_photos_in_any_chunks(spark, sf_small):
     assert sorted(map(tuple, got)) == want
     with pytest.raises(ValueError, match="resnet"):
         st.stream_photo_predictions(spark, tables, "resnet")
+
+
+def test_sign_test():
+    assert history.sign_test(1, 6) == pytest.approx(0.21875) and history.sign_test(0, 0) == 1.0 == history.sign_test(5, 10)
+    for d in (1, 7, 40, 301):
+        for m in range(d + 1):
+            exact = min(1.0, 2 * sum(math.comb(d, i) for i in range(min(m, d - m) + 1)) / 2**d)
+            assert history.sign_test(min(m, d - m), d) == pytest.approx(exact, rel=1e-9)
+    assert history.sign_test(499_000, 1_000_000) == pytest.approx(0.0456, abs=2e-4)
+
+
+@pytest.fixture(scope="module")
+def made_up_scores():
+    """Three models that are right on different images; some images are scored twice or have no label."""
+    tables = tempfile.mkdtemp(prefix="scores-")
+    scores = []
+    for i in range(40):
+        for run, every in ((1, 2), (2, 3), (3, 5), (4, 2)):
+            for again in range(1 + (i % 7 == 0)):
+                right = (i % every == 0) != bool(again)
+                logits = None if i == 9 else [float(right), 0.5]
+                scores.append({"score_id": 100 * i + 10 * run + again, "run_id": run, "file_name": f"{i}.png", "logits": logits})
+    runs = [{"run_id": run, "model_name": name} for run, name in ((1, "b"), (2, "a"), (3, "B"))]  # run 4 is unknown
+    lines = [{"line_no": i, "line": f"{i}.png 0"} for i in range(38)]
+    for name, rows in (("image_scores", scores), ("bench_runs", runs), ("label_lines", lines)):
+        pq.write_table(pa.Table.from_pylist(rows), os.path.join(tables, f"{name}.parquet"))
+    return tables
+
+
+@pytest.mark.parametrize("scale", ["made up", "sf0.01", "odd"])
+def test_compare_classifiers(spark, data_root, made_up_scores, scale):
+    tables = made_up_scores if scale == "made up" else os.path.join(data_root, scale)
+    labels = {r.name: r.label for r in read_ground_truth(read_table(spark, tables, "label_lines")).collect()}
+    models = {r.run_id: r.model_name for r in read_table(spark, tables, "bench_runs").collect()}
+    last = {}
+    for r in sorted(read_table(spark, tables, "image_scores").collect(), key=lambda r: r.score_id):
+        if r.run_id in models and r.file_name in labels:
+            right = r.logits is not None and r.logits.index(max(r.logits)) == labels[r.file_name]
+            last.setdefault(r.file_name, {})[models[r.run_id]] = right
+    want = {}
+    for answers in last.values():
+        for a in answers:
+            for b in answers:
+                if a.encode() < b.encode():
+                    counts = want.setdefault((a, b), [0] * 4)
+                    counts[2 * (not answers[a]) + (not answers[b])] += 1
+    got = {tuple(r)[:2]: r for r in history.compare_classifiers(spark, tables).collect()}
+    assert set(got) == set(want) and (scale != "made up" or all(all(counts) for counts in want.values()))
+    for pair, counts in want.items():
+        assert list(got[pair])[2:7] == [sum(counts), *counts]
+        assert got[pair].p_value == pytest.approx(history.sign_test(min(counts[1:3]), sum(counts[1:3])))

@@ -192,3 +192,22 @@ def test_generator_run_over_the_corpus(spark, sf_tiny):
     scores = rg.rouge_scores(pairs, ["rouge1", "rougeL"]).toPandas()
     for t in ("rouge1", "rougeL"):
         assert got[t] == pytest.approx(scores[t].mean(), abs=0.25 * scores[t].std() / len(rows) ** 0.5) and got[t] > 0.3
+
+
+def test_multimodal_generator_on_every_chat(spark, sf_small, tmp_path):
+    """The stand-in's answers, worked out by hand from the requests, with each request's own image."""
+    from infereval.operators import rouge as rg
+    from infereval.plans.requests import sample_multimodal_requests
+    from infereval.sources.reports import read_run_report
+
+    rows = sample_multimodal_requests(spark, sf_small).collect()
+    answers = [f"{r.prompt} {len(r.image_content)}" for r in rows]
+    for batch_size in (16, 5):
+        path = str(tmp_path / "report")
+        got = ev.evaluate_multimodal_generator(spark, sf_small, batch_size=batch_size, report_path=path).collect()[0]
+        assert got.num_requests == len(rows) > 0
+        assert got.total_num_tokens == sum(r.prompt_len + len(a.split()) for r, a in zip(rows, answers))
+        assert read_run_report(spark, path).collect()[0].total_num_tokens == got.total_num_tokens
+    pairs = spark.createDataFrame([(a, r.reference) for r, a in zip(rows, answers)], "prediction string, reference string")
+    scores = rg.rouge_scores(pairs, ["rouge1"]).toPandas()["rouge1"]
+    assert got.rouge1 == pytest.approx(scores.mean(), abs=0.25 * scores.std() / len(rows) ** 0.5)

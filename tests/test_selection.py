@@ -118,3 +118,23 @@ def test_first_rows_that_pass_are_found_without_testing_all(spark):
             assert tested.value - before < 1000
     with pytest.raises(ValueError):
         first_n_passing(rows, "k", keep(1), -1)
+
+
+def test_requests_are_balanced(spark, sf_small, tmp_path):
+    """Token sums of any two workers differ by at most the longest request, whatever the partitioning."""
+    from infereval.operators.requests import balance_requests
+    from infereval.plans import requests as plans
+
+    for lengths, k in (([9, 5, 4], 2), ([7] * 10, 3), ([1, 1, 50], 4), ([3], 1), ([], 2)):
+        df = spark.createDataFrame(list(enumerate(lengths)), "row_id long, tokens long")
+        sums = [0] * k
+        for r in balance_requests(df.repartition(3), k).collect():
+            sums[r.worker] += r.tokens
+        assert sum(sums) == sum(lengths) and max(sums) - min(sums) <= max(lengths, default=0)
+    rows = plans.balance_requests(spark, sf_small, k=3, output_dir=str(tmp_path / "out")).collect()
+    sums = [sum(r.tokens for r in rows if r.worker == w) for w in range(3)]
+    assert max(sums) - min(sums) <= max(r.tokens for r in rows)
+    alone = spark.read.parquet(str(tmp_path / "out" / "worker=1"))
+    assert {r.row_id for r in alone.collect()} == {r.row_id for r in rows if r.worker == 1} and "prompt" in alone.columns
+    with pytest.raises(ValueError, match="k must"):
+        plans.balance_requests(spark, sf_small, k=0)
