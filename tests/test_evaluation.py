@@ -12,7 +12,7 @@ from infereval.functions.imaging import DEFAULT_STEPS, apply_steps
 from infereval.models import ChannelMeanClassifier
 from infereval.operators import labels as lb
 from infereval.plans import evaluation as ev
-from tests.conftest import plain_pixels
+from conftest import plain_pixels
 
 
 def _brute_force(spark, tables: str, limit: int | None):
