@@ -212,16 +212,16 @@ def _python_scores_udf(ns: Sequence[int], with_l: bool, with_lsum: bool, from_li
     return F.pandas_udf(run, ", ".join(fields)).asNondeterministic()
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition rows for a Python-heavy stage over a fixed number of partitions.
 
     The count is explicit (at least one partition per core and ``spark.sql.shuffle.partitions``),
     so adaptive execution cannot merge partitions that are small in bytes but costly to score.
-    A later group or de-duplication on ``key`` reuses this partitioning without another shuffle.
+    A later group or de-duplication on ``keys`` reuses this partitioning without another shuffle.
     """
     spark = df.sparkSession
     want = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return df.repartition(want, key) if key else df.repartition(want)
+    return df.repartition(want, *keys)
 
 
 def _ngram_order(t: str) -> int | None:
@@ -362,7 +362,7 @@ def _part_row(by: str, rows: pd.DataFrame, sums: np.ndarray, drawn: np.ndarray,
     })
 
 
-def _weighted(rows: pd.DataFrame, draw, resamples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _weighted(rows: pd.DataFrame, draw, resamples: int) -> np.ndarray:
     """Per resample: sum of the drawn scores, number drawn, and number drawn that are not null.
 
     ``draw(lo, hi, counts)`` gives how often each distinct score is drawn in resamples ``lo`` to ``hi``.
@@ -370,14 +370,14 @@ def _weighted(rows: pd.DataFrame, draw, resamples: int) -> tuple[np.ndarray, np.
     rows = rows.sort_values("_value", na_position="last")  # the shuffle's order must not matter
     values, counts = rows["_value"].to_numpy(), rows["_rows"].to_numpy()
     present = ~np.isnan(values)
-    sums, drawn, seen = np.zeros(resamples), np.zeros(resamples, np.int64), np.zeros(resamples, np.int64)
+    # One product adds up the drawn scores, the draws, and the draws of scores that are not null.
+    columns = np.column_stack([np.where(present, values, 0.0), np.ones(len(values)), present])
+    totals = np.zeros((resamples, 3))
     step = max(1, _COUNTS_PER_CHUNK // len(values))
     for lo in range(0, resamples, step):
         hi = min(lo + step, resamples)
-        times = draw(lo, hi, counts)
-        sums[lo:hi] = times[:, present] @ values[present]
-        drawn[lo:hi], seen[lo:hi] = times.sum(axis=1), times[:, present].sum(axis=1)
-    return sums, drawn, seen
+        totals[lo:hi] = draw(lo, hi, counts).astype(np.float64) @ columns
+    return totals.T
 
 
 def _combine_parts(parts: DataFrame, by: str, types: Sequence[str], resamples: int) -> DataFrame:
@@ -436,7 +436,7 @@ def bootstrap_means(
         held = np.zeros((len(types), BOOTSTRAP_PARTS), dtype=np.int64)
         for size in sizes["_sizes"].iloc[0]:
             held[size["_type"], size["_part"]] = size["_size"]
-        found = np.zeros((3, len(types), resamples), dtype=object)
+        found = np.zeros((3, len(types), resamples))
         for i, mine in rows.groupby("_type"):
             # First all parts' shares of the n draws, the same in every part; then this part's own.
             n = held[i].sum()
@@ -445,9 +445,10 @@ def bootstrap_means(
             found[:, i] = _weighted(
                 mine, lambda lo, hi, counts: rng.multinomial(share[lo:hi], counts / counts.sum()), resamples
             )
-        return _part_row(by, rows, found[0].astype(np.float64), found[1].astype(np.int64), found[2].astype(np.int64))
+        return _part_row(by, rows, found[0], found[1].astype(np.int64), found[2].astype(np.int64))
 
-    parts = counted.groupBy(by, "_part").cogroup(sizes.groupBy(by, "_part")).applyInPandas(run, _part_schema(scores, by))
+    dealt = spread(counted, by, "_part").groupBy(by, "_part")
+    parts = dealt.cogroup(sizes.groupBy(by, "_part")).applyInPandas(run, _part_schema(scores, by))
     return _combine_parts(parts, by, types, resamples)
 
 
@@ -505,13 +506,13 @@ def poisson_bootstrap_median(
     types = _check(resamples, types)
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.zeros((3, len(types), resamples), dtype=object)
+        found = np.zeros((3, len(types), resamples))
         for i, mine in rows.groupby("_type"):
             rng = _generator(rows, 3, i, int(rows["_part"].iloc[0]))
             found[:, i] = _weighted(mine, lambda lo, hi, counts: rng.poisson(counts, (hi - lo, len(counts))), resamples)
-        return _part_row(by, rows, found[0].astype(np.float64), found[1].astype(np.int64), found[2].astype(np.int64))
+        return _part_row(by, rows, found[0], found[1].astype(np.int64), found[2].astype(np.int64))
 
-    counted = _distinct_scores(scores, by, types, seed)
+    counted = spread(_distinct_scores(scores, by, types, seed), by, "_part")
     parts = counted.groupBy(by, "_part").applyInPandas(run, _part_schema(scores, by))
     means = _combine_parts(parts, by, types, resamples)
     return means.groupBy(by).agg(*[F.percentile(t, 0.5).alias(t) for t in types])

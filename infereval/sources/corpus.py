@@ -74,8 +74,9 @@ def read_chat_json(spark: SparkSession, path: str, stretch_bytes: int = STRETCH_
     """
     visible = ~F.col("file_name").rlike("^[_.]")  # skips what Spark itself writes beside its output
     listed = list_files(spark, path).where(visible).select(F.col("file_path").alias("file"), F.col("byte_length").alias("length"))
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("length"), F.lit(stretch_bytes).cast("bigint"))
-    stretches = spread(listed.select("file", F.explode(starts).alias("offset")).withColumn("length", F.lit(stretch_bytes).cast("bigint")))
+    size = F.lit(stretch_bytes).cast("bigint")
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("length"), size)
+    stretches = spread(listed.select("file", F.explode(starts).alias("offset"), size.alias("length")))
     scans = stretches.withColumn("ends", scan_json(spark, F.col("file"), F.col("offset"), F.col("length")))
     entered = scans.groupBy("file").applyInPandas(
         _enter_stretches, "file string, offset long, length long, state int, depth int, before long"
