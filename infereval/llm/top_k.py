@@ -116,19 +116,23 @@ def top_inner_products(
         F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
     )
 
-    def search(table: pa.Table) -> pa.Table:
-        row = {name: table.column(name)[0].as_py() for name in ("ids", "matrix", "query_ids", "queries")}
-        found = search_lane(
-            np.frombuffer(row["ids"], dtype=np.int64), np.frombuffer(row["matrix"]).reshape(-1, dimension),
-            np.frombuffer(row["query_ids"], dtype=np.int64), np.frombuffer(row["queries"]).reshape(-1, dimension),
-            k, axes, min(head, dimension),
-        )
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "found", "score"])
-
-    best = asked.join(lane_blocks, "lane").groupBy("lane", "block").applyInArrow(
-        search, "query_id long, found long, score long"
-    )
+    def search(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                ids, matrix, query_ids, asking = (
+                    np.frombuffer(batch.column(name)[at].as_buffer(), dtype=kind)
+                    for name, kind in (("ids", np.int64), ("matrix", float), ("query_ids", np.int64), ("queries", float))
+                )
+                found = search_lane(
+                    ids, matrix.reshape(-1, dimension), query_ids, asking.reshape(-1, dimension), k, axes, min(head, dimension)
+                )
+                columns = list(zip(*found)) or [[], [], []]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "found", "score"])
+
+    # A block is one row of many numbers, repeated for every lane: far more than Spark expects when it
+    # looks for a table small enough to collect and broadcast. So both sides are shuffled by lane.
+    met = asked.join(lane_blocks.hint("merge"), "lane").select("ids", "matrix", "query_ids", "queries")
+    best = met.mapInArrow(search, "query_id long, found long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "found"))
     return stored(best, "lane-results").withColumn("rank", place).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("found").alias(key), "score"

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from infereval.llm.mixing import mix_sources
 from infereval.llm.packing import pack_documents
+from infereval.llm import top_k
 from infereval.llm.top_k import top_inner_products
 from infereval.llm.url_rules import judge_urls
 
@@ -152,3 +153,19 @@ def test_mix(spark):
     for share, documents in ((0.1, 0), (0.2, 1), (0.3, 1), (0.49, 1), (0.51, 2), (1.0, 3)):
         assert mix_sources(long, levels={"source": F.col("source")}, weights={}, budget_share=share).count() == documents
     assert mix_sources(docs.limit(0), levels={"source": F.col("source")}, weights={}, budget_share=1.0).count() == 0
+
+
+def test_vector_search_sends_no_blocks_through_the_driver(spark, monkeypatch):
+    """Blocks of queries are repeated for every lane, so they must not be broadcast, however small they seem."""
+    plans = []
+
+    def keep_plan(df, label):
+        df.collect()  # the plan is final once it has run
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(top_k, "stored", keep_plan)
+    monkeypatch.setattr(top_k, "LANE_VECTORS", 50)
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(300)], "vec_id long, embedding array<float>")
+    assert top_inner_products(vectors, F.col("vec_id") % 50 == 0).count() == 30
+    assert plans and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
