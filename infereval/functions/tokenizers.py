@@ -7,7 +7,8 @@ Python worker and applied to whole Arrow batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -34,6 +35,9 @@ def regex_counter(pattern: str) -> TokenCounter:
     return count
 
 
+#: Characters of the texts that are encoded together; a longer text is encoded alone.
+ENCODED_AT_ONCE = 1 << 18
+
 _LOADED: dict[tuple, object] = {}
 
 
@@ -41,6 +45,7 @@ def _load(kind: str, path: str, pattern: str | None):
     key = (kind, path, pattern)
     if key not in _LOADED:
         if kind == "tokenizers":
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already share the cores
             from tokenizers import Tokenizer
 
             tok = Tokenizer.from_file(path)
@@ -65,6 +70,19 @@ def _load(kind: str, path: str, pattern: str | None):
     return _LOADED[key]
 
 
+def _portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``ENCODED_AT_ONCE`` characters at most."""
+    portion, size = [], 0
+    for text in texts:
+        if portion and size + len(text) > ENCODED_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+        portion.append(text)
+        size += len(text)
+    if portion:
+        yield portion
+
+
 class SubwordCounter:
     """Counts tokens of a subword vocabulary, including special tokens it adds.
 
@@ -84,20 +102,20 @@ class SubwordCounter:
         self.path, self.kind, self.add_special, self.pattern = path, kind, add_special_tokens, pattern
         kind_, path_, add_, pat_ = kind, path, add_special_tokens, pattern
 
+        def lengths(tok, texts: list[str]) -> list[int]:
+            if kind_ == "tokenizers":
+                return [len(e) for e in tok.encode_batch(texts, add_special_tokens=add_)]
+            if kind_ == "tiktoken":
+                return [len(x) for x in tok.encode_ordinary_batch(texts)]
+            # These models name no standard set of special tokens, so none are counted.
+            return [len(x) for x in tok.encode(texts)]
+
         def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             tok = _load(kind_, path_, pat_)
             for texts in batches:
                 mask = texts.notna()
-                present = texts[mask].astype(str).tolist()
-                if kind_ == "tokenizers":
-                    enc = tok.encode_batch(present, add_special_tokens=add_)
-                    lens = [len(e.ids) for e in enc]
-                elif kind_ == "tiktoken":
-                    lens = [len(x) for x in tok.encode_ordinary_batch(present)]
-                else:
-                    # These models name no standard set of special tokens, so none are counted.
-                    lens = [len(x) for x in tok.encode(present)]
-                it = iter(lens)
+                # Encodings take many times the memory of their texts, so few are held at a time.
+                it = (n for portion in _portions(map(str, texts[mask])) for n in lengths(tok, portion))
                 yield pd.Series([next(it) if m else None for m in mask.tolist()], dtype="Int32")
 
         self._udf = F.pandas_udf(counts, "int").asNondeterministic()
