@@ -2,6 +2,7 @@
 fused preprocessing chain against the step-by-step one."""
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -223,3 +224,14 @@ def test_large_filtered_png_decodes_quickly(spark):
     files = spark.createDataFrame([(str(i), data) for i in range(20)], "name string, content binary").coalesce(1)
     times = sorted(r.decode_seconds for r in im.with_pixels(files).select("decode_seconds", "data").collect())
     assert times[10] < 0.05
+
+
+def test_weights_of_few_sizes_are_kept():
+    """Photos come in thousands of sizes; what is kept for resizing them must not add up."""
+    tracemalloc.start()
+    try:
+        for width in range(600, 800):
+            Resize(256)(np.zeros((500, width, 3), dtype=np.uint8))
+        assert tracemalloc.get_traced_memory()[0] < 40e6
+    finally:
+        tracemalloc.stop()
