@@ -51,7 +51,19 @@ def consecutive_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iter
 
 def _tensors(rows: pd.DataFrame, steps) -> np.ndarray:
     sizes = zip(rows["height"], rows["width"], rows["data"])
-    return np.stack([apply_steps(raster(*size), steps) for size in sizes])
+    return _stacked((apply_steps(raster(*size), steps) for size in sizes), len(rows))
+
+
+def _stacked(tensors: Iterator[np.ndarray], count: int) -> np.ndarray:
+    """``count`` tensors of one shape as one array, without holding all of them beside it."""
+    first = next(tensors)
+    out = np.empty((count, *first.shape), first.dtype)
+    out[0] = first
+    for i, tensor in enumerate(tensors, 1):
+        if tensor.shape != first.shape:
+            raise ValueError(f"images of one batch give tensors of shapes {first.shape} and {tensor.shape}")
+        out[i] = tensor
+    return out
 
 
 def _top1(logits: np.ndarray) -> np.ndarray:
@@ -105,7 +117,7 @@ def classify_images(
                 crops = [apply_steps(raster(*size), crop) for size in zip(part["height"], part["width"], part["data"])]
                 found: list[list[dict]] = [[] for _ in crops]
                 for form, change in changes.items():
-                    tensors = np.stack([apply_steps(change(image), finish) for image in crops])
+                    tensors = _stacked((apply_steps(change(image), finish) for image in crops), len(crops))
                     for model_name, model in ready.items():
                         for row, prediction in zip(found, _top1(np.asarray(model(tensors)))):
                             row.append({"model_name": model_name, "form": form, "prediction": int(prediction)})

@@ -1,13 +1,16 @@
 """Stored classifiers over photos against the same models run image by image on the driver."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from infereval.functions.imaging import DEFAULT_STEPS, CenterCrop, Normalize, Resize, ToTensor, apply_steps
 from infereval.models import ChannelMeanClassifier, stored_classifiers
 from infereval.operators.images import decode_images, raster
+from infereval.operators.inference import _tensors
 from infereval.plans import evaluation as ev
 from infereval.sources.files import read_ground_truth
 from infereval.sources.tables import read_table
@@ -64,3 +67,14 @@ def test_photos_without_labels_or_pixels_fail(spark):
     assert tuple(row) == ("m", 0, 0, None)
     with pytest.raises(ValueError, match="models"):
         ev.evaluate_classifier_onnx(spark, none)
+
+
+def test_a_batch_of_tensors_is_filled_in_place():
+    tracemalloc.start()
+    try:
+        rows = pd.DataFrame({"height": 224, "width": 224, "data": [bytes(3 * 224 * 224)] * 64})
+        tensors = _tensors(rows, DEFAULT_STEPS)
+        assert tensors.shape == (64, 3, 224, 224)
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * tensors.nbytes
+    finally:
+        tracemalloc.stop()
