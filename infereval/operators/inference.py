@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,22 +110,30 @@ def classify_images(
     changes = forms or {"none": _unchanged}
     crop, finish = DEFAULT_STEPS[:2], DEFAULT_STEPS[2:]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready = {model_name: load(factory) for model_name, factory in models.items()}
         for b in batches:
-            for i in range(0, len(b), batch_size):
-                part = b.iloc[i : i + batch_size]
-                crops = [apply_steps(raster(*size), crop) for size in zip(part["height"], part["width"], part["data"])]
+            for i in range(0, b.num_rows, batch_size):
+                # Only these rows leave the Arrow batch, which may hold thousands.
+                part = b.slice(i, batch_size)
+                crops = [apply_steps(_pixels(part, row), crop) for row in range(part.num_rows)]
                 found: list[list[dict]] = [[] for _ in crops]
                 for form, change in changes.items():
                     tensors = _stacked((apply_steps(change(image), finish) for image in crops), len(crops))
                     for model_name, model in ready.items():
                         for row, prediction in zip(found, _top1(np.asarray(model(tensors)))):
                             row.append({"model_name": model_name, "form": form, "prediction": int(prediction)})
-                yield pd.DataFrame({"name": part["name"].values, "predictions": found})
+                yield pa.RecordBatch.from_arrays([part.column("name"), pa.array(found, kind)], names=["name", "predictions"])
 
+    kind = pa.list_(pa.struct({"model_name": pa.string(), "form": pa.string(), "prediction": pa.int32()}))
     schema = "name string, predictions array<struct<model_name:string,form:string,prediction:int>>"
-    return decode_images(files, name, content).mapInPandas(run, schema)
+    return decode_images(files, name, content).mapInArrow(run, schema)
+
+
+def _pixels(images: pa.RecordBatch, row: int) -> np.ndarray:
+    """One decoded image of a batch, read where it lies."""
+    height, width = (images.column(side)[row].as_py() for side in ("height", "width"))
+    return raster(height, width, images.column("data")[row].as_buffer())
 
 
 def _unchanged(image: np.ndarray) -> np.ndarray:
