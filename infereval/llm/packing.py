@@ -14,108 +14,139 @@ import os
 import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 LENGTH = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
-#: Words, and parts of words, whose ids a Python worker remembers before it forgets those not met lately.
+#: Words in unusual scripts, and parts of all others, whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
-REMEMBERED_PARTS = 1 << 17
-#: Words of texts that are looked up together.
-LEARNED_AT_ONCE = 1 << 17
+REMEMBERED_PARTS = 1 << 18
+#: Bytes of texts whose words are looked up together.
+LEARNED_AT_ONCE = 1 << 22
 
 #: Words of ASCII signs and Latin letters, and the parts that the vocabulary cuts them into.
-_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_PLAIN = "^[!-~À-ÖØ-öø-ÿ]+$"
+_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\na-z0-9ß-öø-ÿ]+|\n")
 
 #: A piece of a document: its index in the batch's order, start, length.
 Piece = tuple[int, int, int]
 
 
-class Memory:
-    """Ids of words met lately: when full, it keeps only what has been looked up since it was last full."""
+def _binary(lengths: np.ndarray, data: bytes | pa.Buffer | None) -> pa.LargeBinaryArray:
+    """Values of the given lengths, which follow each other in ``data``."""
+    offsets = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data or b"")])
+
 
-    def __init__(self, size: int):
-        self.size = size
-        self.known: dict = {}
-        self.earlier: dict = {}
+def _joined(values: pa.LargeBinaryArray, codes: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """For each run ``codes[bounds[i]:bounds[i + 1]]``, the values with these numbers as one."""
+    every = values.take(pa.array(codes))
+    ends = np.append(0, np.cumsum(pc.binary_length(every).to_numpy()))
+    return _binary(np.diff(ends[bounds]), every.buffers()[2])
 
-    def unknown(self, words: set) -> set:
-        """The words to learn; those remembered from earlier are known again after this."""
-        missing = words.difference(self.known)
-        if len(self.known) + len(missing) > self.size:
-            self.known, self.earlier = {}, self.known
-            missing = words
-        recalled = missing.intersection(self.earlier)
-        self.known.update((word, self.earlier[word]) for word in recalled)
-        return missing - recalled
+
+class Memory:
+    """Ids of words; the ``size`` words met last are remembered, ``encode`` gives those of all others."""
+
+    def __init__(self, size: int, encode: Callable[[pa.Array], pa.LargeBinaryArray]):
+        self.size, self.encode = size, encode
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def look_up(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each of these distinct words."""
+        at = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        new = at < 0
+        older = np.ones(len(self.words), dtype=bool)
+        older[at[~new]] = False
+        at[new] = len(self.words) + np.arange(new.sum())
+        learned = [self.encode(words.filter(pa.array(new)))] if new.any() else []
+        ids = pa.concat_arrays([self.ids, *learned]).take(pa.array(at))
+        older = pa.array(np.flatnonzero(older)[: max(0, self.size - len(words))])
+        self.words = pa.concat_arrays([words, self.words.take(older)])[: self.size]
+        self.ids = pa.concat_arrays([ids, self.ids.take(older)])[: self.size]
+        return ids
 
 
 class WordTokenizer:
     """Token ids of whole texts, with the tokenizer seeing most parts of words only once.
 
-    Fits vocabularies that ignore case and cut text at white space and into contractions, runs of
-    letters, single digits and runs of other signs: a text's ids are then those of its parts in order.
+    Fits byte-level vocabularies that ignore case and cut text at white space and into contractions, runs
+    of letters, single digits and runs of other signs: a text's ids are then those of its parts in order.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words, self.parts = Memory(REMEMBERED_WORDS), Memory(REMEMBERED_PARTS)
+        self.part_tokenizer = Tokenizer(self.tokenizer.model)  # parts are lower-cased and cut already
+        self.part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self.words = Memory(REMEMBERED_WORDS, self._encode_words)
+        self.parts = Memory(REMEMBERED_PARTS, self._encode_parts)
 
     def ids(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
-        waiting: list[list[bytes]] = []
+        waiting: list[bytes] = []
         size = 0
         for text in texts:
-            waiting.append(text.lower().split())
-            size += len(waiting[-1])
+            waiting.append(text)
+            size += len(text)
             if size > LEARNED_AT_ONCE:
-                yield from self._look_up(waiting)
+                yield from self._encode(waiting)
                 waiting, size = [], 0
-        yield from self._look_up(waiting)
-
-    def _look_up(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        self._learn(set().union(*texts))
-        known = self.words.known
-        return (b"".join(map(known.__getitem__, words)) for words in texts)
-
-    def _learn(self, words: set[bytes]) -> None:
-        new = self.words.unknown(words)
-        whole = {word: word.decode() for word in new if word.isalpha()}  # ASCII letters only
-        cut, odd = {}, {}
-        for word in new.difference(whole):
-            text = word.decode("utf-8", "replace")
-            if _PLAIN.fullmatch(text) and "<|" not in text:  # which may begin a special token
-                cut[word] = _PARTS.findall(text.lower())
-            else:
-                odd[word] = text
-        self._learn_parts(set(whole.values()).union(*cut.values()))
-        parts, known = self.parts.known, self.words.known
-        known.update((word, parts[part]) for word, part in whole.items())
-        known.update((word, b"".join([parts[part] for part in found])) for word, found in cut.items())
-        encoded = self.tokenizer.encode_batch(list(odd.values()), add_special_tokens=False)
-        known.update((word, np.array(found.ids, dtype="<u4").tobytes()) for word, found in zip(odd, encoded))
-
-    def _learn_parts(self, parts: set[str]) -> None:
-        """Encode new parts a few hundred at a time as one text, where each is a word of its own."""
-        new = list(self.parts.unknown(parts))
-        groups = [new[i : i + 256] for i in range(0, len(new), 256)]
-        encoded = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
-        for group, found in zip(groups, encoded):
-            data = np.array(found.ids, dtype="<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(group)), side="right")
-            ends = ends.tolist()
-            self.parts.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        column = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(column))
+        coded = words.values.dictionary_encode()
+        ids = _joined(self._ids_of(coded.dictionary), coded.indices.to_numpy(), words.offsets.to_numpy())
+        found = ids.to_pylist()
+        del column, words, coded, ids
+        pa.default_memory_pool().release_unused()  # workers are reused: return what these texts took
+        return found
+
+    def _ids_of(self, words: pa.Array) -> pa.LargeBinaryArray:
+        plain = pc.and_not(
+            pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|")  # which may begin a special token
+        )
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        ids = [self._ids_of_plain(words.filter(plain)), self.words.look_up(words.filter(pc.invert(plain)))]
+        return pa.concat_arrays(ids).take(pa.array(place))
+
+    def _ids_of_plain(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """Cut all words at once; a line feed before each keeps them apart and is the first part found."""
+        found = pa.array(_PARTS.findall("\n".join(["", *words.to_pylist()]).lower()), pa.large_string()).dictionary_encode()
+        codes = found.indices.to_numpy()
+        begins = np.flatnonzero(codes == 0) - np.arange(len(words))
+        return _joined(self.parts.look_up(found.dictionary[1:]), codes[codes > 0] - 1, np.append(begins, len(codes) - len(words)))
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
+        texts = [word.decode("utf-8", "replace") for word in words.view(pa.large_binary()).to_pylist()]
+        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return pa.array([np.array(found.ids, dtype="<u4").tobytes() for found in encoded], pa.large_binary())
+
+    def _encode_parts(self, parts: pa.Array) -> pa.LargeBinaryArray:
+        """Encode a few hundred parts at a time as one text, where each is a word of its own."""
+        lengths, data = [np.zeros(0, dtype=np.int64)], []
+        for first in range(0, len(parts), 256):
+            group = parts[first : first + 256].to_pylist()
+            found = self.part_tokenizer.encode(" ".join(group), add_special_tokens=False)
+            lengths.append(4 * np.bincount(found.word_ids, minlength=len(group)))
+            data.append(np.array(found.ids, dtype="<u4").tobytes())
+        return _binary(np.concatenate(lengths), b"".join(data))
 
 
 @cache

@@ -4,6 +4,8 @@ import math
 import os
 import zlib
 from collections import defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from infereval.llm.mixing import mix_sources
-from infereval.llm.packing import pack_documents
+from infereval.llm.packing import WordTokenizer, pack_documents
 from infereval.llm import top_k
 from infereval.llm.top_k import top_inner_products
 from infereval.llm.url_rules import judge_urls
@@ -74,6 +76,15 @@ def test_ids_of_odd_words(vocabulary, monkeypatch):
             assert np.frombuffer(ids, dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(vocabulary):
+    """200,000 made-up words, twice: the second time, no tokenizer is needed."""
+    text = " ".join(map("".join, islice(product(ascii_lowercase, repeat=4), 200_000))).encode()
+    ours = WordTokenizer(vocabulary)
+    first = list(ours.ids([text]))
+    ours.tokenizer = ours.part_tokenizer = None
+    assert list(ours.ids([text])) == first
+
+
 def judge(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host = rest[: min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))]
