@@ -30,7 +30,9 @@ END_ID = 1
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_PARTS = 1 << 18
 #: Bytes of texts whose words are looked up together.
-LEARNED_AT_ONCE = 1 << 22
+LEARNED_AT_ONCE = 1 << 21
+#: Words that are Python strings at the same time while they are cut.
+CUT_AT_ONCE = 1 << 13
 
 #: Words of ASCII signs and Latin letters, and the parts that the vocabulary cuts them into.
 _PLAIN = "^[!-~À-ÖØ-öø-ÿ]+$"
@@ -127,16 +129,24 @@ class WordTokenizer:
         return pa.concat_arrays(ids).take(pa.array(place))
 
     def _ids_of_plain(self, words: pa.Array) -> pa.LargeBinaryArray:
-        """Cut all words at once; a line feed before each keeps them apart and is the first part found."""
-        found = pa.array(_PARTS.findall("\n".join(["", *words.to_pylist()]).lower()), pa.large_string()).dictionary_encode()
+        """Cut many words at once; a line feed before each keeps them apart and is the first part found."""
+        cut = [pa.array([], pa.large_string())]
+        for first in range(0, len(words), CUT_AT_ONCE):
+            joined = "\n".join(["", *words.slice(first, CUT_AT_ONCE).to_pylist()]).lower()
+            cut.append(pa.array(_PARTS.findall(joined), pa.large_string()))
+        found = pa.concat_arrays(cut).dictionary_encode()
         codes = found.indices.to_numpy()
         begins = np.flatnonzero(codes == 0) - np.arange(len(words))
         return _joined(self.parts.look_up(found.dictionary[1:]), codes[codes > 0] - 1, np.append(begins, len(codes) - len(words)))
 
     def _encode_words(self, words: pa.Array) -> pa.LargeBinaryArray:
-        texts = [word.decode("utf-8", "replace") for word in words.view(pa.large_binary()).to_pylist()]
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return pa.array([np.array(found.ids, dtype="<u4").tobytes() for found in encoded], pa.large_binary())
+        """Encode a few hundred words at a time: what the tokenizer returns is many times larger than their ids."""
+        ids: list[bytes] = []
+        for first in range(0, len(words), 256):
+            group = words.slice(first, 256).view(pa.large_binary()).to_pylist()
+            encoded = self.tokenizer.encode_batch([word.decode("utf-8", "replace") for word in group], add_special_tokens=False)
+            ids += [np.array(found.ids, dtype="<u4").tobytes() for found in encoded]
+        return pa.array(ids, pa.large_binary())
 
     def _encode_parts(self, parts: pa.Array) -> pa.LargeBinaryArray:
         """Encode a few hundred parts at a time as one text, where each is a word of its own."""
@@ -260,8 +270,8 @@ def pack_documents(
         key_arrow = None
         for batch in batches:
             key_arrow = batch.schema.field(key).type
-            texts = batch.column(text).cast(pa.large_binary()).to_pylist()
-            for name, found in zip(batch.column(key).to_pylist(), tokenizer.ids(value or b"" for value in texts)):
+            texts = (value.as_py() or b"" for value in batch.column(text).cast(pa.large_binary()))
+            for name, found in zip(batch.column(key).to_pylist(), tokenizer.ids(texts)):
                 ids = found + end
                 waiting[serial] = [name, ids, len(ids) // 4]
                 for sequence in packer.add(serial, len(ids) // 4):

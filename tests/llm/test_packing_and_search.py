@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 from itertools import islice, product
@@ -85,6 +86,20 @@ def test_words_of_a_large_vocabulary_are_encoded_once(vocabulary):
     assert list(ours.ids([text])) == first
 
 
+def test_new_words_take_little_memory(vocabulary):
+    """200,000 made-up words, half of them Greek: only a few are Python objects at the same time."""
+    latin = map("".join, islice(product(ascii_lowercase, repeat=4), 100_000))
+    greek = map("".join, islice(product("αβγδεζηθικλμνξοπρστυφχψω", repeat=4), 100_000))
+    text = " ".join([*latin, *greek]).encode()
+    ours = WordTokenizer(vocabulary)
+    tracemalloc.start()
+    try:
+        assert len(list(ours.ids([text]))) == 1
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def judge(url, rules):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     host = rest[: min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))]
